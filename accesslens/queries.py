@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accesslens.operators import dedupe, parse
-from accesslens.plans import reports
+from accesslens.operators import audit, dedupe, parse, reconcile, settings, sketches
+from accesslens.plans import ingest, report_job, reports
+from accesslens.session import work_folder
+from accesslens.sinks import csv_reports
 from accesslens.sources import tables
 
 
@@ -24,8 +26,8 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and tokens of every distinct log line."""
-    tokenized = parse.tokenize(_lines(spark, folder))
-    return dedupe.one_per_line(tokenized, "n_tokens", "tokens")
+    distinct = dedupe.one_per_line(_lines(spark, folder), "value")
+    return parse.tokenize(distinct).select("line_id", "n_tokens", "tokens")
 
 
 def classify_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,3 +124,109 @@ def visitor_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
 def redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines delivered more than once, with their number of copies."""
     return dedupe.redelivered_lines(_lines(spark, folder).select("line_id"))
+
+
+# Reconciliation -----------------------------------------------------------
+
+
+def reconcile_visitor_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every top-visitor row against a recount of raw lines by host and day text."""
+    lines = _lines(spark, folder)
+    return reconcile.reconcile_visitor_report(reports.top_visitors(lines), lines)
+
+
+def reconcile_url_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every top-URL row against a recount of raw lines mentioning the endpoint."""
+    lines = _lines(spark, folder)
+    return reconcile.reconcile_url_report(reports.top_urls(lines), lines)
+
+
+# Approximate statistics ---------------------------------------------------
+
+
+def approx_distinct_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct hosts and endpoints per day (HyperLogLog++, 1% rsd)."""
+    reqs = parse.requests(_lines(spark, folder)).select("date", "host", "endpoint")
+    return sketches.approx_distinct_per_day(reqs)
+
+
+def approx_heavy_hitter_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Endpoints taking at least 1% of a day's requests, with estimated counts."""
+    reqs = reports.request_table(_lines(spark, folder), "endpoint", "date")
+    return sketches.heavy_hitters(reqs, "endpoint")
+
+
+def approx_heavy_hitter_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts sending at least 1% of a day's requests, with estimated counts."""
+    reqs = reports.request_table(_lines(spark, folder), "host", "date")
+    return sketches.heavy_hitters(reqs, "host")
+
+
+# Delivery audits ----------------------------------------------------------
+
+
+def log_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Files against the manifest: unannounced files, empty files, line gaps."""
+    return audit.log_file_audit(_lines(spark, folder), tables.log_files(spark, folder))
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per server and day, parsed lines arriving more than an hour late."""
+    return audit.late_arrivals(_lines(spark, folder))
+
+
+# Report runs --------------------------------------------------------------
+
+
+def validate_report_settings(spark: SparkSession, folder: str) -> DataFrame:
+    """Which configured report runs may start."""
+    return settings.validate_report_settings(tables.report_settings(spark, folder))
+
+
+def configured_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Visitor and URL reports for every valid configured run, written as CSV."""
+    return report_job.run_configured_reports(
+        spark,
+        _lines(spark, folder),
+        tables.report_settings(spark, folder),
+        work_folder(spark, "configured-reports"),
+    )
+
+
+def corrupt_line_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrupt lines rendered as '<tokens> - <text>', written as a CSV folder."""
+    corrupt = report_job.corrupt_line_table(_lines(spark, folder))
+    out = work_folder(spark, "corrupt-lines")
+    corrupt_csv = corrupt.select("value")
+    csv_reports.write_corrupt(corrupt_csv, out)
+    return corrupt
+
+
+# Stored tables ------------------------------------------------------------
+
+
+def rejected_lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected line with its class, stored partitioned by class."""
+    path = work_folder(spark, "quarantine")
+    ingest.write_quarantine(ingest.rejected_line_table(_lines(spark, folder)), path)
+    return ingest.read_quarantine(spark, path)
+
+
+def ingest_requests_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The request table stored by day text, rejected lines quarantined."""
+    root = work_folder(spark, "ingest")
+    return ingest.ingest_requests_by_day(
+        spark, _lines(spark, folder), f"{root}/requests", f"{root}/quarantine"
+    )
+
+
+def compact_access_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing table with each line once, stored by server."""
+    return ingest.compact_access_lines(spark, _lines(spark, folder), work_folder(spark, "compact"))
+
+
+def incremental_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed log files ingested run after run until none is left."""
+    return ingest.ingest_all_closed_files(
+        spark, _lines(spark, folder), tables.log_files(spark, folder), work_folder(spark, "incremental")
+    )
