@@ -153,3 +153,7 @@ FROM top c LEFT JOIN top p
   ON p.host = c.host
  AND p.date = strftime(CAST(try_strptime(c.date, '%d/%b/%Y') AS DATE) - INTERVAL 1 DAY, '%d/%b/%Y')
 """
+
+STREAM_LINE_CLASS_COUNTS_SQL = CLASSIFIED_LINES_SQL + """
+SELECT line_class, count(*) AS lines FROM classified GROUP BY line_class
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslens.operators import audit, dedupe, parse, reconcile, settings, sketches
-from accesslens.plans import ingest, report_job, reports
+from accesslens.plans import ingest, report_job, reports, upsert
 from accesslens.session import work_folder
 from accesslens.sinks import csv_reports
 from accesslens.sources import tables
@@ -230,3 +230,20 @@ def incremental_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest_all_closed_files(
         spark, _lines(spark, folder), tables.log_files(spark, folder), work_folder(spark, "incremental")
     )
+
+
+# Batch merges -------------------------------------------------------------
+
+
+def upsert_daily_host_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host-by-day counts kept current by merging hourly batches of lines."""
+    return upsert.upsert_by_ingest_day(
+        spark, _lines(spark, folder), work_folder(spark, "host-counts"), ("host", "date")
+    )
+
+
+def upsert_daily_url_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Endpoint-by-day counts kept current by merging hourly batches of lines."""
+    return upsert.upsert_by_ingest_day(
+        spark, _lines(spark, folder), work_folder(spark, "url-counts"), ("endpoint", "date")
+    )

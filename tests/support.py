@@ -9,9 +9,6 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("access_lines", "log_files", "report_settings")
-
-
 def data_dir(name: str) -> str:
     """A folder of test tables under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
@@ -21,9 +18,10 @@ def duckdb_rows(folder: str, sql: str) -> list[tuple]:
     """Run SQL in DuckDB over the folder's tables, registered as views by name."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
+    for entry in sorted(os.listdir(folder)):
+        if entry.endswith(".parquet"):
+            name = entry[: -len(".parquet")]
+            path = os.path.join(folder, entry)
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).fetchall()
 
