@@ -132,13 +132,13 @@ def redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_visitor_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every top-visitor row against a recount of raw lines by host and day text."""
     lines = _lines(spark, folder)
-    return reconcile.reconcile_visitor_report(reports.top_visitors(lines), lines)
+    return reconcile.reconcile_visitor_report(reconcile.materialize(reports.top_visitors(lines)), lines)
 
 
 def reconcile_url_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every top-URL row against a recount of raw lines mentioning the endpoint."""
     lines = _lines(spark, folder)
-    return reconcile.reconcile_url_report(reports.top_urls(lines), lines)
+    return reconcile.reconcile_url_report(reconcile.materialize(reports.top_urls(lines)), lines)
 
 
 # Approximate statistics ---------------------------------------------------
