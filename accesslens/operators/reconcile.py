@@ -62,29 +62,23 @@ def reconcile_visitor_report(report: DataFrame, lines: DataFrame) -> DataFrame:
     return _flag(report, _distinct_count(raw, "host", "date"), "host")
 
 
-def endpoint_mentions(value: str = "value") -> F.Column:
-    """Every text E such that the line contains ' ' + E + ' ' or ' ' + E + '"'.
-
-    An endpoint holds no space, so such an E starts right after a space: it is
-    either a whole token that is followed by another space, or the part of a
-    token before one of its double quotes.
+def reversed_endpoint_mentions(value: str = "value") -> F.Column:
+    """Every text E, reversed, such that the line contains ' ' + E + ' ' or ' ' + E + '"'.
+
+    An endpoint holds no space, so such an E starts right after a space and is
+    either a whole token followed by another space, or the part of a token
+    before one of its double quotes. In the reversed line the first kind are
+    the inner tokens of the split, and each quote followed by a run of
+    non-spaces and a space marks one of the second kind; a capture inside a
+    lookahead lets consecutive quotes of one token yield overlapping texts.
+    Matching reversed texts against reversed endpoints needs no per-element
+    reversal, so the whole derivation stays in built-in expressions.
     """
-    text = L.line_text(value)
-    parts = F.split(text, " ", -1)
-    followed = F.slice(parts, 2, F.greatest(F.size(parts) - 2, F.lit(0)))
-    before_quotes = F.flatten(
-        F.transform(
-            F.slice(parts, 2, F.size(parts)),
-            lambda tok: F.transform(
-                F.filter(
-                    F.sequence(F.lit(0), F.size(F.split(tok, '"', -1)) - 1),
-                    lambda i: i >= 1,
-                ),
-                lambda i: F.array_join(F.slice(F.split(tok, '"', -1), 1, i), '"'),
-            ),
-        )
-    )
-    return F.array_distinct(F.concat(followed, before_quotes))
+    reversed_line = F.reverse(L.line_text(value))
+    parts = F.split(reversed_line, " ", -1)
+    inner_tokens = F.slice(parts, 2, F.greatest(F.size(parts) - 2, F.lit(0)))
+    before_quotes = F.regexp_extract_all(reversed_line, F.lit('"(?=([^ ]*) )'), 1)
+    return F.array_distinct(F.concat(inner_tokens, before_quotes))
 
 
 def reconcile_url_report(report: DataFrame, lines: DataFrame) -> DataFrame:
@@ -93,10 +87,15 @@ def reconcile_url_report(report: DataFrame, lines: DataFrame) -> DataFrame:
     raw_count counts distinct lines of the row's bracketed day text that
     mention the endpoint after a space and before a space or a double quote.
     """
-    keys = report.select("endpoint", "date")
-    mentions = lines.select(
-        *(["line_id"] if "line_id" in lines.columns else []),
-        L.raw_date("value").alias("date"),
-        F.explode(endpoint_mentions("value")).alias("endpoint"),
-    ).join(keys, ["endpoint", "date"], "left_semi")
+    keys = report.select(F.reverse("endpoint").alias("reversed_endpoint"), "date")
+    mentions = (
+        lines.select(
+            *(["line_id"] if "line_id" in lines.columns else []),
+            L.raw_date("value").alias("date"),
+            F.explode(reversed_endpoint_mentions("value")).alias("reversed_endpoint"),
+        )
+        .join(keys, ["reversed_endpoint", "date"], "left_semi")
+        .withColumn("endpoint", F.reverse("reversed_endpoint"))
+        .drop("reversed_endpoint")
+    )
     return _flag(report, _distinct_count(mentions, "endpoint", "date"), "endpoint")
