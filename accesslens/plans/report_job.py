@@ -162,12 +162,14 @@ def run_configured_reports(
             write_report(urls, os.path.join(out_dir, "top_urls"), "endpoint", single_file)
             if run["write_corrupt"]:
                 if corrupt is None:
-                    corrupt = corrupt_line_table(lines).select("value")
+                    corrupt = corrupt_line_table(lines).select("value").persist(StorageLevel.MEMORY_AND_DISK)
                 write_corrupt(corrupt, os.path.join(out_dir, "corrupt_lines"), single_file)
             outputs.append((run["run_name"], out_dir))
     finally:
         host_counts.unpersist()
         code_counts.unpersist()
+        if corrupt is not None:
+            corrupt.unpersist()
 
     frames = []
     for run_name, out_dir in outputs:

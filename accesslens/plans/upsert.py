@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,9 +62,10 @@ class CountStore:
     def _counts_schema(self) -> str:
         return ", ".join(f"{k} STRING" for k in self.keys) + ", count BIGINT"
 
-    def table(self) -> DataFrame:
-        """The count table as of the latest commit (empty before the first)."""
-        version = self.latest_version()
+    def table(self, version: int | None = None) -> DataFrame:
+        """The count table as of a commit (default: the latest; empty before the first)."""
+        if version is None:
+            version = self.latest_version()
         if version is None:
             return self.spark.createDataFrame([], self._counts_schema)
         path = os.path.join(self.path, "counts", f"version={version}")
@@ -81,8 +83,9 @@ class CountStore:
         batch_ids = [r[batch_col] for r in pending.select(batch_col).distinct().collect()]
         if not batch_ids:
             return False
-        version = (self.latest_version() or 0) + 1
-        previous = self.table()
+        latest = self.latest_version()
+        version = (latest or 0) + 1
+        previous = self.table(latest)
 
         reqs = request_table(pending, batch_col, *self.keys)
         # Earlier batches are not in this merge, so a line is new when no
@@ -91,17 +94,23 @@ class CountStore:
         if seen is not None:
             counted = seen.join(commits.select("batch_id"), "batch_id", "left_semi")
             reqs = reqs.join(counted.select("line_id", "date"), ["line_id", "date"], "left_anti")
-        first_seen = reqs.groupBy("line_id", *self.keys).agg(F.min(batch_col).alias("batch_id"))
-
-        delta = first_seen.groupBy(*self.keys).agg(F.count(F.lit(1)).alias("delta"))
-        merged = previous.join(delta, self.keys, "full").select(
-            *self.keys,
-            (F.coalesce("count", F.lit(0)) + F.coalesce("delta", F.lit(0))).cast("bigint").alias("count"),
-        )
-        merged.write.mode("overwrite").parquet(os.path.join(self.path, "counts", f"version={version}"))
-        first_seen.select("line_id", "batch_id", "date").write.mode("append").partitionBy("date").parquet(
-            os.path.join(self.path, "seen")
+        first_seen = (
+            reqs.groupBy("line_id", *self.keys)
+            .agg(F.min(batch_col).alias("batch_id"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
+        try:
+            delta = first_seen.groupBy(*self.keys).agg(F.count(F.lit(1)).alias("delta"))
+            merged = previous.join(delta, self.keys, "full").select(
+                *self.keys,
+                (F.coalesce("count", F.lit(0)) + F.coalesce("delta", F.lit(0))).cast("bigint").alias("count"),
+            )
+            merged.write.mode("overwrite").parquet(os.path.join(self.path, "counts", f"version={version}"))
+            first_seen.select("line_id", "batch_id", "date").write.mode("append").partitionBy(
+                "date"
+            ).parquet(os.path.join(self.path, "seen"))
+        finally:
+            first_seen.unpersist()
         self.spark.createDataFrame(
             [(b, version) for b in batch_ids], COMMITS_SCHEMA
         ).write.mode("append").parquet(os.path.join(self.path, "commits"))

@@ -31,12 +31,15 @@ def write_report(
 ) -> None:
     """Write a top-N report ordered by day text, count descending, then key.
 
-    Reports are small (top N per day), so a single sorted part file is cheap:
-    the global sort keeps its order through ``coalesce(1)``.
+    Reports are small (top N per day, ties kept), so the single-file form moves
+    the rows into one task and sorts them there, without the sampling pass a
+    global sort needs. Otherwise a global sort writes ordered part files.
     """
-    ordered = report.orderBy(*report_order(key, chronological))
+    order = report_order(key, chronological)
     if single_file:
-        ordered = ordered.coalesce(1)
+        ordered = report.repartition(1).sortWithinPartitions(*order)
+    else:
+        ordered = report.orderBy(*order)
     ordered.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
