@@ -53,15 +53,57 @@ def requests(lines: DataFrame) -> DataFrame:
     )
 
 
+def lines_with_protocol(tokenized: DataFrame) -> DataFrame:
+    """Tokenized lines of exactly 10 tokens (method, endpoint and protocol quoted)."""
+    return tokenized.where(F.col("n_tokens") == 10)
+
+
+def lines_without_protocol(tokenized: DataFrame) -> DataFrame:
+    """Tokenized lines of exactly 9 tokens (no protocol, or a missing byte count)."""
+    return tokenized.where(F.col("n_tokens") == 9)
+
+
+def short_lines(tokenized: DataFrame) -> DataFrame:
+    """Tokenized lines of fewer than 9 tokens: too short to parse."""
+    return tokenized.where(F.col("n_tokens") < 9)
+
+
+def format_corrupt_lines(tokenized: DataFrame) -> DataFrame:
+    """Replace ``value`` with '<token count> - <tokens joined by one space>'."""
+    return tokenized.withColumn(
+        "value", L.corrupt_text(F.col("tokens"), F.col("n_tokens"))
+    ).drop("tokens", "n_tokens")
+
+
+def parse_with_protocol(lines: DataFrame) -> DataFrame:
+    """Requests of the 10-token layout: endpoint and code trimmed."""
+    return _requests_of(lines, L.WITH_PROTOCOL)
+
+
+def parse_without_protocol(lines: DataFrame) -> DataFrame:
+    """Requests of the 9-token layout: endpoint less its closing quote, untrimmed."""
+    return _requests_of(lines, L.WITHOUT_PROTOCOL)
+
+
+def _requests_of(lines: DataFrame, line_class: str) -> DataFrame:
+    return classify(lines).where(F.col("line_class") == line_class).drop("line_class")
+
+
+def union_requests(with_protocol: DataFrame, without_protocol: DataFrame) -> DataFrame:
+    """All requests from the two layouts (UNION ALL by column name).
+
+    ``requests`` gives the same rows from one scan and one projection, which
+    is what the report plans use.
+    """
+    return without_protocol.unionByName(with_protocol)
+
+
 def corrupt_lines(lines: DataFrame) -> DataFrame:
     """Lines of fewer than 9 tokens, rendered as '<count> - <tokens>' in ``value``.
 
     Lines of 11 or more tokens are overlong, never corrupt.
     """
-    tokenized = tokenize(lines).where(F.col("n_tokens") < 9)
-    return tokenized.withColumn(
-        "value", L.corrupt_text(F.col("tokens"), F.col("n_tokens"))
-    ).drop("tokens", "n_tokens")
+    return format_corrupt_lines(short_lines(tokenize(lines)))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

@@ -60,6 +60,21 @@ def top_n(
     return ranked.where(F.col("dense_rank") <= F.lit(n))
 
 
+def dense_rank_per_day(counts: DataFrame, window: WindowSpec | None = None) -> DataFrame:
+    """Add ``dense_rank`` (INT) within each day, highest count first, keeping every row.
+
+    Unlike ``top_n`` nothing is cut, so the whole of a day's counts meet in one
+    task, sorted with spilling; prefer ``top_n`` when only the top ranks matter.
+    """
+    window = window if window is not None else daily_window("date")
+    return counts.withColumn("dense_rank", F.dense_rank().over(window).cast("int"))
+
+
+def sort_report(report: DataFrame, key: str, chronological: bool = False) -> DataFrame:
+    """A report in report order (see ``report_order``), as a global sort."""
+    return report.orderBy(*report_order(key, chronological))
+
+
 def validate_top_n(n: int) -> int:
     """N must be a positive integer; anything else is an error, not an empty report."""
     if isinstance(n, bool) or not isinstance(n, int) or n < 1 or n > 2147483647:

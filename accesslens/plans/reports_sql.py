@@ -49,6 +49,39 @@ TOKENIZED_LINES_SQL = CLASSIFIED_LINES_SQL + """
 SELECT line_id, n AS n_tokens, t AS tokens FROM sized
 """
 
+LINES_WITH_PROTOCOL_SQL = CLASSIFIED_LINES_SQL + """
+SELECT line_id, n AS n_tokens, t AS tokens FROM sized WHERE n = 10
+"""
+
+LINES_WITHOUT_PROTOCOL_SQL = CLASSIFIED_LINES_SQL + """
+SELECT line_id, n AS n_tokens, t AS tokens FROM sized WHERE n = 9
+"""
+
+SHORT_LINES_SQL = CLASSIFIED_LINES_SQL + """
+SELECT line_id, n AS n_tokens, t AS tokens FROM sized WHERE n < 9
+"""
+
+PARSE_WITH_PROTOCOL_SQL = CLASSIFIED_LINES_SQL + """
+SELECT line_id, host, date, method, endpoint, responseCode FROM classified
+WHERE line_class = 'with_protocol'
+"""
+
+PARSE_WITHOUT_PROTOCOL_SQL = CLASSIFIED_LINES_SQL + """
+SELECT line_id, host, date, method, endpoint, responseCode FROM classified
+WHERE line_class = 'without_protocol'
+"""
+
+REQUESTS_EXCLUDING_304_400_SQL = CLASSIFIED_LINES_SQL + """
+SELECT line_id, host, date, method, endpoint, responseCode FROM requests
+WHERE responseCode NOT IN ('304', '400')
+"""
+
+DAILY_HOST_DENSE_RANK_SQL = CLASSIFIED_LINES_SQL + """
+SELECT host, date, count(*) AS count,
+       CAST(dense_rank() OVER (PARTITION BY date ORDER BY count(*) DESC) AS INTEGER) AS dense_rank
+FROM requests GROUP BY host, date
+"""
+
 CLASSIFIED_LINE_FIELDS_SQL = CLASSIFIED_LINES_SQL + """
 SELECT line_id, line_class, host, date, method, endpoint, responseCode FROM classified
 """

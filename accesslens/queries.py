@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accesslens.operators import audit, dedupe, parse, reconcile, settings, sketches
+from accesslens.operators import audit, dedupe, parse, ranking, reconcile, settings, sketches
 from accesslens.plans import ingest, report_job, reports, upsert
 from accesslens.session import work_folder
 from accesslens.sinks import csv_reports
@@ -37,6 +37,47 @@ def classify_lines(spark: SparkSession, folder: str) -> DataFrame:
     ).select("line_id", "line_class", *parse.REQUEST_FIELDS)
 
 
+def lines_with_protocol(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct lines of exactly 10 tokens, with their tokens."""
+    distinct = dedupe.one_per_line(_lines(spark, folder), "value")
+    return parse.lines_with_protocol(parse.tokenize(distinct)).select("line_id", "n_tokens", "tokens")
+
+
+def lines_without_protocol(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct lines of exactly 9 tokens, with their tokens."""
+    distinct = dedupe.one_per_line(_lines(spark, folder), "value")
+    return parse.lines_without_protocol(parse.tokenize(distinct)).select("line_id", "n_tokens", "tokens")
+
+
+def corrupt_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct lines of fewer than 9 tokens, with their tokens."""
+    distinct = dedupe.one_per_line(_lines(spark, folder), "value")
+    return parse.short_lines(parse.tokenize(distinct)).select("line_id", "n_tokens", "tokens")
+
+
+def parse_with_protocol(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests read in the 10-token layout, one row per distinct line."""
+    reqs = parse.parse_with_protocol(_lines(spark, folder))
+    return dedupe.one_per_line(reqs, *parse.REQUEST_FIELDS)
+
+
+def parse_without_protocol(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests read in the 9-token layout, one row per distinct line."""
+    reqs = parse.parse_without_protocol(_lines(spark, folder))
+    return dedupe.one_per_line(reqs, *parse.REQUEST_FIELDS)
+
+
+def exclude_response_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The request table without requests answered 304 or 400."""
+    reqs = reports.request_table(_lines(spark, folder), *parse.REQUEST_FIELDS)
+    return ranking.exclude_response_codes(reqs, reports.DEFAULT_EXCLUDED_CODES)
+
+
+def daily_dense_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Every host's requests per day with its dense rank in the day, nothing cut."""
+    return ranking.dense_rank_per_day(reports.daily_host_counts(_lines(spark, folder)))
+
+
 def parse_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The request table: one row per parseable distinct line."""
     return reports.request_table(_lines(spark, folder), *parse.REQUEST_FIELDS)

@@ -9,6 +9,7 @@ from support import data_dir
 
 from accesslens import queries as q
 from accesslens.operators import parse
+from accesslens.operators.ranking import sort_report
 from accesslens.plans import reports
 from accesslens.sources import tables
 
@@ -101,3 +102,19 @@ def test_tokenizer_matches_java_split(spark, values):
     got = {r["line_id"]: r["tokens"] for r in parse.tokenize(df).collect()}
     for i, v in enumerate(values):
         assert got[i] == _java_split(v), repr(v)
+
+
+def test_layout_parsers_together_equal_the_one_pass_parse(spark):
+    lines = _lines(spark)
+    both = parse.union_requests(parse.parse_with_protocol(lines), parse.parse_without_protocol(lines))
+    one_pass = parse.requests(lines)
+    cols = ["line_id", *parse.REQUEST_FIELDS]
+    a, b = both.select(*cols), one_pass.select(*cols)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_sort_report_orders_by_day_text_count_and_key(spark):
+    rows = [("b", "31/Jul/1995", 2, 1), ("a", "31/Jul/1995", 2, 1), ("c", "01/Aug/1995", 1, 1), ("d", "31/Jul/1995", 5, 1)]
+    report = spark.createDataFrame(rows, "host STRING, date STRING, count BIGINT, dense_rank INT")
+    assert [r["host"] for r in sort_report(report, "host").collect()] == ["c", "d", "a", "b"]
+    assert [r["host"] for r in sort_report(report, "host", chronological=True).collect()] == ["d", "a", "b", "c"]

@@ -14,6 +14,13 @@ CASES = {
     "tokenize_lines": (q.tokenize_lines, rs.TOKENIZED_LINES_SQL),
     "classify_lines": (q.classify_lines, rs.CLASSIFIED_LINE_FIELDS_SQL),
     "parse_requests": (q.parse_requests, rs.REQUEST_TABLE_SQL),
+    "lines_with_protocol": (q.lines_with_protocol, rs.LINES_WITH_PROTOCOL_SQL),
+    "lines_without_protocol": (q.lines_without_protocol, rs.LINES_WITHOUT_PROTOCOL_SQL),
+    "corrupt_lines": (q.corrupt_lines, rs.SHORT_LINES_SQL),
+    "parse_with_protocol": (q.parse_with_protocol, rs.PARSE_WITH_PROTOCOL_SQL),
+    "parse_without_protocol": (q.parse_without_protocol, rs.PARSE_WITHOUT_PROTOCOL_SQL),
+    "exclude_response_codes": (q.exclude_response_codes, rs.REQUESTS_EXCLUDING_304_400_SQL),
+    "daily_dense_rank": (q.daily_dense_rank, rs.DAILY_HOST_DENSE_RANK_SQL),
     "line_class_counts": (q.line_class_counts, rs.LINE_CLASS_COUNTS_SQL),
     "server_line_quality": (q.server_line_quality, rs.SERVER_LINE_QUALITY_SQL),
     "daily_host_counts": (q.daily_host_counts, rs.DAILY_HOST_COUNTS_SQL),
