@@ -11,7 +11,7 @@ report when its measured size is small and falls back to a shuffle join, with
 skew splitting, when it is not), then de-duplicated on ``line_id`` and counted.
 
 The report is used twice (as the key filter and as the rows to flag); pass a
-materialized report (see ``materialize``) so it is computed only once.
+materialized report (see ``accesslens.session.materialize``) so it is computed only once.
 """
 
 from __future__ import annotations
@@ -21,13 +21,6 @@ from pyspark.sql import functions as F
 
 from accesslens.functions import lines as L
 from accesslens.operators.dedupe import one_per_line
-from accesslens.session import checkpoint_root
-
-
-def materialize(report: DataFrame) -> DataFrame:
-    """Compute a report once and cut its lineage, writing it to the checkpoint folder."""
-    checkpoint_root(report.sparkSession)
-    return report.checkpoint(eager=True)
 
 
 def _distinct_count(df: DataFrame, *keys: str) -> DataFrame:

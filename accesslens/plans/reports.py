@@ -165,13 +165,18 @@ def top_visitors_whole_period(lines: DataFrame, n: int = DEFAULT_TOP_N) -> DataF
     return top_n(counts, n, partition_by=())
 
 
-def visitor_rank_changes(lines: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
+def visitor_rank_changes(
+    lines: DataFrame, n: int = DEFAULT_TOP_N, report: DataFrame | None = None
+) -> DataFrame:
     """Each top visitor of a day with its rank on the previous calendar day.
 
     prev_rank is null when the host is not in the previous day's top N or the
-    day text does not read as a date.
+    day text does not read as a date. The report is read twice (each row and
+    its previous day), so pass a materialized ``report`` to compute it once.
     """
-    report = top_visitors(lines, n).select("host", "date", "dense_rank")
+    if report is None:
+        report = top_visitors(lines, n)
+    report = report.select("host", "date", "dense_rank")
     current = report.withColumn("prev_date", L.previous_day_text("date"))
     previous = report.select(
         F.col("host").alias("p_host"),

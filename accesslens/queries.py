@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from accesslens.operators import audit, dedupe, parse, ranking, reconcile, settings, sketches
 from accesslens.plans import ingest, report_job, reports, upsert
-from accesslens.session import work_folder
+from accesslens.session import materialize, work_folder
 from accesslens.sinks import csv_reports
 from accesslens.sources import tables
 
@@ -156,7 +156,8 @@ def top_visitors_whole_period(spark: SparkSession, folder: str) -> DataFrame:
 
 def visitor_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Top visitors of each day with their rank on the day before."""
-    return reports.visitor_rank_changes(_lines(spark, folder))
+    lines = _lines(spark, folder)
+    return reports.visitor_rank_changes(lines, report=materialize(reports.top_visitors(lines)))
 
 
 # Delivery -----------------------------------------------------------------
@@ -173,13 +174,13 @@ def redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_visitor_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every top-visitor row against a recount of raw lines by host and day text."""
     lines = _lines(spark, folder)
-    return reconcile.reconcile_visitor_report(reconcile.materialize(reports.top_visitors(lines)), lines)
+    return reconcile.reconcile_visitor_report(materialize(reports.top_visitors(lines)), lines)
 
 
 def reconcile_url_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every top-URL row against a recount of raw lines mentioning the endpoint."""
     lines = _lines(spark, folder)
-    return reconcile.reconcile_url_report(reconcile.materialize(reports.top_urls(lines)), lines)
+    return reconcile.reconcile_url_report(materialize(reports.top_urls(lines)), lines)
 
 
 # Approximate statistics ---------------------------------------------------

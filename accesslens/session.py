@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -51,3 +51,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared folder for one run of a job."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small result once and cut its lineage (a reliable checkpoint).
+
+    Used for reports that a plan reads twice, e.g. as a join key filter and as
+    the rows to annotate, which Spark would otherwise compute twice.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
