@@ -1,19 +1,23 @@
 """Keep a stored request-count table current by merging batches of lines.
 
-A store is a folder with three Parquet tables:
+A store is a folder of Parquet tables:
 
 - ``commits``: one row per merged batch (batch_id, version); written last, so
-  a merge that stops half way leaves no trace that readers or later merges see.
+  a merge that stops half way leaves nothing that readers or later merges see.
 - ``seen``: the line_ids already counted, with their batch and day text,
   partitioned by day text. A re-delivered line parses to the same day, so the
   check for earlier copies reads only the days a batch touches.
-- ``counts/version=<v>``: the count table after commit ``v``.
-
-Merging a set of batches: drop batches already committed (a replay changes
-nothing), parse their lines, keep each line_id once and only if no committed
-batch counted it, count per key, add to the latest counts (inserting new keys,
-increasing existing ones), write the result as the next version, record the
-new line_ids, and commit. Late lines simply add to old days' counts.
+- ``counts/version=<v>/date=<d>``: the counts of day ``d`` as of commit ``v``.
+  A commit writes only the days its batches touched.
+- ``days``: (date, version) for every day a commit wrote.
+
+The table is each day's counts from the latest committed version that wrote
+that day. Merging a set of batches: drop batches already committed (a replay
+changes nothing), parse their lines, keep each line_id once and only if no
+committed batch counted it, count per key, add to the current counts of the
+touched days (inserting new keys, increasing existing ones), write those days
+as the next version, record the new line_ids and the days, and commit. Late
+lines simply add to old days' counts.
 """
 
 from __future__ import annotations
@@ -27,9 +31,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.plans.reports import request_table
+from accesslens.sinks.tables import write_partitioned
 
 COMMITS_SCHEMA = "batch_id STRING, version BIGINT"
 SEEN_SCHEMA = "line_id BIGINT, batch_id STRING, date STRING"
+DAYS_SCHEMA = "date STRING, version BIGINT"
 
 
 class CountStore:
@@ -41,6 +47,7 @@ class CountStore:
         self.keys = list(keys)
         if "date" not in self.keys:
             raise ValueError("count keys must include the day text 'date'")
+        self.values = [k for k in self.keys if k != "date"]
 
     # -- stored tables ------------------------------------------------------
 
@@ -58,18 +65,42 @@ class CountStore:
         row = self.commits().agg(F.max("version").alias("v")).collect()[0]
         return row["v"]
 
-    @property
-    def _counts_schema(self) -> str:
-        return ", ".join(f"{k} STRING" for k in self.keys) + ", count BIGINT"
+    def _current_days(self, commits: DataFrame) -> DataFrame | None:
+        """(date, version): the committed version holding each day's counts."""
+        days = self._read("days", DAYS_SCHEMA)
+        if days is None:
+            return None
+        committed = days.join(commits.select("version").distinct(), "version", "left_semi")
+        return committed.groupBy("date").agg(F.max("version").alias("version"))
+
+    def _counts(self, commits: DataFrame, days: DataFrame | None = None) -> DataFrame:
+        """Current counts, of the given days only when ``days`` (a date column) is passed.
 
-    def table(self, version: int | None = None) -> DataFrame:
-        """The count table as of a commit (default: the latest; empty before the first)."""
-        if version is None:
-            version = self.latest_version()
-        if version is None:
-            return self.spark.createDataFrame([], self._counts_schema)
-        path = os.path.join(self.path, "counts", f"version={version}")
-        return self.spark.read.schema(self._counts_schema).parquet(path)
+        Only the version folders that hold some wanted day are listed and read.
+        """
+        schema = ", ".join(f"{k} STRING" for k in self.values) + ", count BIGINT, version BIGINT, date STRING"
+        empty = self.spark.createDataFrame([], schema).drop("version")
+        current = self._current_days(commits)
+        if current is None:
+            return empty
+        if days is not None:
+            current = current.join(days, "date", "left_semi")
+        versions = sorted(r["version"] for r in current.select("version").distinct().collect())
+        if not versions:
+            return empty
+        root = os.path.join(self.path, "counts")
+        stored = (
+            self.spark.read.schema(schema)
+            .option("basePath", root)
+            .parquet(*[os.path.join(root, f"version={v}") for v in versions])
+        )
+        # An empty day text is stored as the default partition and read as null.
+        stored = stored.withColumn("date", F.coalesce("date", F.lit("")))
+        return stored.join(current, ["date", "version"], "left_semi").drop("version")
+
+    def table(self) -> DataFrame:
+        """The count table as of the latest commit (empty before the first)."""
+        return self._counts(self.commits()).select(*self.keys, "count")
 
     # -- merging ------------------------------------------------------------
 
@@ -83,9 +114,7 @@ class CountStore:
         batch_ids = [r[batch_col] for r in pending.select(batch_col).distinct().collect()]
         if not batch_ids:
             return False
-        latest = self.latest_version()
-        version = (latest or 0) + 1
-        previous = self.table(latest)
+        version = (self.latest_version() or 0) + 1
 
         reqs = request_table(pending, batch_col, *self.keys)
         # Earlier batches are not in this merge, so a line is new when no
@@ -99,18 +128,31 @@ class CountStore:
             .agg(F.min(batch_col).alias("batch_id"))
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
+        delta = first_seen.groupBy(*self.keys).agg(F.count(F.lit(1)).alias("delta")).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+        touched = delta.select("date").distinct().persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            delta = first_seen.groupBy(*self.keys).agg(F.count(F.lit(1)).alias("delta"))
+            previous = self._counts(commits, touched)
             merged = previous.join(delta, self.keys, "full").select(
-                *self.keys,
+                *self.values,
                 (F.coalesce("count", F.lit(0)) + F.coalesce("delta", F.lit(0))).cast("bigint").alias("count"),
+                "date",
+            )
+            version_dir = os.path.join(self.path, "counts", f"version={version}")
+            write_partitioned(merged, version_dir, ["date"])
+            write_partitioned(
+                first_seen.select("line_id", "batch_id", "date"),
+                os.path.join(self.path, "seen"),
+                ["date"],
+                mode="append",
+            )
+            touched.withColumn("version", F.lit(version).cast("bigint")).write.mode("append").parquet(
+                os.path.join(self.path, "days")
             )
-            merged.write.mode("overwrite").parquet(os.path.join(self.path, "counts", f"version={version}"))
-            first_seen.select("line_id", "batch_id", "date").write.mode("append").partitionBy(
-                "date"
-            ).parquet(os.path.join(self.path, "seen"))
         finally:
-            first_seen.unpersist()
+            for cached in (touched, delta, first_seen):
+                cached.unpersist()
         self.spark.createDataFrame(
             [(b, version) for b in batch_ids], COMMITS_SCHEMA
         ).write.mode("append").parquet(os.path.join(self.path, "commits"))
@@ -127,25 +169,31 @@ def hourly_batches(lines: DataFrame) -> DataFrame:
     return lines.withColumn("batch_id", F.lpad(hours.cast("string"), 8, "0"))
 
 
-def upsert_by_ingest_day(
+def upsert_in_time_order(
     spark: SparkSession,
     lines: DataFrame,
     store_path: str,
     keys: Sequence[str],
-    replay_every: int = 7,
+    hours_per_commit: int = 168,
+    replay_every: int = 3,
 ) -> DataFrame:
-    """Apply the hourly batches of ``lines`` in time order, one day per commit.
+    """Apply the hourly batches of ``lines`` in time order, ``hours_per_commit`` per commit.
 
-    Every ``replay_every``-th commit is followed by a replay of the same day,
-    which must change nothing. Returns the stored table after the last commit.
+    Each hourly batch id is recorded on its own, so replaying any of them
+    changes nothing; grouping hours into one commit only saves the fixed cost
+    of a commit. Every ``replay_every``-th commit is replayed at once to show
+    that. Returns the stored table after the last commit.
     """
     store = CountStore(spark, store_path, keys)
     tagged = hourly_batches(lines).withColumn(
-        "ingest_day", F.floor(F.col("batch_id").cast("bigint") / 24)
+        "commit_group", F.floor(F.col("batch_id").cast("bigint") / hours_per_commit)
     )
-    days = [r["ingest_day"] for r in tagged.select("ingest_day").distinct().orderBy("ingest_day").collect()]
-    for i, day in enumerate(days):
-        batch = tagged.where(F.col("ingest_day") == day).drop("ingest_day")
+    groups = [
+        r["commit_group"]
+        for r in tagged.select("commit_group").distinct().orderBy("commit_group").collect()
+    ]
+    for i, group in enumerate(groups):
+        batch = tagged.where(F.col("commit_group") == group).drop("commit_group")
         store.merge(batch)
         if replay_every and i % replay_every == 0:
             store.merge(batch)

@@ -279,13 +279,13 @@ def incremental_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_daily_host_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Host-by-day counts kept current by merging hourly batches of lines."""
-    return upsert.upsert_by_ingest_day(
+    return upsert.upsert_in_time_order(
         spark, _lines(spark, folder), work_folder(spark, "host-counts"), ("host", "date")
     )
 
 
 def upsert_daily_url_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Endpoint-by-day counts kept current by merging hourly batches of lines."""
-    return upsert.upsert_by_ingest_day(
+    return upsert.upsert_in_time_order(
         spark, _lines(spark, folder), work_folder(spark, "url-counts"), ("endpoint", "date")
     )

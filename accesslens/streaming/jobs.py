@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from accesslens.functions import lines as L
 from accesslens.operators import parse
 from accesslens.operators.ranking import exclude_response_codes, top_n
+from accesslens.sinks.tables import write_partitioned
 from accesslens.sources.tables import ACCESS_LINES_SCHEMA
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -109,21 +110,20 @@ class KeyedCountSink:
         stage = os.path.join(self.stage_path, f"epoch={epoch_id}")
         merged.write.mode("overwrite").parquet(stage)
         staged = self.spark.read.parquet(stage)
-        (
-            staged.select(*[k for k in self.keys if k != "date"], "count", "date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date")
-            .parquet(self.counts_path)
+        values = [k for k in self.keys if k != "date"]
+        write_partitioned(
+            staged.select(*values, "count", "date"),
+            self.counts_path,
+            ["date"],
+            replace_written_partitions_only=True,
         )
         if self.ranked_top_n:
             ranked = top_n(staged, self.ranked_top_n)
-            (
-                ranked.select(*[k for k in self.keys if k != "date"], "count", "dense_rank", "date")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("date")
-                .parquet(self.ranked_path)
+            write_partitioned(
+                ranked.select(*values, "count", "dense_rank", "date"),
+                self.ranked_path,
+                ["date"],
+                replace_written_partitions_only=True,
             )
 
     def counts(self) -> DataFrame:

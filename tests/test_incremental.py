@@ -75,7 +75,7 @@ def test_upsert_replays_and_cross_batch_copies_change_nothing(spark, scratch):
 
 def test_hourly_batches_in_order_match_batch_counts(spark, scratch):
     lines = tables.access_lines(spark, data_dir("sf0.001"))
-    result = upsert.upsert_by_ingest_day(spark, lines, os.path.join(scratch, "store"), ("endpoint", "date"))
+    result = upsert.upsert_in_time_order(spark, lines, os.path.join(scratch, "store"), ("endpoint", "date"))
     assert_same_rows(result, reports.daily_url_counts(lines).collect())
 
 
