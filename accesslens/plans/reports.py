@@ -70,6 +70,22 @@ def daily_code_counts(lines: DataFrame) -> DataFrame:
     return reqs.groupBy("date", "responseCode").agg(F.count(F.lit(1)).alias("requests"))
 
 
+def status_class(code: str = "responseCode"):
+    """'1xx' to '5xx' for a code of three ASCII digits starting 1-5, else 'other'."""
+    c = F.col(code)
+    return F.when(
+        (F.length(c) == 3) & c.rlike("^[1-5][0-9][0-9]$"), F.concat(F.substring(c, 1, 1), F.lit("xx"))
+    ).otherwise(F.lit("other"))
+
+
+def daily_status_classes(lines: DataFrame) -> DataFrame:
+    """Requests per (date, status_class): date, status_class, requests."""
+    reqs = request_table(lines, "date", "responseCode")
+    return reqs.groupBy("date", status_class().alias("status_class")).agg(
+        F.count(F.lit(1)).alias("requests")
+    )
+
+
 def daily_request_summary(lines: DataFrame) -> DataFrame:
     """Per date: requests, distinct_hosts, distinct_endpoints (exact)."""
     reqs = request_table(lines, "date", "host", "endpoint")
@@ -165,27 +181,44 @@ def top_visitors_whole_period(lines: DataFrame, n: int = DEFAULT_TOP_N) -> DataF
     return top_n(counts, n, partition_by=())
 
 
-def visitor_rank_changes(
-    lines: DataFrame, n: int = DEFAULT_TOP_N, report: DataFrame | None = None
-) -> DataFrame:
-    """Each top visitor of a day with its rank on the previous calendar day.
+def rank_changes(report: DataFrame, key: str) -> DataFrame:
+    """Each row of a daily top-N report with the key's rank on the previous calendar day.
 
-    prev_rank is null when the host is not in the previous day's top N or the
-    day text does not read as a date. The report is read twice (each row and
-    its previous day), so pass a materialized ``report`` to compute it once.
+    ``report`` has ``key``, date and dense_rank. prev_rank is null when the key
+    is not in the previous day's report or the day text does not read as a
+    date. The report is read twice (each row and its previous day), so pass a
+    materialized one to compute it once; both sides are report-sized, and the
+    join is on (key, day), so no day is collected into one task.
     """
-    if report is None:
-        report = top_visitors(lines, n)
-    report = report.select("host", "date", "dense_rank")
+    report = report.select(key, "date", "dense_rank")
     current = report.withColumn("prev_date", L.previous_day_text("date"))
     previous = report.select(
-        F.col("host").alias("p_host"),
+        F.col(key).alias("p_key"),
         F.col("date").alias("p_date"),
         F.col("dense_rank").alias("prev_rank"),
     )
     joined = current.join(
         previous,
-        (current["host"] == previous["p_host"]) & (current["prev_date"] == previous["p_date"]),
+        (current[key] == previous["p_key"]) & (current["prev_date"] == previous["p_date"]),
         "left",
     )
-    return joined.select("host", "date", "dense_rank", "prev_rank")
+    return joined.select(key, "date", "dense_rank", "prev_rank")
+
+
+def visitor_rank_changes(
+    lines: DataFrame, n: int = DEFAULT_TOP_N, report: DataFrame | None = None
+) -> DataFrame:
+    """Each top visitor of a day with its rank on the previous calendar day."""
+    return rank_changes(top_visitors(lines, n) if report is None else report, "host")
+
+
+def endpoint_rank_changes(
+    lines: DataFrame,
+    n: int = DEFAULT_TOP_N,
+    exclude_codes: Sequence[str] = DEFAULT_EXCLUDED_CODES,
+    report: DataFrame | None = None,
+) -> DataFrame:
+    """Each top endpoint of a day (URL report rules) with its rank on the previous day."""
+    if report is None:
+        report = top_urls(lines, n, exclude_codes)
+    return rank_changes(report, "endpoint")

@@ -187,6 +187,27 @@ FROM top c LEFT JOIN top p
  AND p.date = strftime(CAST(try_strptime(c.date, '%d/%b/%Y') AS DATE) - INTERVAL 1 DAY, '%d/%b/%Y')
 """
 
+ENDPOINT_RANK_CHANGES_SQL = CLASSIFIED_LINES_SQL + """
+, top AS (
+    SELECT endpoint, date, CAST(dense_rank AS INTEGER) AS dense_rank FROM (
+        SELECT endpoint, date, dense_rank() OVER (PARTITION BY date ORDER BY count(*) DESC) AS dense_rank
+        FROM requests WHERE responseCode NOT IN ('304', '400') GROUP BY endpoint, date
+    ) WHERE dense_rank <= 10
+)
+SELECT c.endpoint, c.date, c.dense_rank, p.dense_rank AS prev_rank
+FROM top c LEFT JOIN top p
+  ON p.endpoint = c.endpoint
+ AND p.date = strftime(CAST(try_strptime(c.date, '%d/%b/%Y') AS DATE) - INTERVAL 1 DAY, '%d/%b/%Y')
+"""
+
+DAILY_STATUS_CLASSES_SQL = CLASSIFIED_LINES_SQL + """
+SELECT date,
+       CASE WHEN regexp_full_match(responseCode, '[1-5][0-9][0-9]') THEN left(responseCode, 1) || 'xx'
+            ELSE 'other' END AS status_class,
+       count(*) AS requests
+FROM requests GROUP BY ALL
+"""
+
 STREAM_LINE_CLASS_COUNTS_SQL = CLASSIFIED_LINES_SQL + """
 SELECT line_class, count(*) AS lines FROM classified GROUP BY line_class
 """

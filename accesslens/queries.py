@@ -116,6 +116,11 @@ def daily_request_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_request_summary(_lines(spark, folder))
 
 
+def daily_status_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per day and response class (1xx to 5xx, other)."""
+    return reports.daily_status_classes(_lines(spark, folder))
+
+
 def daily_code_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Requests per day and response code."""
     return reports.daily_code_counts(_lines(spark, folder))
@@ -160,6 +165,12 @@ def visitor_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
     return reports.visitor_rank_changes(lines, report=materialize(reports.top_visitors(lines)))
 
 
+def endpoint_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Top URLs of each day (304 and 400 left out) with their rank on the day before."""
+    lines = _lines(spark, folder)
+    return reports.endpoint_rank_changes(lines, report=materialize(reports.top_urls(lines)))
+
+
 # Delivery -----------------------------------------------------------------
 
 

@@ -22,7 +22,8 @@ LIBRARY_QUERIES = [
     "tokenize_lines", "classify_lines", "parse_requests", "line_class_counts", "server_line_quality",
     "daily_host_counts", "daily_url_counts", "daily_url_counts_excluding_codes", "daily_request_summary",
     "daily_code_counts", "top_visitors", "top_urls", "top_urls_unfiltered", "top_error_urls",
-    "top_urls_per_server", "top_visitors_whole_period", "visitor_rank_changes", "redelivered_lines",
+    "top_urls_per_server", "top_visitors_whole_period", "visitor_rank_changes", "endpoint_rank_changes",
+    "daily_status_classes", "redelivered_lines",
     "approx_distinct_per_day", "approx_heavy_hitter_urls", "approx_heavy_hitter_hosts",
     "log_file_audit", "late_arrivals", "validate_report_settings",
 ]

@@ -31,6 +31,7 @@ CASES = {
     ),
     "daily_request_summary": (q.daily_request_summary, rs.DAILY_REQUEST_SUMMARY_SQL),
     "daily_code_counts": (q.daily_code_counts, rs.DAILY_CODE_COUNTS_SQL),
+    "daily_status_classes": (q.daily_status_classes, rs.DAILY_STATUS_CLASSES_SQL),
     "top_visitors": (q.top_visitors, rs.TOP_VISITORS_SQL),
     "top_urls": (q.top_urls, rs.TOP_URLS_SQL),
     "top_urls_unfiltered": (q.top_urls_unfiltered, rs.TOP_URLS_UNFILTERED_SQL),
@@ -38,6 +39,7 @@ CASES = {
     "top_urls_per_server": (q.top_urls_per_server, rs.TOP_URLS_PER_SERVER_SQL),
     "top_visitors_whole_period": (q.top_visitors_whole_period, rs.TOP_VISITORS_WHOLE_PERIOD_SQL),
     "visitor_rank_changes": (q.visitor_rank_changes, rs.VISITOR_RANK_CHANGES_SQL),
+    "endpoint_rank_changes": (q.endpoint_rank_changes, rs.ENDPOINT_RANK_CHANGES_SQL),
     "redelivered_lines": (q.redelivered_lines, ls.REDELIVERED_LINES_SQL),
     "reconcile_visitor_report": (q.reconcile_visitor_report, ls.RECONCILE_VISITOR_REPORT_SQL),
     "reconcile_url_report": (q.reconcile_url_report, ls.RECONCILE_URL_REPORT_SQL),
