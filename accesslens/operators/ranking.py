@@ -1,10 +1,16 @@
 """Counting and dense top-N ranking of request keys.
 
-``top_n`` ranks with ``dense_rank`` over a window and keeps ranks 1 to N. Spark
-plans this as a partial WindowGroupLimit before the shuffle on the window's
-partition keys and a final one after it, so each input partition forwards only
-the rows that can still make the top N of their day. Ties are kept: a day can
-return many more than N rows.
+A dense rank depends only on a row's count among the distinct counts of its
+day, so ranking never needs a day's rows in one place. ``count_levels`` takes
+the distinct (day, count) pairs (a partial aggregate before the shuffle) and
+ranks those. Distinct positive counts of a day sum to at most its requests, so
+a day with R requests has fewer than sqrt(2R) levels: about 1.4 million for
+10^12 requests. The ranks are then joined back to the counts on (day, count).
+The ranked levels are tiny next to the counts, so adaptive execution
+broadcasts them when their measured size allows and otherwise splits a hot
+(day, count) pair with its skew-join handling. A day holding a third of all
+hosts, or a top N whose ties keep most of a day, is therefore never one task.
+Ties are kept: a day can return many more than N rows.
 """
 
 from __future__ import annotations
@@ -36,6 +42,26 @@ def daily_window(*partition_by: str, order_col: str = "count") -> WindowSpec:
     return Window.partitionBy(*partition_by).orderBy(F.col(order_col).desc())
 
 
+def count_levels(
+    counts: DataFrame, partition_by: Sequence[str] = ("date",), order_col: str = "count"
+) -> DataFrame:
+    """Distinct (group, count) pairs with ``dense_rank`` (INT), highest count first."""
+    keys = list(partition_by)
+    levels = counts.select(*keys, order_col).distinct()
+    order = F.col(order_col).desc()
+    window = Window.partitionBy(*keys).orderBy(order) if keys else Window.orderBy(order)
+    return levels.withColumn("dense_rank", F.row_number().over(window).cast("int"))
+
+
+def _attach_ranks(counts: DataFrame, levels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join ranked levels back to the counts on (group, count), null-safe."""
+    renamed = levels.select(
+        *[F.col(k).alias(f"_level_{k}") for k in keys], F.col("dense_rank")
+    )
+    cond = [counts[k].eqNullSafe(renamed[f"_level_{k}"]) for k in keys]
+    return counts.join(renamed, cond, "inner").select(*counts.columns, "dense_rank")
+
+
 def top_n(
     counts: DataFrame,
     n: int,
@@ -46,28 +72,30 @@ def top_n(
     """Keep rows whose dense rank within their group is at most ``n``.
 
     ``dense_rank`` (INT) is 1 plus the number of distinct higher counts in the
-    group, so ties share a rank and ranks leave no gap. Pass ``window`` to rank
-    over a different grouping or order. With no partition columns the whole
-    table is one group.
+    group, so ties share a rank and ranks leave no gap. With no partition
+    columns the whole table is one group. Pass ``window`` to rank over a
+    different grouping or order with a plain window function instead (each
+    group is then ranked in one task).
     """
     n = validate_top_n(n)
-    if window is None:
-        if partition_by:
-            window = daily_window(*partition_by, order_col=order_col)
-        else:
-            window = Window.orderBy(F.col(order_col).desc())
-    ranked = counts.withColumn("dense_rank", F.dense_rank().over(window).cast("int"))
-    return ranked.where(F.col("dense_rank") <= F.lit(n))
+    if window is not None:
+        ranked = counts.withColumn("dense_rank", F.dense_rank().over(window).cast("int"))
+        return ranked.where(F.col("dense_rank") <= F.lit(n))
+    keys = list(partition_by)
+    top_levels = count_levels(counts, keys, order_col).where(F.col("dense_rank") <= F.lit(n))
+    return _attach_ranks(counts, top_levels, [*keys, order_col])
 
 
 def dense_rank_per_day(counts: DataFrame, window: WindowSpec | None = None) -> DataFrame:
     """Add ``dense_rank`` (INT) within each day, highest count first, keeping every row.
 
-    Unlike ``top_n`` nothing is cut, so the whole of a day's counts meet in one
-    task, sorted with spilling; prefer ``top_n`` when only the top ranks matter.
+    Ranks come from the day's distinct counts (see ``count_levels``), so a day's
+    rows are never sorted in one task. With ``window`` a plain window function
+    ranks instead.
     """
-    window = window if window is not None else daily_window("date")
-    return counts.withColumn("dense_rank", F.dense_rank().over(window).cast("int"))
+    if window is not None:
+        return counts.withColumn("dense_rank", F.dense_rank().over(window).cast("int"))
+    return _attach_ranks(counts, count_levels(counts), ["date", "count"])
 
 
 def sort_report(report: DataFrame, key: str, chronological: bool = False) -> DataFrame:

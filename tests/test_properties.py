@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from support import data_dir
 
 from accesslens import queries as q
 from accesslens.operators import parse
-from accesslens.operators.ranking import sort_report
+from accesslens.operators.ranking import dense_rank_per_day, sort_report, top_n
 from accesslens.plans import reports
 from accesslens.sources import tables
 
@@ -118,3 +119,27 @@ def test_sort_report_orders_by_day_text_count_and_key(spark):
     report = spark.createDataFrame(rows, "host STRING, date STRING, count BIGINT, dense_rank INT")
     assert [r["host"] for r in sort_report(report, "host").collect()] == ["c", "d", "a", "b"]
     assert [r["host"] for r in sort_report(report, "host", chronological=True).collect()] == ["d", "a", "b", "c"]
+
+
+_DAYS = st.sampled_from([None, "", "01/Jul/1995", "02/Jul/1995"])
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    st.lists(st.tuples(_DAYS, st.integers(1, 4)), min_size=1, max_size=120),
+    st.integers(1, 3),
+)
+def test_ranking_by_count_levels_matches_a_window_dense_rank(spark, rows, n):
+    # Hosts h0, h1, ... with few distinct counts, so a day is mostly ties.
+    counts = spark.createDataFrame(
+        [(f"h{i}", d, c) for i, (d, c) in enumerate(rows)], "host STRING, date STRING, count BIGINT"
+    )
+    window = Window.partitionBy("date").orderBy(F.col("count").desc())
+    brute = counts.withColumn("dense_rank", F.dense_rank().over(window).cast("int"))
+    assert sorted(dense_rank_per_day(counts).collect()) == sorted(brute.collect())
+    assert sorted(top_n(counts, n).collect()) == sorted(brute.where(F.col("dense_rank") <= n).collect())
+    whole = counts.withColumn(
+        "dense_rank", F.dense_rank().over(Window.orderBy(F.col("count").desc())).cast("int")
+    )
+    got = top_n(counts, n, partition_by=()).collect()
+    assert sorted(got) == sorted(whole.where(F.col("dense_rank") <= n).collect())
