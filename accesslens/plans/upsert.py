@@ -65,6 +65,20 @@ class CountStore:
         row = self.commits().agg(F.max("version").alias("v")).collect()[0]
         return row["v"]
 
+    def _next_version(self) -> int:
+        """One more than any version committed or written by a stopped attempt.
+
+        A merge stopped after writing its days but before committing leaves
+        (date, version) rows of an uncommitted version; never reusing that
+        number keeps those rows pointing at nothing a later commit makes.
+        """
+        latest = self.latest_version() or 0
+        days = self._read("days", DAYS_SCHEMA)
+        if days is not None:
+            written = days.agg(F.max("version").alias("v")).collect()[0]["v"]
+            latest = max(latest, written or 0)
+        return latest + 1
+
     def _current_days(self, commits: DataFrame) -> DataFrame | None:
         """(date, version): the committed version holding each day's counts."""
         days = self._read("days", DAYS_SCHEMA)
@@ -114,7 +128,7 @@ class CountStore:
         batch_ids = [r[batch_col] for r in pending.select(batch_col).distinct().collect()]
         if not batch_ids:
             return False
-        version = (self.latest_version() or 0) + 1
+        version = self._next_version()
 
         reqs = request_table(pending, batch_col, *self.keys)
         # Earlier batches are not in this merge, so a line is new when no
@@ -153,10 +167,35 @@ class CountStore:
         finally:
             for cached in (touched, delta, first_seen):
                 cached.unpersist()
+        self._commit(batch_ids, version)
+        return True
+
+    def compact(self) -> int | None:
+        """Write every day's current counts as one new version and return it.
+
+        After many merges a day's counts may sit in many version folders;
+        readers then open one. Earlier versions stay (nothing is deleted), and
+        the compacted version is committed under its own id, so later merges
+        and replays behave as before. Returns None for an empty store.
+        """
+        commits = self.commits()
+        current_days = self._current_days(commits)
+        if current_days is None or self.latest_version() is None:
+            return None
+        version = self._next_version()
+        current = self._counts(commits).select(*self.values, "count", "date")
+        write_partitioned(current, os.path.join(self.path, "counts", f"version={version}"), ["date"])
+        current_days.select("date", F.lit(version).cast("bigint").alias("version")).write.mode(
+            "append"
+        ).parquet(os.path.join(self.path, "days"))
+        self._commit([f"compaction-{version:08d}"], version)
+        return version
+
+    def _commit(self, batch_ids: Sequence[str], version: int) -> None:
+        """Record the batches of a version: the last write, which makes it visible."""
         self.spark.createDataFrame(
             [(b, version) for b in batch_ids], COMMITS_SCHEMA
         ).write.mode("append").parquet(os.path.join(self.path, "commits"))
-        return True
 
 
 def hourly_batches(lines: DataFrame) -> DataFrame:

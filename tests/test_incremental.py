@@ -73,6 +73,30 @@ def test_upsert_replays_and_cross_batch_copies_change_nothing(spark, scratch):
     assert_same_rows(store.table(), reports.daily_host_counts(lines).collect())
 
 
+def test_compaction_and_stopped_merges_change_nothing(spark, scratch):
+    lines, chunks = _landing_chunks(spark, data_dir("sf0.001"))
+    store = upsert.CountStore(spark, os.path.join(scratch, "store"), ("host", "date"))
+    half = len(chunks) // 2
+    for i, chunk in enumerate(chunks[:half]):
+        store.merge(chunk.withColumn("batch_id", F.lit(f"b{i:03d}")))
+    before = store.table().collect()
+    version = store.compact()
+    assert_same_rows(store.table(), before)
+    assert store.commits().where(F.col("version") == version).count() == 1
+    # A merge stopped before its commit leaves written days behind.
+    stopped = chunks[half].withColumn("batch_id", F.lit(f"b{half:03d}"))
+    commit = store._commit
+    store._commit = lambda *args: None
+    store.merge(stopped)
+    store._commit = commit
+    assert_same_rows(store.table(), before)
+    for i, chunk in enumerate(chunks[half:], start=half):
+        batch = chunk.withColumn("batch_id", F.lit(f"b{i:03d}"))
+        assert store.merge(batch)
+        assert not store.merge(batch)
+    assert_same_rows(store.table(), reports.daily_host_counts(lines).collect())
+
+
 def test_hourly_batches_in_order_match_batch_counts(spark, scratch):
     lines = tables.access_lines(spark, data_dir("sf0.001"))
     result = upsert.upsert_in_time_order(spark, lines, os.path.join(scratch, "store"), ("endpoint", "date"))
