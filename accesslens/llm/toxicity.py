@@ -1,15 +1,14 @@
 """Toxicity scores from subword embeddings averaged into a linear softmax.
 
 A word's embedding is the mean of its character n-grams' vectors, so a
-misspelt insult lies near the one the model knows. The words of a passage are
-averaged and a linear softmax reads the result; vectors and softmax are trained
-jointly. A document scores as its worst passage, so a few insults count as much
-in a long text as in a short one.
-
-Labels belong to documents, passages have none. The first fit takes over the
-document's label. Then only the worst passage of a toxic document and what
-already looks toxic keep it, the rest of that document is left out, and the
-fit goes on.
+misspelt or inflected insult lies near the one the model knows. The words of a
+short passage are averaged and a linear softmax reads the result; vectors and
+softmax are trained jointly. A document scores as its worst passage, so one
+insult counts as much in a long text as in a short one.
+
+Labels belong to documents, not passages. So the fit compares the label with a
+soft maximum over the document's passages: in a toxic document the passages
+that look worst learn, in a clean one all that look bad are corrected.
 """
 
 from __future__ import annotations
@@ -23,9 +22,11 @@ from accesslens.llm.byte_bpe import groups
 from accesslens.llm.subwords import WordValues, labelled_sample, subwords
 
 SIZES, BUCKETS, DIMENSIONS = (3, 4, 5), 1 << 16, 4
-PASSAGE_WORDS = 24
+PASSAGE_WORDS = 2
 #: The model is fitted on at most this many documents of each label, of at most this many characters.
-SAMPLE_PER_LABEL, SAMPLE_CHARS = 1_500, 6_000
+SAMPLE_PER_LABEL, SAMPLE_CHARS = 2_500, 6_000
+#: Steps of the fit, how sharply the soft maximum picks the worst passage, and the pull of n-gram vectors to zero.
+STEPS, SHARPNESS, DECAY = 60, 2.0, 1e-5
 
 
 def plain(word: str) -> str:
@@ -46,40 +47,40 @@ class ToxicityModel:
 
     def __init__(self, texts: list[str], toxic: list[int], seed: int = 7):
         split = [[w for w in map(plain, t.split()) if w] for t in texts]
+        label = np.array([y for y, s in zip(toxic, split) if s], float)
+        split = [s for s in split if s]
         codes: dict[str, int] = {}
         word = np.array([codes.setdefault(w, len(codes)) for s in split for w in s], np.int64)
         start, text = passages(np.array([len(s) for s in split], np.int64))
-        label = np.array(toxic)[text]
+        first = np.flatnonzero(np.diff(text, prepend=-1))
         passage = np.repeat(np.arange(len(start)), np.diff(np.append(start, len(word))))
         owner, gram = subwords(list(codes), SIZES, BUCKETS)
         share = 1 / np.bincount(owner, minlength=len(codes))[owner]
         part = 1 / np.bincount(passage, minlength=len(start))[passage]
+        balance = np.where(label == 1, 0.5 / label.sum(), 0.5 / (1 - label).sum())
 
         rng = np.random.default_rng(seed)
         params = [rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)), rng.normal(0, 0.1, (DIMENSIONS, 2)), np.zeros(2)]
-        first, second = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
+        first_moment, second_moment = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
         gather = lambda at, weight, rows, n: np.stack([np.bincount(at, weight * c, n) for c in rows.T], 1)
-        weight, step = np.ones(len(start)), 0
-        for _ in range(3):
-            balance = weight * np.where(label == 1, 1 / max(weight[label == 1].sum(), 1), 1 / max(weight[label == 0].sum(), 1)) / 2
-            for _ in range(25):
-                step += 1
-                grams, softmax, bias = params
-                words = gather(owner, share, grams[gram], len(codes))
-                mean = gather(passage, part, words[word], len(start))
-                logits = mean @ softmax + bias
-                p = np.exp(logits - logits.max(1, keepdims=True))
-                p /= p.sum(1, keepdims=True)
-                wrong = (p - np.eye(2)[label]) * balance[:, None]
-                to_words = gather(word, part, (wrong @ softmax.T)[passage], len(codes))
-                slopes = [gather(gram, share, to_words[owner], BUCKETS), mean.T @ wrong, wrong.sum(0)]
-                for k, (param, slope) in enumerate(zip(params, slopes)):  # Adam
-                    first[k] = 0.9 * first[k] + 0.1 * slope
-                    second[k] = 0.99 * second[k] + 0.01 * slope**2
-                    param -= 0.1 * first[k] / (1 - 0.9**step) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)
-            worst = np.full(len(texts), -1.0)
-            np.maximum.at(worst, text, p[:, 1])
-            weight = np.where((label == 0) | (p[:, 1] == worst[text]) | (p[:, 1] > 0.9), 1.0, 0.0)
+        product = lambda a, b: np.einsum("ij,jk->ik", a, b)  # so narrow that threads of a matrix library only wait
+        for step in range(1, STEPS + 1):
+            grams, softmax, bias = params
+            words = gather(owner, share, grams[gram], len(codes))
+            mean = gather(passage, part, words[word], len(start))
+            logits = product(mean, softmax) + bias
+            odds = SHARPNESS * (logits[:, 1] - logits[:, 0])
+            pull = np.exp(odds - np.maximum.reduceat(odds, first)[text])
+            pull /= np.add.reduceat(pull, first)[text]
+            p = 1 / (1 + np.exp(-np.clip(np.add.reduceat(pull * odds, first) / SHARPNESS, -50, 50)))
+            wrong = ((p - label) * balance)[text] * pull
+            wrong = np.stack([-wrong, wrong], 1)
+            to_words = gather(word, part, product(wrong, softmax.T)[passage], len(codes))
+            slopes = [gather(gram, share, to_words[owner], BUCKETS) + DECAY * grams, product(mean.T, wrong), wrong.sum(0)]
+            for param, slope, m, v in zip(params, slopes, first_moment, second_moment):  # Adam
+                m += 0.1 * (slope - m)
+                v += 0.01 * (slope**2 - v)
+                param -= 0.1 * m / (1 - 0.9**step) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
         grams, softmax, bias = params
         self.table, self.bias = grams @ (softmax[:, 1:] - softmax[:, :1]), float(bias[1] - bias[0])
 
