@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from pathlib import Path
+from string import punctuation
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -22,41 +24,79 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
+from accesslens.llm.byte_bpe import groups
 from accesslens.llm.tables import stored
 
 END_OF_DOCUMENT = 1
-#: White-space-separated words beyond this many are forgotten and tokenized again when met.
-KNOWN_WORDS = 400_000
+#: Texts are tokenized in groups of about this many characters.
+GROUP_CHARS = 500_000
+#: White-space-separated words beyond this many are forgotten and tokenized again when met; new ones go to the tokenizer so many at a time.
+KNOWN_WORDS, NEW_WORDS = 600_000, 20_000
 #: Slots that are listed together.
 SLOT_CHUNK = 10_000
-#: Control characters that Python splits words at and the tokenizer does not.
+#: Control characters that Python splits words at and the tokenizer does not. The first one marks where a word ends.
 ODD_BLANKS = "\x1c\x1d\x1e\x1f"
 
 
 class WordTokenizer:
-    """Token ids of texts, by a tokenizer that never joins words across white space."""
+    """Token ids of texts, by a tokenizer that never joins words across white space.
+
+    Words are looked up as they stand. A new one is taken apart into letters
+    and the punctuation around them, which the tokenizer never joins either, so
+    only letter sequences not met before, in lower case, need tokenizing.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        (self.mark,) = self._encode(ODD_BLANKS[0])
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text, as little-endian unsigned 32-bit numbers."""
-        if any(c in text for c in ODD_BLANKS):
-            return self._encode([text])[0]
-        words = text.split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
-            new = list({w for w in words if w not in self.known})
-            self.known.update(zip(new, self._encode(new)))
-            return b"".join(map(self.known.__getitem__, words))
+        self.parts: dict[str, bytes] = {"": b""}
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn_parts(self, parts: list[str], letters: bool) -> None:
+        """Tokenize new parts as one text: the ids of letters end where a word ends, those of others at a mark."""
+        for at in range(0, len(parts), NEW_WORDS):
+            some = parts[at : at + NEW_WORDS]
+            ids = self._encode(" ".join(some) if letters else "".join(f"{w} {ODD_BLANKS[0]} " for w in some))
+            ends = 4 * np.flatnonzero(self.ends_word[ids] if letters else ids == self.mark)
+            if letters and len(ends) != len(some):  # letters to Python that the tokenizer takes for something else
+                self._learn_parts(some, False)
+                continue
+            data, after = ids.tobytes(), ends + 4
+            self.parts.update(zip(some, (data[a:b] for a, b in zip([0, *after[:-1]], after if letters else ends))))
+
+    def _learn(self, words: list[str]) -> None:
+        apart = []
+        for word in words:
+            core = word.strip(punctuation)
+            lead = word[: word.index(core)]
+            # A few letters are more than letters once lower-cased and composed, and would join what follows.
+            plain = core.isalpha() and (core.isascii() or "\u03a3" not in core and normalize("NFC", core.lower()).isalpha())
+            if plain and not lead.endswith("'"):
+                apart.append((lead, core.lower(), word[len(lead) + len(core) :]))
+            else:
+                apart.append((word, "", ""))
+        self._learn_parts(list({core for _, core, _ in apart}.difference(self.parts)), True)
+        self._learn_parts(list({x for lead, _, tail in apart for x in (lead, tail)}.difference(self.parts)), False)
+        parts = self.parts
+        self.known.update(zip(words, (parts[a] + parts[b] + parts[c] for a, b, c in apart)))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each whole text, as little-endian unsigned 32-bit numbers."""
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        if len(self.parts) > KNOWN_WORDS:
+            self.parts = {"": b""}
+        split = [None if any(c in t for c in ODD_BLANKS) else t.split() for t in texts]
+        self._learn(list(set().union(*filter(None, split)).difference(self.known)))
+        of = self.known.__getitem__
+        return [self._encode(t).tobytes() if words is None else b"".join(map(of, words)) for t, words in zip(texts, split)]
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, most: int = 4096, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -74,18 +114,19 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, most: int = 4096, id_c
     def run(batches):
         tokenizer = WordTokenizer(shared.value)
         for batch in batches:
-            rows, ids = [], []
-            for i, text in enumerate(batch.column(1)):
-                data = tokenizer.encode(text.as_py() or "") + end
-                for n, at in enumerate(range(0, len(data), width)):
-                    ids.append(data[at : at + width])
-                    rows.append((i, n, at // 4, len(ids[-1]) // 4))
-            of, *numbers = np.array(rows, np.int64).reshape(-1, 4).T
-            keys = batch.column(0).take(pa.array(of))
-            piece, start, length = (pa.array(np.ascontiguousarray(x)) for x in numbers)
-            yield pa.RecordBatch.from_arrays(
-                [keys, piece.cast(pa.int32()), start, length, pa.array(ids, pa.binary())], [id_col, "piece", "start", "length", "ids"]
-            )
+            texts = [t or "" for t in batch.column(1).to_pylist()]
+            for part in groups([len(t) for t in texts], GROUP_CHARS):
+                rows, ids = [], []
+                for i, data in enumerate(tokenizer.encode(texts[part]), part.start):
+                    data += end
+                    for n, at in enumerate(range(0, len(data), width)):
+                        ids.append(data[at : at + width])
+                        rows.append((i, n, at // 4, len(ids[-1]) // 4))
+                of, piece, start, length = map(pa.array, np.array(rows, np.int64).T.copy())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(of), piece.cast(pa.int32()), start, length, pa.array(ids, pa.binary())],
+                    [id_col, "piece", "start", "length", "ids"],
+                )
 
     source = docs.select(F.col(id_col), F.col(text_col).cast("string"))
     return source.mapInArrow(run, f"`{id_col}` {source.dtypes[0][1]}, piece int, start long, length long, ids binary")

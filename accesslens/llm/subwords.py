@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 #: Words beyond this many are forgotten and computed again when met, which bounds a worker's memory.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 200_000
 
 
 def subwords(words: Sequence[str], sizes: Sequence[int], buckets: int) -> tuple[np.ndarray, np.ndarray]:
