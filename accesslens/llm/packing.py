@@ -12,7 +12,9 @@ among those of its length, and the two meet in an equality join.
 
 from __future__ import annotations
 
+from array import array
 from bisect import bisect_left, insort
+from functools import lru_cache
 from pathlib import Path
 from string import punctuation
 from unicodedata import normalize
@@ -30,73 +32,79 @@ from accesslens.llm.tables import stored
 END_OF_DOCUMENT = 1
 #: Texts are tokenized in groups of about this many characters.
 GROUP_CHARS = 500_000
-#: White-space-separated words beyond this many are forgotten and tokenized again when met; new ones go to the tokenizer so many at a time.
-KNOWN_WORDS, NEW_WORDS = 600_000, 20_000
+#: Words beyond this many are forgotten and tokenized again when met.
+KNOWN_WORDS = 600_000
 #: Slots that are listed together.
 SLOT_CHUNK = 10_000
-#: Control characters that Python splits words at and the tokenizer does not. The first one marks where a word ends.
+#: Control characters that Python splits words at and the tokenizer does not.
 ODD_BLANKS = "\x1c\x1d\x1e\x1f"
 
 
-class WordTokenizer:
-    """Token ids of texts, by a tokenizer that never joins words across white space.
+class Parts(dict):
+    """Ids of letter sequences and of what stands around them, tokenized when first met."""
 
-    Words are looked up as they stand. A new one is taken apart into letters
-    and the punctuation around them, which the tokenizer never joins either, so
-    only letter sequences not met before, in lower case, need tokenizing.
-    """
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.split_letters = tokenizer, tokenizer.model.tokenize
+
+    def encode(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def __missing__(self, part: str) -> bytes:
+        # Plain lower-case letters need no normalizing or splitting first.
+        plain = part.isascii() and part.isalpha() and part.islower()
+        self[part] = ids = array("I", [t.id for t in self.split_letters(part)]).tobytes() if plain else self.encode(part)
+        return ids
+
+
+class Words(dict):
+    """Ids of words as they stand between white space, put together from their parts when first met."""
+
+    def __init__(self, parts: Parts):
+        self.parts = parts
+
+    def __missing__(self, word: str) -> bytes:
+        parts, core = self.parts, word.strip(punctuation)
+        at = word.index(core)
+        # The tokenizer never joins letters and punctuation, but for an apostrophe before letters. A few
+        # letters are more than letters once lower-cased and composed, and would join what follows.
+        apart = core.isalpha() and (core.isascii() or "\u03a3" not in core and normalize("NFC", core.lower()).isalpha())
+        if apart and not (at and word[at - 1] == "'"):
+            ids = parts[core.lower()]
+            if at:
+                ids = parts[word[:at]] + ids
+            if len(word) > at + len(core):
+                ids += parts[word[at + len(core) :]]
+        else:
+            ids = parts[word]
+        self[word] = ids
+        return ids
+
+
+class WordTokenizer:
+    """Token ids of texts, by a tokenizer that never joins words across white space."""
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        (self.mark,) = self._encode(ODD_BLANKS[0])
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def _learn_parts(self, parts: list[str], letters: bool) -> None:
-        """Tokenize new parts as one text: the ids of letters end where a word ends, those of others at a mark."""
-        for at in range(0, len(parts), NEW_WORDS):
-            some = parts[at : at + NEW_WORDS]
-            ids = self._encode(" ".join(some) if letters else "".join(f"{w} {ODD_BLANKS[0]} " for w in some))
-            ends = 4 * np.flatnonzero(self.ends_word[ids] if letters else ids == self.mark)
-            if letters and len(ends) != len(some):  # letters to Python that the tokenizer takes for something else
-                self._learn_parts(some, False)
-                continue
-            data, after = ids.tobytes(), ends + 4
-            self.parts.update(zip(some, (data[a:b] for a, b in zip([0, *after[:-1]], after if letters else ends))))
-
-    def _learn(self, words: list[str]) -> None:
-        apart = []
-        for word in words:
-            core = word.strip(punctuation)
-            lead = word[: word.index(core)]
-            # A few letters are more than letters once lower-cased and composed, and would join what follows.
-            plain = core.isalpha() and (core.isascii() or "\u03a3" not in core and normalize("NFC", core.lower()).isalpha())
-            if plain and not lead.endswith("'"):
-                apart.append((lead, core.lower(), word[len(lead) + len(core) :]))
-            else:
-                apart.append((word, "", ""))
-        self._learn_parts(list({core for _, core, _ in apart}.difference(self.parts)), True)
-        self._learn_parts(list({x for lead, _, tail in apart for x in (lead, tail)}.difference(self.parts)), False)
-        parts = self.parts
-        self.known.update(zip(words, (parts[a] + parts[b] + parts[c] for a, b, c in apart)))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each whole text, as little-endian unsigned 32-bit numbers."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        if len(self.parts) > KNOWN_WORDS:
-            self.parts = {"": b""}
-        split = [None if any(c in t for c in ODD_BLANKS) else t.split() for t in texts]
-        self._learn(list(set().union(*filter(None, split)).difference(self.known)))
-        of = self.known.__getitem__
-        return [self._encode(t).tobytes() if words is None else b"".join(map(of, words)) for t, words in zip(texts, split)]
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.parts = Parts(tokenizer)
+        self.words = Words(self.parts)
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a whole text, as little-endian unsigned 32-bit numbers."""
+        if any(c in text for c in ODD_BLANKS):
+            return self.parts.encode(text)
+        for known in (self.words, self.parts):
+            if len(known) > KNOWN_WORDS:
+                known.clear()
+        if text.isascii():
+            text = text.lower()  # fewer words to know
+        return b"".join(map(self.words.__getitem__, text.split()))
+
+
+@lru_cache(maxsize=1)
+def _from_shared(shared) -> WordTokenizer:
+    """The worker's tokenizer; it keeps the words it knows from task to task."""
+    return WordTokenizer(shared.value)
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, most: int = 4096, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -112,13 +120,13 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, most: int = 4096, id_c
     end, width = np.array([END_OF_DOCUMENT], "<u4").tobytes(), 4 * most
 
     def run(batches):
-        tokenizer = WordTokenizer(shared.value)
+        tokenizer = _from_shared(shared)
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for part in groups([len(t) for t in texts], GROUP_CHARS):
                 rows, ids = [], []
-                for i, data in enumerate(tokenizer.encode(texts[part]), part.start):
-                    data += end
+                for i, text in enumerate(texts[part], part.start):
+                    data = tokenizer.encode(text) + end
                     for n, at in enumerate(range(0, len(data), width)):
                         ids.append(data[at : at + width])
                         rows.append((i, n, at // 4, len(ids[-1]) // 4))
