@@ -40,6 +40,11 @@ SLOT_CHUNK = 10_000
 ODD_BLANKS = "\x1c\x1d\x1e\x1f"
 
 
+#: Byte-level vocabularies write printable bytes as themselves and the others as the characters from U+0100 on, in order.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_CHARACTERS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
 class Parts(dict):
     """Ids of letter sequences and of what stands around them, tokenized when first met."""
 
@@ -50,9 +55,13 @@ class Parts(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, part: str) -> bytes:
-        # Plain lower-case letters need no normalizing or splitting first.
-        plain = part.isascii() and part.isalpha() and part.islower()
-        self[part] = ids = array("I", [t.id for t in self.split_letters(part)]).tobytes() if plain else self.encode(part)
+        # Composed lower-case letters of the common alphabets need no normalizing or splitting first.
+        plain = part.isalpha() and part.islower() and (part.isascii() or max(part) < "\u0530" and normalize("NFC", part) == part)
+        if plain:
+            ids = array("I", [t.id for t in self.split_letters(part.encode().decode("latin-1").translate(BYTE_CHARACTERS))]).tobytes()
+        else:
+            ids = self.encode(part)
+        self[part] = ids
         return ids
 
 
