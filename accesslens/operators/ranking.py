@@ -6,10 +6,9 @@ the distinct (day, count) pairs (a partial aggregate before the shuffle) and
 ranks those. Distinct positive counts of a day sum to at most its requests, so
 a day with R requests has fewer than sqrt(2R) levels: about 1.4 million for
 10^12 requests. The ranks are then joined back to the counts on (day, count).
-The ranked levels are tiny next to the counts, so adaptive execution
-broadcasts them when their measured size allows and otherwise splits a hot
-(day, count) pair with its skew-join handling. A day holding a third of all
-hosts, or a top N whose ties keep most of a day, is therefore never one task.
+Counts and ranked levels are stored first, so the planner knows how small the
+levels are: it broadcasts them and leaves the counts where they are, unless the
+levels of all days outgrow the broadcast limit.
 Ties are kept: a day can return many more than N rows.
 """
 
@@ -20,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from accesslens.session import stored
+
 
 def exclude_response_codes(requests: DataFrame, codes: Sequence[str] = ()) -> DataFrame:
     """Drop requests whose response code equals a listed code, as exact text.
@@ -55,7 +56,7 @@ def count_levels(
 
 def _attach_ranks(counts: DataFrame, levels: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join ranked levels back to the counts on (group, count), null-safe."""
-    renamed = levels.select(
+    renamed = stored(levels, "count-levels").select(
         *[F.col(k).alias(f"_level_{k}") for k in keys], F.col("dense_rank")
     )
     cond = [counts[k].eqNullSafe(renamed[f"_level_{k}"]) for k in keys]
@@ -68,6 +69,7 @@ def top_n(
     partition_by: Sequence[str] = ("date",),
     window: WindowSpec | None = None,
     order_col: str = "count",
+    counts_are_stored: bool = False,
 ) -> DataFrame:
     """Keep rows whose dense rank within their group is at most ``n``.
 
@@ -75,13 +77,15 @@ def top_n(
     group, so ties share a rank and ranks leave no gap. With no partition
     columns the whole table is one group. Pass ``window`` to rank over a
     different grouping or order with a plain window function instead (each
-    group is then ranked in one task).
+    group is then ranked in one task). ``counts_are_stored`` says that
+    ``counts`` reads a stored table, which need not be written again.
     """
     n = validate_top_n(n)
     if window is not None:
         ranked = counts.withColumn("dense_rank", F.dense_rank().over(window).cast("int"))
         return ranked.where(F.col("dense_rank") <= F.lit(n))
     keys = list(partition_by)
+    counts = counts if counts_are_stored else stored(counts, "counts")
     top_levels = count_levels(counts, keys, order_col).where(F.col("dense_rank") <= F.lit(n))
     return _attach_ranks(counts, top_levels, [*keys, order_col])
 
@@ -95,6 +99,7 @@ def dense_rank_per_day(counts: DataFrame, window: WindowSpec | None = None) -> D
     """
     if window is not None:
         return counts.withColumn("dense_rank", F.dense_rank().over(window).cast("int"))
+    counts = stored(counts, "counts")
     return _attach_ranks(counts, count_levels(counts), ["date", "count"])
 
 

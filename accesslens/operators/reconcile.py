@@ -4,14 +4,10 @@ A recount finds its keys without the parser, straight from the line text, and
 counts every distinct line (rejected ones too), so a row whose count differs
 from its recount shows traffic the report left out.
 
-Both recounts are equi-joins: the report is joined on exact keys, never
-compared with every line of its day. The lines are first cut down to those
-whose keys appear in the report (a semi join; adaptive execution broadcasts the
-report when its measured size is small and falls back to a shuffle join, with
-skew splitting, when it is not), then de-duplicated on ``line_id`` and counted.
-
-The report is used twice (as the key filter and as the rows to flag); pass a
-materialized report (see ``accesslens.session.materialize``) so it is computed only once.
+Both recounts count first and join last: lines are de-duplicated on
+``line_id``, their keys counted with a partial step before the shuffle, and only
+the counts meet the report, on exact keys. No hot host or common word travels
+uncounted.
 """
 
 from __future__ import annotations
@@ -23,9 +19,12 @@ from accesslens.functions import lines as L
 from accesslens.operators.dedupe import one_per_line
 
 
-def _distinct_count(df: DataFrame, *keys: str) -> DataFrame:
-    if "line_id" in df.columns:
-        df = one_per_line(df, *keys)
+def _once(lines: DataFrame, *columns: str) -> DataFrame:
+    """The columns of every distinct line."""
+    return one_per_line(lines, *columns) if "line_id" in lines.columns else lines.select(*columns)
+
+
+def _count(df: DataFrame, *keys: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("raw_count"))
 
 
@@ -46,13 +45,8 @@ def reconcile_visitor_report(report: DataFrame, lines: DataFrame) -> DataFrame:
     raw_count counts distinct lines whose text before the first space is the
     host and whose bracketed day text is the date.
     """
-    keys = report.select("host", "date")
-    raw = lines.select(
-        *(["line_id"] if "line_id" in lines.columns else []),
-        L.raw_host("value").alias("host"),
-        L.raw_date("value").alias("date"),
-    ).join(keys, ["host", "date"], "left_semi")
-    return _flag(report, _distinct_count(raw, "host", "date"), "host")
+    raw = lines.withColumns({"host": L.raw_host("value"), "date": L.raw_date("value")})
+    return _flag(report, _count(_once(raw, "host", "date"), "host", "date"), "host")
 
 
 def reversed_endpoint_mentions(value: str = "value") -> F.Column:
@@ -80,15 +74,9 @@ def reconcile_url_report(report: DataFrame, lines: DataFrame) -> DataFrame:
     raw_count counts distinct lines of the row's bracketed day text that
     mention the endpoint after a space and before a space or a double quote.
     """
-    keys = report.select(F.reverse("endpoint").alias("reversed_endpoint"), "date")
-    mentions = (
-        lines.select(
-            *(["line_id"] if "line_id" in lines.columns else []),
-            L.raw_date("value").alias("date"),
-            F.explode(reversed_endpoint_mentions("value")).alias("reversed_endpoint"),
-        )
-        .join(keys, ["reversed_endpoint", "date"], "left_semi")
-        .withColumn("endpoint", F.reverse("reversed_endpoint"))
-        .drop("reversed_endpoint")
+    mentions = _once(lines, "value").select(
+        L.raw_date("value").alias("date"),
+        F.explode(reversed_endpoint_mentions("value")).alias("reversed_endpoint"),
     )
-    return _flag(report, _distinct_count(mentions, "endpoint", "date"), "endpoint")
+    counts = _count(mentions, "reversed_endpoint", "date").withColumn("endpoint", F.reverse("reversed_endpoint"))
+    return _flag(report, counts.drop("reversed_endpoint"), "endpoint")

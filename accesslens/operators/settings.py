@@ -59,9 +59,13 @@ def valid_runs(settings: DataFrame) -> DataFrame:
     )
 
 
-def require_valid_parameters(n, input_path) -> None:
+def require_valid_parameters(n, input_path, output_dir, exclude_codes, write_corrupt_lines) -> None:
     """Reject a report run before any data is read."""
     if isinstance(n, bool) or not isinstance(n, int) or not 1 <= n <= MAX_TOP_N:
         raise ValueError(f"top N must be an integer from 1 to {MAX_TOP_N}, got {n!r}")
     if not input_path:
         raise ValueError("the input path of a report run must not be empty")
+    if not output_dir:
+        raise ValueError("the output folder of a report run must not be empty")
+    if exclude_codes is None or write_corrupt_lines is None:
+        raise ValueError("a report run must say which codes it leaves out and whether it writes corrupt lines")

@@ -1,7 +1,6 @@
 """The report job: log files in, CSV reports out.
 
-``run_report_job`` reads a folder of plain and gzip log files, classifies
-every line once, and from that one pass writes
+``run_report_job`` reads a folder of plain and gzip log files and writes
 
 - ``top_visitors/``: the top N hosts per day (every request counts),
 - ``top_urls/``: the top N endpoints per day without the excluded codes,
@@ -20,7 +19,6 @@ import logging
 import os
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +27,7 @@ from accesslens.operators import parse
 from accesslens.operators.ranking import exclude_response_codes, request_counts, top_n
 from accesslens.operators.settings import require_valid_parameters, valid_runs, validate_report_settings
 from accesslens.plans import reports
+from accesslens.session import stored
 from accesslens.sinks.csv_reports import read_csv_output, write_corrupt, write_report
 from accesslens.sources.text_logs import read_log_lines
 
@@ -57,42 +56,20 @@ def run_report_job(
     """Write the reports for the logs at ``input_path``; return lines per class.
 
     Parameters are checked before anything is read: N must be a positive
-    integer and the input path non-empty, else ``ValueError``.
+    integer, both paths non-empty and no setting missing, else ``ValueError``.
+    Every output scans the log for itself and keeps only what it needs, so no
+    parsed log has to fit on the executors.
     """
-    require_valid_parameters(n, input_path if isinstance(input_path, str) else list(input_path))
+    input_path = input_path if isinstance(input_path, str) or input_path is None else list(input_path)
+    require_valid_parameters(n, input_path, output_dir, exclude_codes, write_corrupt_lines)
     lines = read_log_lines(spark, input_path)
-    classed = parse.classify(lines, keep_tokens=True).select(
-        "line_class",
-        "host",
-        "date",
-        "endpoint",
-        "responseCode",
-        F.when(F.col("n_tokens") < 9, L.corrupt_text(F.col("tokens"), F.col("n_tokens"))).alias(
-            "corrupt_value"
-        ),
-    )
-    # One scan and one parse feed all outputs; spilled partitions are rebuilt
-    # from the scan if an executor is lost.
-    classed = classed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        requests = classed.where(F.col("line_class").isin(*L.REQUEST_CLASSES))
-        visitors = top_n(request_counts(requests, "host", "date"), n)
-        urls = top_n(
-            request_counts(exclude_response_codes(requests, exclude_codes), "endpoint", "date"), n
-        )
-        write_report(visitors, os.path.join(output_dir, "top_visitors"), "host", single_file, chronological)
-        write_report(urls, os.path.join(output_dir, "top_urls"), "endpoint", single_file, chronological)
-        if write_corrupt_lines:
-            corrupt = classed.where(F.col("line_class") == L.CORRUPT).select(
-                F.col("corrupt_value").alias("value")
-            )
-            write_corrupt(corrupt, os.path.join(output_dir, "corrupt_lines"), single_file)
-        counts = {
-            r["line_class"]: r["lines"]
-            for r in classed.groupBy("line_class").agg(F.count(F.lit(1)).alias("lines")).collect()
-        }
-    finally:
-        classed.unpersist()
+    visitors = reports.top_visitors(lines, n)
+    urls = reports.top_urls(lines, n, exclude_codes)
+    write_report(visitors, os.path.join(output_dir, "top_visitors"), "host", single_file, chronological)
+    write_report(urls, os.path.join(output_dir, "top_urls"), "endpoint", single_file, chronological)
+    if write_corrupt_lines:
+        write_corrupt(corrupt_line_table(lines), os.path.join(output_dir, "corrupt_lines"), single_file)
+    counts = {r["line_class"]: r["lines"] for r in reports.line_class_counts(lines).collect()}
     return _class_count_frame(spark, counts)
 
 
@@ -120,12 +97,13 @@ def run_configured_reports(
     lines: DataFrame,
     settings: DataFrame,
     output_root: str,
-    single_file: bool = True,
+    single_file: bool = False,
 ) -> DataFrame:
     """Run the visitor and URL reports for every valid settings row.
 
-    Every run reads all of ``lines``; ``output_dir`` of a run is taken
-    relative to ``output_root``. Counts are computed once and shared: host
+    Every run reads all of ``lines`` and writes to a folder of its own, named
+    after the run, in its ``output_dir`` below ``output_root``: runs that share
+    an output folder keep their reports apart. Counts are computed once and shared: host
     counts per day, and endpoint counts per day and response code, from which
     each run drops its own excluded codes. Invalid runs are logged as errors
     and skipped. Returns the rows written, read back: run_name, report
@@ -142,34 +120,26 @@ def run_configured_reports(
         )
 
     reqs = reports.request_table(lines, "host", "date", "endpoint", "responseCode")
-    host_counts = request_counts(reqs, "host", "date").persist(StorageLevel.MEMORY_AND_DISK)
-    code_counts = request_counts(reqs, "endpoint", "date", "responseCode").persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    host_counts = stored(request_counts(reqs, "host", "date"), "host-counts")
+    code_counts = stored(request_counts(reqs, "endpoint", "date", "responseCode"), "code-counts")
     corrupt = None
     outputs = []
-    try:
-        for run in runs:
-            out_dir = os.path.join(output_root, run["output_dir"])
-            visitors = top_n(host_counts, run["n"])
-            url_counts = (
-                exclude_response_codes(code_counts, run["exclude_codes"])
-                .groupBy("endpoint", "date")
-                .agg(F.sum("count").cast("bigint").alias("count"))
-            )
-            urls = top_n(url_counts, run["n"])
-            write_report(visitors, os.path.join(out_dir, "top_visitors"), "host", single_file)
-            write_report(urls, os.path.join(out_dir, "top_urls"), "endpoint", single_file)
-            if run["write_corrupt"]:
-                if corrupt is None:
-                    corrupt = corrupt_line_table(lines).select("value").persist(StorageLevel.MEMORY_AND_DISK)
-                write_corrupt(corrupt, os.path.join(out_dir, "corrupt_lines"), single_file)
-            outputs.append((run["run_name"], out_dir))
-    finally:
-        host_counts.unpersist()
-        code_counts.unpersist()
-        if corrupt is not None:
-            corrupt.unpersist()
+    for run in runs:
+        out_dir = os.path.join(output_root, run["output_dir"].strip("/"), run["run_name"])
+        visitors = top_n(host_counts, run["n"], counts_are_stored=True)
+        url_counts = (
+            exclude_response_codes(code_counts, run["exclude_codes"])
+            .groupBy("endpoint", "date")
+            .agg(F.sum("count").cast("bigint").alias("count"))
+        )
+        urls = top_n(url_counts, run["n"])
+        write_report(visitors, os.path.join(out_dir, "top_visitors"), "host", single_file)
+        write_report(urls, os.path.join(out_dir, "top_urls"), "endpoint", single_file)
+        if run["write_corrupt"]:
+            if corrupt is None:
+                corrupt = stored(corrupt_line_table(lines).select("value"), "corrupt-lines")
+            write_corrupt(corrupt, os.path.join(out_dir, "corrupt_lines"), single_file)
+        outputs.append((run["run_name"], out_dir))
 
     frames = []
     for run_name, out_dir in outputs:

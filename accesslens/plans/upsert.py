@@ -135,6 +135,8 @@ class CountStore:
         # committed batch saw it; copies inside the merge collapse to one row.
         seen = self._read("seen", SEEN_SCHEMA)
         if seen is not None:
+            # An empty day text is stored as the default partition.
+            seen = seen.withColumn("date", F.coalesce("date", F.lit("")))
             counted = seen.join(commits.select("batch_id"), "batch_id", "left_semi")
             reqs = reqs.join(counted.select("line_id", "date"), ["line_id", "date"], "left_anti")
         first_seen = (

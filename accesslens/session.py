@@ -2,8 +2,8 @@
 
 Jobs that write intermediate or output tables put them under the folder the
 cluster names in ``spark.checkpoint.dir`` (a shared, fault-tolerant file
-system on a cluster). Only when that setting is missing, as in a local test
-session, is a fresh local folder created and recorded there.
+system on a cluster), or under the checkpoint folder the application has set.
+Only a local session without either gets a fresh local folder.
 """
 
 from __future__ import annotations
@@ -37,14 +37,20 @@ def local_session(app_name: str = "accesslens", cores: str = "*", shuffle_partit
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and work tables.
 
-    Read from ``spark.checkpoint.dir``; when unset (local runs), a fresh
-    folder is made and set for the rest of the session.
+    Read from ``spark.checkpoint.dir``, else the folder set with
+    ``setCheckpointDir``. Without either, a local session gets a fresh folder
+    for as long as it lasts; on a cluster that is an error, because each
+    machine would write to its own disk.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="accesslens-")
         spark.conf.set(CHECKPOINT_DIR_KEY, root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root
 
 
@@ -53,6 +59,17 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder and read it back.
+
+    What follows reads the stored rows, so a lost executor costs a file read
+    instead of the whole upstream plan, and the planner knows the true size.
+    """
+    path = work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a small result once and cut its lineage (a reliable checkpoint).
 

@@ -99,15 +99,26 @@ class KeyedCountSink:
             stored = self.spark.read.schema(self.counts_schema).parquet(self.counts_path)
         except AnalysisException:
             return self.spark.createDataFrame([], self.counts_schema)
-        return stored.join(days, "date", "left_semi")
+        # An empty day text is stored as the default partition.
+        return stored.withColumn("date", F.coalesce("date", F.lit(""))).join(days, "date", "left_semi")
 
     def write_batch(self, changed: DataFrame, epoch_id: int) -> None:
-        """Replace changed keys with their new totals, day by touched day."""
-        changed = changed.select(*self.keys, F.col("count").cast("bigint").alias("count"))
+        """Replace changed keys with their new totals, day by touched day.
+
+        The merged days are written aside first, since their old files are
+        still being read; two folders take turns, so that space stays bounded.
+        """
+        changed = changed.select(*self.keys, F.col("count").cast("bigint").alias("count")).persist()
+        try:
+            self._write_changed(changed, epoch_id)
+        finally:
+            changed.unpersist()
+
+    def _write_changed(self, changed: DataFrame, epoch_id: int) -> None:
         days = changed.select("date").distinct()
         kept = self._existing(days).join(changed.select(*self.keys), self.keys, "left_anti")
         merged = kept.select(*self.keys, "count").unionByName(changed)
-        stage = os.path.join(self.stage_path, f"epoch={epoch_id}")
+        stage = os.path.join(self.stage_path, f"turn={epoch_id % 2}")
         merged.write.mode("overwrite").parquet(stage)
         staged = self.spark.read.parquet(stage)
         values = [k for k in self.keys if k != "date"]
@@ -118,7 +129,7 @@ class KeyedCountSink:
             replace_written_partitions_only=True,
         )
         if self.ranked_top_n:
-            ranked = top_n(staged, self.ranked_top_n)
+            ranked = top_n(staged, self.ranked_top_n, counts_are_stored=True)
             write_partitioned(
                 ranked.select(*values, "count", "dense_rank", "date"),
                 self.ranked_path,

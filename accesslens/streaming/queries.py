@@ -7,8 +7,6 @@ the job with an available-now trigger, and returns its sink read back.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslens.plans.reports import DEFAULT_EXCLUDED_CODES, DEFAULT_TOP_N
@@ -18,10 +16,9 @@ from accesslens.streaming import jobs
 
 
 def _stream(spark: SparkSession, folder: str) -> DataFrame:
+    # Written as a glob, the path may lead to a single file or a folder, in any store.
     path = table_path(folder, "access_lines")
-    if os.path.isdir(path):
-        return jobs.read_line_stream(spark, path)
-    return jobs.read_line_stream(spark, folder, file_pattern=os.path.basename(path))
+    return jobs.read_line_stream(spark, f"{path[:-1]}[{path[-1]}]")
 
 
 def stream_top_visitors(spark: SparkSession, folder: str) -> DataFrame:

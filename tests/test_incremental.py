@@ -12,6 +12,7 @@ from accesslens.plans import ingest, reports, upsert
 from accesslens.plans.report_job import corrupt_line_table
 from accesslens.sources import tables
 from accesslens.streaming import jobs
+from accesslens.streaming import queries as stream_queries
 
 
 def _landing_chunks(spark, folder):
@@ -119,7 +120,7 @@ def test_incremental_ingest_survives_a_stop(spark, scratch, monkeypatch):
     folder = data_dir("sf0.001")
     lines, manifest = tables.access_lines(spark, folder), tables.log_files(spark, folder)
     state = os.path.join(scratch, "state")
-    assert ingest.ingest_closed_files(spark, lines, manifest, state, 5, "r0") == 5
+    assert ingest.ingest_closed_files(spark, lines, manifest, state, "r0", 5) == 5
     real = ingest.record_ingested
 
     def stop(*args, **kwargs):
@@ -127,7 +128,7 @@ def test_incremental_ingest_survives_a_stop(spark, scratch, monkeypatch):
 
     monkeypatch.setattr(ingest, "record_ingested", stop)
     with pytest.raises(RuntimeError):
-        ingest.ingest_closed_files(spark, lines, manifest, state, 7, "r1")
+        ingest.ingest_closed_files(spark, lines, manifest, state, "r1", 7)
     monkeypatch.setattr(ingest, "record_ingested", real)
     result = ingest.ingest_all_closed_files(spark, lines, manifest, state, max_files_per_run=11)
     closed = manifest.where(F.col("closed_at").isNotNull()).select("file_name")
@@ -136,4 +137,29 @@ def test_incremental_ingest_survives_a_stop(spark, scratch, monkeypatch):
         "file_name", "host", "date", "method", "endpoint", "responseCode",
     )
     assert_same_rows(result, want.select(*result.columns).collect())
-    assert ingest.ingest_closed_files(spark, lines, manifest, state, 5, "again") == 0
+    assert ingest.ingest_closed_files(spark, lines, manifest, state, "again") == 0
+
+
+def test_streams_read_paths_and_uris(spark):
+    folder = data_dir("sf0.001")
+    by_path = {tuple(r) for r in stream_queries.stream_line_class_counts(spark, folder).collect()}
+    assert by_path == {tuple(r) for r in stream_queries.stream_line_class_counts(spark, f"file://{folder}").collect()}
+    assert sum(n for _, n in by_path) > 0
+
+
+def test_an_empty_day_text_survives_later_batches(spark, scratch):
+    # Made-up lines without a day text before the time; line 1 is delivered twice.
+    line = '%s - - [:10:00:00 +0100] "GET /a HTTP/1.0" 200 5'
+    batches = [[(1, line % "a"), (2, line % "b")], [(1, line % "a"), (3, line % "c"), (4, line % "a")]]
+    store = upsert.CountStore(spark, os.path.join(scratch, "store"), ["host", "date"])
+    sink = jobs.KeyedCountSink(spark, os.path.join(scratch, "sink"), ["host", "date"])
+    seen = []
+    for i, rows in enumerate(batches):
+        seen += rows
+        store.merge(spark.createDataFrame([(*r, str(i)) for r in rows], "line_id BIGINT, value STRING, batch_id STRING"))
+        totals = reports.daily_host_counts(spark.createDataFrame(seen, "line_id BIGINT, value STRING"))
+        hosts = {r[1].split()[0] for r in rows}
+        sink.write_batch(totals.where(totals["host"].isin(*hosts)), i)
+    want = {("a", "", 2), ("b", "", 1), ("c", "", 1)}
+    assert {(r["host"], r["date"], r["count"]) for r in store.table().collect()} == want
+    assert {(r["host"], r["date"], r["count"]) for r in sink.counts().collect()} == want

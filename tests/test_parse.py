@@ -89,15 +89,15 @@ def test_null_value_is_an_empty_corrupt_line(spark):
     assert row["line_class"] == "corrupt"
 
 
-# The seven requests of the original unit test, as (host, endpoint, code, with protocol).
+# Made-up requests with a tie in each report, both layouts and one excluded code: (host, endpoint, code, with protocol).
 SEVEN = [
-    ("129.48.125.52", "/history/apollo/images/apollo-small.gif", "200", True),
-    ("129.48.125.52", "/images/KSC-logosmall.gif", "200", True),
-    ("internet-gw.ford.com", "/elv/hot.gif", "200", True),
-    ("n1123209.ksc.nasa.gov", "/images/ksclogo-medium.gif", "200", True),
-    ("129.48.125.52", "/history/apollo/images/apollo-small.gif", "200", False),
-    ("129.48.125.52", "/images/KSC-logosmall.gif", "404", False),
-    ("internet-gw.ford.com", "/elv/hot.gif", "200", False),
+    ("a.example", "/map", "200", True),
+    ("a.example", "/map", "200", False),
+    ("a.example", "/faq", "404", False),
+    ("a.example", "/faq", "200", True),
+    ("b.example", "/news", "200", True),
+    ("b.example", "/news", "200", False),
+    ("c.example", "/jobs", "200", True),
 ]
 
 
@@ -105,15 +105,15 @@ def _seven(spark):
     values = []
     for host, endpoint, code, protocol in SEVEN:
         request = f"GET {endpoint} HTTP/1.0" if protocol else f"GET {endpoint}"
-        values.append(f'{host} - - [28/Jul/1995:13:32:20 -0400] "{request}" {code} 1204')
+        values.append(f'{host} - - [02/Mar/2026:13:32:20 +0100] "{request}" {code} 1204')
     return spark.createDataFrame([(v,) for v in values], "value STRING")
 
 
 def test_seven_line_visitors(spark):
     rows = reports.top_visitors(_seven(spark), n=2).collect()
     assert sorted((r["host"], r["date"], r["count"], r["dense_rank"]) for r in rows) == [
-        ("129.48.125.52", "28/Jul/1995", 4, 1),
-        ("internet-gw.ford.com", "28/Jul/1995", 2, 2),
+        ("a.example", "02/Mar/2026", 4, 1),
+        ("b.example", "02/Mar/2026", 2, 2),
     ]
 
 
@@ -121,10 +121,10 @@ def test_seven_line_urls_with_exclusions(spark):
     rows = reports.top_urls(_seven(spark), n=2, exclude_codes=("404", "400")).collect()
     got = {(r["endpoint"], r["count"], r["dense_rank"]) for r in rows}
     assert got == {
-        ("/elv/hot.gif", 2, 1),
-        ("/history/apollo/images/apollo-small.gif", 2, 1),
-        ("/images/KSC-logosmall.gif", 1, 2),
-        ("/images/ksclogo-medium.gif", 1, 2),
+        ("/map", 2, 1),
+        ("/news", 2, 1),
+        ("/faq", 1, 2),
+        ("/jobs", 1, 2),
     }
 
 
@@ -132,10 +132,10 @@ def test_seven_line_urls_without_exclusions(spark):
     rows = reports.top_urls(_seven(spark), n=2, exclude_codes=()).collect()
     got = {(r["endpoint"], r["count"], r["dense_rank"]) for r in rows}
     assert got == {
-        ("/elv/hot.gif", 2, 1),
-        ("/history/apollo/images/apollo-small.gif", 2, 1),
-        ("/images/KSC-logosmall.gif", 2, 1),
-        ("/images/ksclogo-medium.gif", 1, 2),
+        ("/map", 2, 1),
+        ("/faq", 2, 1),
+        ("/news", 2, 1),
+        ("/jobs", 1, 2),
     }
 
 

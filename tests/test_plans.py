@@ -9,6 +9,7 @@ import pytest
 from support import data_dir
 
 from accesslens import queries as q
+from accesslens.operators.ranking import count_levels
 
 
 def plan_text(df, mode: str = "formatted") -> str:
@@ -36,28 +37,23 @@ def test_no_python_runs_per_row(spark, name):
         assert node not in text, name
 
 
-@pytest.mark.parametrize("name", ["top_visitors", "top_urls", "top_error_urls", "top_urls_per_server"])
-def test_top_n_is_limited_before_the_shuffle(spark, name):
-    text = plan_text(getattr(q, name)(spark, data_dir("sf0.001")))
+def test_days_are_ranked_by_their_distinct_counts(spark):
+    # The window sorts (date, count) levels, never the rows of a whole day, and each task drops what cannot rank.
+    counts = q.daily_host_counts(spark, data_dir("sf0.001"))
+    text = plan_text(count_levels(counts).where("dense_rank <= 10"), mode="simple")
+    window_lines = [line for line in text.splitlines() if "+- Window [" in line]
+    assert window_lines and all("host" not in line for line in window_lines), text
     assert "WindowGroupLimit" in text
-    assert "Partial" in text and "Final" in text
-
-
-def test_whole_period_ranks_only_the_top_count_levels(spark):
-    text = plan_text(q.top_visitors_whole_period(spark, data_dir("sf0.001")), mode="simple")
-    assert "TakeOrderedAndProject(limit=10" in text
 
 
-@pytest.mark.parametrize("name", ["top_visitors", "daily_dense_rank"])
-def test_days_are_ranked_by_their_distinct_counts(spark, name):
-    # The window sorts (date, count) levels, never the rows of a whole day.
-    text = plan_text(getattr(q, name)(spark, data_dir("sf0.001")), mode="simple")
-    window_lines = [line for line in text.splitlines() if "+- Window [" in line]
-    assert window_lines and all("host" not in line for line in window_lines), text
+@pytest.mark.parametrize("name", ["top_visitors", "top_urls", "top_error_urls", "top_urls_per_server", "daily_dense_rank"])
+def test_counts_are_not_shuffled_to_meet_their_ranks(spark, name):
+    text = final_plan_text(getattr(q, name)(spark, data_dir("sf0.001")))
+    assert "BroadcastHashJoin" in text and "hashpartitioning" not in text, text
 
 
 def test_scan_reads_only_needed_columns(spark):
-    text = plan_text(q.top_visitors(spark, data_dir("sf0.001")))
+    text = plan_text(q.daily_host_counts(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<line_id:bigint,value:string>" in text
 
 
@@ -67,7 +63,7 @@ def final_plan_text(df) -> str:
     return plan_text(df, mode="simple").split("== Initial Plan ==")[0]
 
 
-@pytest.mark.parametrize("name", ["top_urls", "classify_lines", "late_arrivals"])
+@pytest.mark.parametrize("name", ["daily_url_counts", "classify_lines", "late_arrivals"])
 def test_each_line_is_split_once(spark, name):
     # A branch that reads the same counts twice reuses the exchange as run.
     text = final_plan_text(getattr(q, name)(spark, data_dir("sf0.001")))

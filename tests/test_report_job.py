@@ -143,3 +143,20 @@ def test_report_rows_match_library_reports(spark, scratch):
     lines = read_log_lines(spark, root)
     assert sorted(back["top_visitors"].collect()) == sorted(reports.top_visitors(lines, 1).collect())
     assert sorted(back["top_urls"].collect()) == sorted(reports.top_urls(lines, 1).collect())
+
+
+def test_runs_sharing_an_output_folder_keep_their_own_rows(spark, scratch):
+    line = '%s - - [02/Mar/2026:13:32:20 +0100] "GET /a HTTP/1.0" 200 5'  # made up for this test
+    lines = spark.createDataFrame([(i, line % h) for i, h in enumerate("aab")], "line_id BIGINT, value STRING")
+    settings = spark.createDataFrame(
+        [("one", "1", False, [], "in", "out"), ("two", "2", False, [], "in", "out")],
+        "run_name STRING, top_n STRING, write_corrupt BOOLEAN, exclude_codes ARRAY<STRING>, input_path STRING, output_dir STRING",
+    )
+    rows = report_job.run_configured_reports(spark, lines, settings, scratch).where("report = 'visitors'").collect()
+    assert sorted((r["run_name"], r["key"], r["count"]) for r in rows) == [("one", "a", 2), ("two", "a", 2), ("two", "b", 1)]
+
+
+@pytest.mark.parametrize("setting", [{"output_dir": ""}, {"exclude_codes": None}, {"write_corrupt_lines": None}, {"input_path": ""}, {"n": 0}])
+def test_missing_settings_are_errors_before_reading(spark, scratch, setting):
+    with pytest.raises(ValueError):
+        report_job.run_report_job(spark, **({"input_path": os.path.join(scratch, "none"), "output_dir": scratch} | setting))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 from support import data_dir
 
@@ -61,3 +62,10 @@ def test_distinct_estimates_within_five_percent(spark):
         assert r["approx_hosts"] is not None and r["distinct_hosts"] is not None
         assert abs(r["approx_hosts"] - r["distinct_hosts"]) <= 0.05 * r["distinct_hosts"]
         assert abs(r["approx_endpoints"] - r["distinct_endpoints"]) <= 0.05 * r["distinct_endpoints"]
+
+
+def test_the_share_decides_how_many_keys_are_reported(spark):
+    requests = spark.range(2000).selectExpr("concat('h', id) AS host", "'d' AS date")
+    assert sketches.heavy_hitters(requests, "host", share=0.0005).count() == 2000
+    with pytest.raises(ValueError):
+        sketches.heavy_hitters(requests, "host", share=0.0005, tracked_items=10_000)
