@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from accesslens.llm import (
     byte_bpe, exact_dedup, language_id, license_scan, neighbours, packing, secret_scan, simhash, toxicity, url_filter,
 )
-from accesslens.llm.tables import read_table, stored
+from accesslens.llm.tables import read_table
+from accesslens.session import stored
 
 URL_RULES = (
     url_filter.Rule("allow", "org/"),

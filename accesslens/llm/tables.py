@@ -1,25 +1,10 @@
-"""Readers of the corpus tables, and tables stored between the steps of a job."""
+"""Readers of the corpus tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accesslens.session import work_folder
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of a folder of Parquet tables."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared work folder and read it back.
-
-    What follows reads the stored rows, so a lost executor costs a file read
-    instead of the whole upstream plan, row ids stay fixed, and the planner
-    knows the true size.
-    """
-    spark = df.sparkSession
-    path = work_folder(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
