@@ -18,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     tasks. Nodes without links are not in the result.
     """
     state = None
-    edges = links.where("a != b").select(F.greatest("a", "b").alias("child"), F.least("a", "b").alias("root")).distinct()
+    # Links can be dear to compute, and each round reads its edges several times.
+    edges = stored(links.where("a != b").select(F.greatest("a", "b").alias("child"), F.least("a", "b").alias("root")).distinct(), "links")
     while True:
         both = edges.union(edges.select("root", "child")).toDF("node", "other")
         least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("root"))
