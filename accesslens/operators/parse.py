@@ -113,3 +113,10 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     """
     classed = classify(lines)
     return classed.where(F.col("line_class").isin(*L.REJECTED_CLASSES)).drop(*REQUEST_FIELDS)
+
+
+def timed_requests(lines: DataFrame) -> DataFrame:
+    """Requests whose time reads as an instant: as ``requests``, plus ``requested_at``."""
+    reqs = classify(lines, keep_tokens=True).where(F.col("line_class").isin(*L.REQUEST_CLASSES))
+    timed = reqs.withColumn("requested_at", L.request_time(F.col("tokens")))
+    return timed.where(F.col("requested_at").isNotNull()).drop("line_class", "tokens", "n_tokens")

@@ -103,6 +103,27 @@ def dense_rank_per_day(counts: DataFrame, window: WindowSpec | None = None) -> D
     return _attach_ranks(counts, count_levels(counts), ["date", "count"])
 
 
+def rank_totals(totals: DataFrame, order_col: str) -> DataFrame:
+    """Add ``dense_rank`` (INT) within each day by a total that may differ on every row.
+
+    Unlike counts, such totals have no few levels. So the distinct ones are
+    sorted over all tasks by (day, total); a rank is the place within the range
+    of one task, plus the day's levels in the ranges before.
+    """
+    totals = stored(totals, "totals")
+    levels = totals.select("date", order_col).distinct()
+    ranges = stored(
+        levels.repartitionByRange(F.col("date"), F.col(order_col).desc()).withColumn("range", F.spark_partition_id()),
+        "total-ranges",
+    )
+    sizes = ranges.groupBy("date", "range").agg(F.count(F.lit(1)).alias("size"))
+    before = F.sum("size").over(Window.partitionBy("date").orderBy("range")) - F.col("size")
+    place = F.row_number().over(Window.partitionBy("date", "range").orderBy(F.col(order_col).desc()))
+    ranked = ranges.withColumn("place", place).join(sizes.withColumn("before", before), ["date", "range"])
+    ranked = ranked.select("date", order_col, (F.col("before") + F.col("place")).cast("int").alias("dense_rank"))
+    return _attach_ranks(totals, ranked, ["date", order_col])
+
+
 def sort_report(report: DataFrame, key: str, chronological: bool = False) -> DataFrame:
     """A report in report order (see ``report_order``), as a global sort."""
     return report.orderBy(*report_order(key, chronological))

@@ -7,8 +7,8 @@ often it was delivered; a plain text scan has no ids and every line counts.
 The plans follow one shape: parse in a projection, keep only the columns the
 report needs, de-duplicate on ``line_id`` (an evenly spread shuffle with a
 map-side partial step), aggregate (partial aggregation absorbs hot hosts and
-endpoints before the shuffle), then rank with a partial and final
-WindowGroupLimit. Nothing is collected and nothing runs in Python.
+endpoints before the shuffle), then rank the distinct counts of each day.
+Nothing is collected and nothing runs in Python.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from accesslens.functions import lines as L
 from accesslens.operators import parse
 from accesslens.operators.dedupe import one_per_line
-from accesslens.operators.ranking import exclude_response_codes, request_counts, top_n
+from accesslens.operators.ranking import exclude_response_codes, rank_totals, request_counts, top_n
+from accesslens.session import stored
 
 DEFAULT_TOP_N = 10
 DEFAULT_EXCLUDED_CODES = ("304", "400")
@@ -96,6 +97,21 @@ def daily_request_summary(lines: DataFrame) -> DataFrame:
     )
 
 
+def bytes_served_per_day(lines: DataFrame) -> DataFrame:
+    """Bytes served per (host, date) with their rank in the day: host, date, bytes, dense_rank.
+
+    The byte count is a line's last token. Anything but one to fifteen digits
+    counts 0, and so does a line that lost its byte count: its last token is
+    the response code, behind the closing quote of the request.
+    """
+    classed = parse.classify(lines, keep_tokens=True).where(F.col("line_class").isin(*L.REQUEST_CLASSES))
+    last = L.trim_field(L.token(F.col("tokens"), F.col("n_tokens") - 1))
+    is_count = last.rlike(r"\A[0-9]{1,15}\z") & ~F.col("responseCode").endswith('"')
+    reqs = classed.withColumn("bytes", F.when(is_count, last.cast("bigint")).otherwise(F.lit(0)))
+    reqs = one_per_line(reqs, "host", "date", "bytes") if "line_id" in lines.columns else reqs
+    return rank_totals(reqs.groupBy("host", "date").agg(F.sum("bytes").alias("bytes")), "bytes")
+
+
 def line_class_counts(lines: DataFrame) -> DataFrame:
     """Lines per class, one row for each of the five classes (0 when absent)."""
     counted = (
@@ -222,3 +238,37 @@ def endpoint_rank_changes(
     if report is None:
         report = top_urls(lines, n, exclude_codes)
     return rank_changes(report, "endpoint")
+
+
+def report_corrections(lines: DataFrame, n: int = DEFAULT_TOP_N, published_after_days: int = 2) -> DataFrame:
+    """Rows of the top visitors and top URLs that late lines changed after a day was published.
+
+    A day is published at 00:00 UTC ``published_after_days`` days later, from the
+    lines ingested before. Columns: report (visitors or urls), key, date,
+    first_count, first_rank, final_count, final_rank; a pair is null where that
+    version lacks the row. Days that don't read as a date are left out.
+    """
+    published = (F.unix_date(L.day_of("date")) + published_after_days).cast("bigint") * 86_400_000_000
+    reqs = parse.requests(lines).withColumn("in_time", F.unix_micros("ingested_at") < published)
+    reqs = reqs.where(F.col("in_time").isNotNull())
+    urls = exclude_response_codes(reqs, DEFAULT_EXCLUDED_CODES)
+    return _corrections(reqs, "host", "visitors", n).unionByName(_corrections(urls, "endpoint", "urls", n))
+
+
+def _corrections(reqs: DataFrame, key: str, report: str, n: int) -> DataFrame:
+    # Both versions are counted in one pass.
+    counts = one_per_line(reqs, key, "date", "in_time").groupBy(F.col(key).alias("key"), "date").agg(
+        F.count_if("in_time").alias("first_count"), F.count(F.lit(1)).alias("final_count")
+    )
+    counts = stored(counts, f"{report}-versions")
+
+    def version(name: str) -> DataFrame:
+        own = counts.where(F.col(f"{name}_count") > 0).select("key", "date", f"{name}_count")
+        ranked = top_n(own, n, order_col=f"{name}_count", counts_are_stored=True)
+        return ranked.withColumnRenamed("dense_rank", f"{name}_rank")
+
+    joined = version("first").join(version("final"), ["key", "date"], "full")
+    changed = "NOT (first_count <=> final_count AND first_rank <=> final_rank)"
+    return joined.where(changed).select(
+        F.lit(report).alias("report"), "key", "date", "first_count", "first_rank", "final_count", "final_rank"
+    )

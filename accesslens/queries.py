@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accesslens.operators import audit, dedupe, parse, ranking, reconcile, settings, sketches
-from accesslens.plans import ingest, report_job, reports, upsert
+from accesslens.operators import audit, dedupe, parse, ranking, reconcile, settings, sketches, visits
+from accesslens.plans import ingest, recovery, report_job, reports, upsert
 from accesslens.session import materialize, work_folder
 from accesslens.sinks import csv_reports
 from accesslens.sources import tables
@@ -171,6 +171,34 @@ def endpoint_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
     return reports.endpoint_rank_changes(lines, report=materialize(reports.top_urls(lines)))
 
 
+def report_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the daily reports that changed after the day was first published."""
+    return reports.report_corrections(_lines(spark, folder))
+
+
+def bytes_served_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes served per host and day, with the host's rank in the day."""
+    return reports.bytes_served_per_day(_lines(spark, folder))
+
+
+# Visits -------------------------------------------------------------------
+
+
+def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits of each host, separated by more than 30 minutes of silence."""
+    return visits.visitor_sessions(_lines(spark, folder))
+
+
+def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How often one endpoint follows another within a visit."""
+    return visits.page_transitions(_lines(spark, folder))
+
+
+def returning_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the hosts first seen on a day come back on each later day."""
+    return visits.returning_visitors(_lines(spark, folder))
+
+
 # Delivery -----------------------------------------------------------------
 
 
@@ -265,6 +293,11 @@ def rejected_lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.read_quarantine(spark, path)
 
 
+def recover_rejected_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests read by their quotes from lines that the parser rejects."""
+    return recovery.recover_rejected_requests(spark, _lines(spark, folder), work_folder(spark, "recovered"))
+
+
 def ingest_requests_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """The request table stored by day text, rejected lines quarantined."""
     root = work_folder(spark, "ingest")

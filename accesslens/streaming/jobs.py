@@ -62,7 +62,7 @@ def read_line_stream(
     return reader.parquet(folder)
 
 
-def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start_stream(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -172,7 +172,7 @@ def start_keyed_counts(
     writer = running_counts(lines, keys, exclude_codes).writeStream.outputMode("update").foreachBatch(
         sink.write_batch
     )
-    return _run(writer, os.path.join(out_dir, "checkpoint"), available_now), sink
+    return start_stream(writer, os.path.join(out_dir, "checkpoint"), available_now), sink
 
 
 # Append-only sinks ----------------------------------------------------------
@@ -194,12 +194,12 @@ def start_request_ingest(lines: DataFrame, out_dir: str, available_now: bool = T
         .select("line_id", "server", "file_name", "line_no", "value", "line_class")
         .dropDuplicates(["line_id"])
     )
-    q1 = _run(
+    q1 = start_stream(
         reqs.writeStream.format("parquet").option("path", os.path.join(out_dir, "requests")).partitionBy("date"),
         os.path.join(out_dir, "checkpoint-requests"),
         available_now,
     )
-    q2 = _run(
+    q2 = start_stream(
         rejected.writeStream.format("parquet")
         .option("path", os.path.join(out_dir, "quarantine"))
         .partitionBy("line_class"),
@@ -221,7 +221,7 @@ def start_corrupt_quarantine(lines: DataFrame, out_dir: str, available_now: bool
     """Append each corrupt line once, rendered, to a Parquet file sink."""
     use_rocksdb_state(lines.sparkSession)
     corrupt = parse.corrupt_lines(lines.select("line_id", "value")).dropDuplicates(["line_id"])
-    return _run(
+    return start_stream(
         corrupt.writeStream.format("parquet").option("path", os.path.join(out_dir, "corrupt")),
         os.path.join(out_dir, "checkpoint"),
         available_now,
@@ -244,7 +244,7 @@ def start_line_class_counts(lines: DataFrame, out_dir: str, available_now: bool
         batch.write.mode("overwrite").parquet(table)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(replace)
-    return _run(writer, os.path.join(out_dir, "checkpoint"), available_now)
+    return start_stream(writer, os.path.join(out_dir, "checkpoint"), available_now)
 
 
 def read_line_class_counts(spark: SparkSession, out_dir: str) -> DataFrame:

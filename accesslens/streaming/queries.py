@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from accesslens.plans.reports import DEFAULT_EXCLUDED_CODES, DEFAULT_TOP_N
 from accesslens.session import work_folder
 from accesslens.sources.tables import table_path
-from accesslens.streaming import jobs
+from accesslens.streaming import error_rates, jobs
 
 
 def _stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +70,10 @@ def stream_line_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     out = work_folder(spark, "stream-classes")
     jobs.await_query(jobs.start_line_class_counts(_stream(spark, folder), out))
     return jobs.read_line_class_counts(spark, out)
+
+
+def stream_server_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and server errors per server and five-minute window."""
+    out = work_folder(spark, "stream-server-errors")
+    jobs.await_query(error_rates.start_server_errors(_stream(spark, folder), out))
+    return error_rates.read_server_errors(spark, out)

@@ -11,7 +11,7 @@ from support import assert_same_rows, data_dir
 from accesslens.plans import ingest, reports, upsert
 from accesslens.plans.report_job import corrupt_line_table
 from accesslens.sources import tables
-from accesslens.streaming import jobs
+from accesslens.streaming import error_rates, jobs
 from accesslens.streaming import queries as stream_queries
 
 
@@ -30,7 +30,7 @@ def _land(chunk, path):
     chunk.coalesce(1).write.mode("append").parquet(path)
 
 
-@pytest.mark.parametrize("kind", ["visitors", "host_counts", "ingest", "corrupt", "classes"])
+@pytest.mark.parametrize("kind", ["visitors", "host_counts", "ingest", "corrupt", "classes", "errors"])
 def test_stream_restarts_lose_and_repeat_nothing(spark, scratch, kind):
     lines, chunks = _landing_chunks(spark, data_dir("sf0.001"))
     landing = os.path.join(scratch, "landing")
@@ -53,6 +53,13 @@ def test_stream_restarts_lose_and_repeat_nothing(spark, scratch, kind):
                 jobs.await_query(query)
             got = jobs.read_ingested_requests(spark, out)
             want = reports.request_table(lines, "host", "date", "method", "endpoint", "responseCode")
+        elif kind == "errors":
+            jobs.await_query(error_rates.start_server_errors(stream, out))
+            got = error_rates.read_server_errors(spark, out)
+            reqs = error_rates.windowed_requests(lines).distinct()
+            want = reqs.where("in_time").groupBy("server", "window_start").agg(
+                F.count("*"), F.count_if(F.col("responseCode").rlike("^5[0-9]{2}$"))
+            )
         elif kind == "corrupt":
             jobs.await_query(jobs.start_corrupt_quarantine(stream, out))
             got = jobs.read_corrupt_quarantine(spark, out)
@@ -62,6 +69,11 @@ def test_stream_restarts_lose_and_repeat_nothing(spark, scratch, kind):
             got = jobs.read_line_class_counts(spark, out)
             want = reports.classified_table(lines).groupBy("line_class").count()
     assert_same_rows(got, want.collect())
+    if kind == "errors":
+        assert_same_rows(
+            error_rates.read_late_requests(spark, out).select("line_id"),
+            reqs.where("NOT in_time").select("line_id").collect(),
+        )
 
 
 def test_upsert_replays_and_cross_batch_copies_change_nothing(spark, scratch):

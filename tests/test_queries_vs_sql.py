@@ -8,6 +8,7 @@ from support import assert_same_rows, data_dir, duckdb_rows
 from accesslens import queries as q
 from accesslens.plans import landing_sql as ls
 from accesslens.plans import reports_sql as rs
+from accesslens.plans import visits_sql as vs
 from accesslens.streaming import queries as sq
 
 CASES = {
@@ -51,6 +52,13 @@ CASES = {
     "ingest_requests_by_day": (q.ingest_requests_by_day, ls.INGEST_REQUESTS_BY_DAY_SQL),
     "compact_access_lines": (q.compact_access_lines, ls.COMPACT_ACCESS_LINES_SQL),
     "incremental_file_ingest": (q.incremental_file_ingest, ls.INCREMENTAL_FILE_INGEST_SQL),
+    "visitor_sessions": (q.visitor_sessions, vs.VISITOR_SESSIONS_SQL),
+    "page_transitions": (q.page_transitions, vs.PAGE_TRANSITIONS_SQL),
+    "returning_visitors": (q.returning_visitors, vs.RETURNING_VISITORS_SQL),
+    "bytes_served_per_day": (q.bytes_served_per_day, vs.BYTES_SERVED_PER_DAY_SQL),
+    "report_corrections": (q.report_corrections, vs.REPORT_CORRECTIONS_SQL),
+    "recover_rejected_requests": (q.recover_rejected_requests, vs.RECOVERED_REQUESTS_SQL),
+    "stream_server_errors": (sq.stream_server_errors, vs.SERVER_ERRORS_SQL),
     "stream_top_visitors": (sq.stream_top_visitors, rs.TOP_VISITORS_SQL),
     "stream_top_urls": (sq.stream_top_urls, rs.TOP_URLS_SQL),
     "stream_daily_host_counts": (sq.stream_daily_host_counts, rs.DAILY_HOST_COUNTS_SQL),
