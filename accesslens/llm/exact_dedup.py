@@ -26,13 +26,17 @@ BUCKET_DIGESTS = 1_000
 BLANKS = r"[\x20\x09-\x0D]+"
 
 
+def text_digest(text: Column) -> Column:
+    """SHA-256, as hex text, of a text without white space; null counts as empty."""
+    return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), BLANKS, "").cast("binary"), 256)
+
+
 def text_digests(docs: DataFrame, fresh: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc``, ``chars`` (code points of the text), ``digest`` (32 bytes) and the flag ``fresh`` of every row."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
     return docs.select(
         F.col(id_col).alias("doc"),
-        F.length(text).cast("long").alias("chars"),
-        F.unhex(F.sha2(F.regexp_replace(text, BLANKS, "").cast("binary"), 256)).alias("digest"),
+        F.length(F.coalesce(F.col(text_col), F.lit(""))).cast("long").alias("chars"),
+        F.unhex(text_digest(F.col(text_col))).alias("digest"),
         fresh,
     )
 
@@ -159,10 +163,18 @@ def find_exact_duplicates(docs: DataFrame, known: Column, id_col: str = "doc_id"
 def drop_exact_duplicates(docs: DataFrame, known: Column) -> DataFrame:
     """``docs`` with one row for each text; columns as they were.
 
-    Rows equal in ``doc_id`` and text are one document: one of them stays.
+    Rows equal in ``doc_id`` and text are one document: one of them stays. Rows
+    that share an id but not the text are judged each.
     """
     found = find_exact_duplicates(docs, known)
-    losers = found.where("NOT kept").select("doc_id", "text_sha256")
-    twice = found.where("kept").select("doc_id", "text_sha256")
-    dropped = losers.join(twice, (losers.doc_id.eqNullSafe(twice.doc_id)) & (losers.text_sha256 == twice.text_sha256), "left_anti")
-    return docs.join(dropped.select(F.col("doc_id").alias("dropped_id")), F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left_anti")
+    documents = found.groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("stays"), F.count("*").alias("times"))
+    special = stored(documents.where("NOT stays OR times > 1"), "copies")
+
+    def same(of: DataFrame) -> Column:
+        return docs["doc_id"].eqNullSafe(of["doc_id"]) & (text_digest(docs["text"]) == of["text_sha256"])
+
+    alone = docs.join(special, same(special), "left_anti")
+    repeated = special.where("stays")
+    digest = "digest of " + " ".join(docs.columns)  # a name that no column has
+    once = docs.join(repeated, same(repeated), "left_semi").withColumn(digest, text_digest(F.col("text")))
+    return alone.union(once.dropDuplicates(["doc_id", digest]).drop(digest))

@@ -121,6 +121,7 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
         )
     )
     rest = lambda acc: F.concat(acc["text"], F.substring(F.col("text"), (acc["done"] + 1).cast("int"), F.length("text")))
-    masked = F.when(F.col("found_spans").isNull(), F.col("text")).otherwise(F.aggregate("found_spans", start, step, rest))
-    joined = docs.join(spans, F.col("doc_id") == F.col("found_id"), "left")
+    own = F.filter("found_spans", lambda s: s["end"] <= F.length("text"))
+    masked = F.when(F.col("found_spans").isNull(), F.col("text")).otherwise(F.aggregate(own, start, step, rest))
+    joined = docs.join(spans, docs["doc_id"].eqNullSafe(spans["found_id"]), "left")
     return joined.select(*[masked.alias("text") if c == "text" else docs[c] for c in docs.columns])

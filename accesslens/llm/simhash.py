@@ -105,8 +105,9 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one of smallest ``doc_id``.
 
-    Rows that share that id are one document: one of them stays.
+    Rows that share an id stay or go together: they stay if one of them names
+    its group. Rows without an id stay.
     """
-    groups = near_duplicates(docs, shingle, max_bits)
-    others = groups.where("NOT doc_id <=> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti")
+    groups = near_duplicates(docs, shingle, max_bits).withColumn("other", F.expr("NOT doc_id <=> component_id"))
+    others = groups.groupBy("doc_id").agg(F.bool_and("other").alias("other")).where("other")
+    return docs.join(others, docs["doc_id"] == others["doc_id"], "left_anti")

@@ -11,6 +11,8 @@ from pyspark.sql.window import Window
 
 #: Words beyond this many are forgotten and computed again when met, which bounds a worker's memory.
 KNOWN_WORDS = 200_000
+#: Parts in which the documents of a label are ranked first.
+LABEL_SHARES = 1_000
 
 
 def subwords(words: Sequence[str], sizes: Sequence[int], buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +70,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, max_char
     the id, without those longer than ``max_chars``: bounded at any size of the
     corpus, and the same ones on every run. ``labels`` has ``doc`` and ``label``.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc"), "doc")
-    picked = labels.where("label IS NOT NULL").withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_label)
+    picked = labels.where("label IS NOT NULL").withColumn("share", F.pmod(F.xxhash64("doc"), F.lit(LABEL_SHARES)))
+    # First of each share of a label, then of what is left, so that no label is sorted in one task.
+    for keys in (["label", "share"], ["label"]):
+        order = Window.partitionBy(*keys).orderBy(F.xxhash64("doc"), "doc")
+        picked = picked.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_label)
     texts = docs.where(F.length("text").between(1, max_chars)).join(F.broadcast(picked.select("doc", "label")), "doc")
     return sorted(texts.select("doc", "label", "text").collect())

@@ -231,6 +231,16 @@ def test_exact_duplicates_against_a_recount(spark):
         assert exact_dedup.drop_exact_duplicates(docs, known).count() == len(groups)
 
 
+def test_repeated_rows_and_ids_lose_no_text(spark):
+    rows = [(1, "a b"), (1, "a b"), (2, "ab"), (3, "c"), (3, "ab"), (None, "d"), (None, "ab"), (None, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for known in (F.col("doc_id") < 3, F.lit(False)):
+        kept = exact_dedup.drop_exact_duplicates(docs, known)
+        assert values(kept, "doc_id", "text") == sorted([(1, "a b"), (3, "c"), (None, "d"), (4, "")], key=repr)
+    kept = {r["text"] for r in simhash.drop_near_duplicates(docs).collect()}
+    assert {"a b", "c", "d"} <= kept
+
+
 def test_perfect_hash_numbers_every_digest_once():
     digests = np.frombuffer(b"".join(hashlib.sha256(str(i).encode()).digest() for i in range(3000)), "<u8").reshape(-1, 4)
     assert sorted(exact_dedup.PerfectHash(digests).slots(digests)) == list(range(3000))
