@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -200,6 +201,15 @@ def groups(lengths: list[int], most: int = GROUP_CHARS) -> Iterator[slice]:
         yield slice(begin, len(lengths))
 
 
+def text_groups(column: pa.Array, most: int = GROUP_CHARS) -> Iterator[tuple[slice, list[str]]]:
+    """The texts of a column in groups of about ``most`` characters, each with its rows; null becomes empty.
+
+    Only one group at a time stands in Python's memory.
+    """
+    for part in groups(pc.fill_null(pc.utf8_length(column), 0).to_pylist(), most):
+        yield part, [t or "" for t in column[part].to_pylist()]
+
+
 def encode(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id and ``ids`` (token ids of the whole text) of every row.
 
@@ -212,9 +222,9 @@ def encode(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: st
     def run(batches):
         bpe = _from_shared(shared)
         for batch in batches:
-            keys, texts = batch.column(0), [t or "" for t in batch.column(1).to_pylist()]
-            for part in groups([len(t) for t in texts]):
-                ids, counts = bpe.encode(texts[part])
+            keys = batch.column(0)
+            for part, texts in text_groups(batch.column(1)):
+                ids, counts = bpe.encode(texts)
                 offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [keys[part.start : part.stop], pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))], [id_col, "ids"]

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.llm.byte_bpe import groups
+from accesslens.llm.byte_bpe import text_groups
 from accesslens.llm.subwords import WordValues, labelled_sample, subwords
 
 #: Language codes by family. A language not listed is a family of its own.
@@ -113,10 +113,9 @@ class Identifier:
         self.model = model
         self.words = WordValues(model.table, SIZES, letters) if model else None
 
-    def __call__(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+    def __call__(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """The language and confidence of each text."""
-        texts = [t or "" for t in texts]
-        parts = [self._group(texts[part]) for part in groups([len(t) for t in texts])]
+        parts = [self._group(group) for _, group in text_groups(texts)]
         return [lang for langs, _ in parts for lang in langs], np.concatenate([np.zeros(0), *(s for _, s in parts)])
 
     def _group(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
@@ -143,7 +142,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str
     def run(batches):
         identify = Identifier(shared.value)
         for batch in batches:
-            langs, scores = identify(batch.column(1).to_pylist())
+            langs, scores = identify(batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(langs, pa.string()), pa.array(scores)], [id_col, "lang_pred", "score"])
 
     source = docs.select(F.col(id_col), F.col(text_col).cast("string"))
@@ -158,7 +157,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel | None, text_col: str
     def run(batches):
         identify = Identifier(shared.value)
         for batch in batches:
-            langs, _ = identify(batch.column(at).to_pylist())
+            langs, _ = identify(batch.column(at))
             yield batch.filter(pa.array([lang != UNKNOWN for lang in langs], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from accesslens.llm.byte_bpe import groups
+from accesslens.llm.byte_bpe import text_groups
 from accesslens.session import stored
 
 END_OF_DOCUMENT = 1
@@ -131,10 +131,9 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, most: int = 4096, id_c
     def run(batches):
         tokenizer = _from_shared(shared)
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for part in groups([len(t) for t in texts], GROUP_CHARS):
+            for part, texts in text_groups(batch.column(1), GROUP_CHARS):
                 rows, ids = [], []
-                for i, text in enumerate(texts[part], part.start):
+                for i, text in enumerate(texts, part.start):
                     data = tokenizer.encode(text) + end
                     for n, at in enumerate(range(0, len(data), width)):
                         ids.append(data[at : at + width])

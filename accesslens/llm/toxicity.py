@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.llm.byte_bpe import groups
+from accesslens.llm.byte_bpe import text_groups
 from accesslens.llm.subwords import WordValues, labelled_sample, subwords
 
 SIZES, BUCKETS, DIMENSIONS = (3, 4, 5), 1 << 16, 4
@@ -106,9 +106,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, id_col: str = "
         own = shared.value
         words = WordValues(own.table, SIZES, plain) if own else None
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for part in groups([len(t) for t in texts]):
-                split = [t.split() for t in texts[part]]
+            for part, texts in text_groups(batch.column(1)):
+                split = [t.split() for t in texts]
                 scores = np.zeros(len(split))
                 start, text = passages(np.array([len(s) for s in split], np.int64))
                 if own and len(start):
