@@ -35,6 +35,11 @@ def letters(word: str) -> str:
     return (word if word.isalpha() else "".join(filter(str.isalpha, word))).lower()
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether there is anything to tell a language by."""
+    return any(map(str.isalpha, text or ""))
+
+
 def support_vectors(x: np.ndarray, positive: np.ndarray, steps: int = 200, penalty: float = 1e-3) -> np.ndarray:
     """Weights of a linear support vector machine (squared hinge loss, both classes weighing the same).
 
@@ -150,14 +155,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose language cannot be told; all columns as they were."""
+    """``docs`` without null texts and those without a letter; all columns as they were.
+
+    A text with letters stays whatever the model says of it, and without a model.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     at = docs.columns.index(text_col)
 
     def run(batches):
         identify = Identifier(shared.value)
         for batch in batches:
-            langs, _ = identify(batch.column(at))
-            yield batch.filter(pa.array([lang != UNKNOWN for lang in langs], pa.bool_()))
+            texts = batch.column(at)
+            langs, _ = identify(texts)
+            yield batch.filter(pa.array([lang != UNKNOWN or has_letter(t.as_py()) for lang, t in zip(langs, texts)], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -188,6 +188,12 @@ def test_language_of_held_out_texts(spark, docs):
     assert language_id.fit(known.where("false"), F.lit(True)) is None
 
 
+def test_texts_with_letters_stay_without_a_model(spark, docs):
+    assert language_id.keep_identified(docs, None).count() == len(ODD) + 1 - 3
+    undetermined = language_id.LanguageModel(["some words", "other words"], ["und", "und"])
+    assert language_id.keep_identified(docs, undetermined).count() == len(ODD) + 1 - 3
+
+
 def test_toxicity_of_held_out_texts(spark, docs):
     known, labels = made_up_docs(spark)
     model = toxicity.fit(known, labels, F.col("doc_id") < 300)
