@@ -106,10 +106,12 @@ def scan_secrets(
 def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``; all rows and other columns stay.
 
-    Rows that share a ``doc_id`` are masked by the spans of each of them.
+    Each row is masked by the spans of its own text, also where ids repeat or are missing.
     """
-    found = scan_secrets(docs).where(F.size("found") > 0).select(F.col("doc_id").alias("found_id"), F.explode("found").alias("s"))
-    spans = stored(found.groupBy("found_id").agg(F.array_sort(F.collect_set(F.struct("s.at", "s.end"))).alias("found_spans")), "secret-spans")
+    row = F.concat_ws(" ", F.sha2(docs["text"].cast("binary"), 256), docs["doc_id"])
+    found = scan_secrets(docs.select(row.alias("found_in"), "doc_id", "text", "source"), "found_in", repository_col="doc_id")
+    found = found.where(F.size("found") > 0).select("found_in", F.explode("found").alias("s"))
+    spans = stored(found.groupBy("found_in").agg(F.array_sort(F.collect_set(F.struct("s.at", "s.end"))).alias("found_spans")), "secret-spans")
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("done"))
     piece = lambda a, b: F.substring(F.col("text"), (a + 1).cast("int"), F.greatest(b - a, F.lit(0)).cast("int"))
     # Overlapping spans are masked as one.
@@ -121,7 +123,6 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
         )
     )
     rest = lambda acc: F.concat(acc["text"], F.substring(F.col("text"), (acc["done"] + 1).cast("int"), F.length("text")))
-    own = F.filter("found_spans", lambda s: s["end"] <= F.length("text"))
-    masked = F.when(F.col("found_spans").isNull(), F.col("text")).otherwise(F.aggregate(own, start, step, rest))
-    joined = docs.join(spans, docs["doc_id"].eqNullSafe(spans["found_id"]), "left")
+    masked = F.when(F.col("found_spans").isNull(), F.col("text")).otherwise(F.aggregate("found_spans", start, step, rest))
+    joined = docs.join(spans, row == spans["found_in"], "left")
     return joined.select(*[masked.alias("text") if c == "text" else docs[c] for c in docs.columns])

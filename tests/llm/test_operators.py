@@ -143,6 +143,14 @@ def test_masking_keeps_everything_else(spark):
     assert values(masked, "doc_id", "text") == [(1, "a [secret] b [secret] c"), (2, "clean"), (3, None), (4, "[secret]")]
 
 
+def test_masking_of_rows_that_share_an_id_or_have_none(spark):
+    # Made-up credentials.
+    texts = ["password: hunter22 and more", "clean text of the same length", "so is token: abcdef12 this"]
+    want = ["[secret] and more", texts[1], "so is [secret] this"]
+    docs = spark.createDataFrame([(i, t, "s") for i in (None, 7) for t in texts], "doc_id long, text string, source string")
+    assert values(secret_scan.mask_secrets(docs), "doc_id", "text") == sorted([(i, t) for i in (None, 7) for t in want], key=repr)
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in rng.normal(size=16)]) for i in range(600)]
