@@ -14,6 +14,8 @@ are not in the history and form groups of their own.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -168,13 +170,25 @@ def drop_exact_duplicates(docs: DataFrame, known: Column) -> DataFrame:
     """
     found = find_exact_duplicates(docs, known)
     documents = found.groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("stays"), F.count("*").alias("times"))
+    return keep_documents(docs, documents, text_digest)
+
+
+def keep_documents(docs: DataFrame, documents: DataFrame, digest_of: Callable[[Column], Column]) -> DataFrame:
+    """``docs`` without the ``documents`` that do not stay, and with one row of each that does.
+
+    ``documents`` has a row for each ``doc_id`` and ``text_sha256`` (what
+    ``digest_of`` makes of a text), whether it ``stays``, and how many ``times``
+    it stands in ``docs``.
+    """
     special = stored(documents.where("NOT stays OR times > 1"), "copies")
 
     def same(of: DataFrame) -> Column:
-        return docs["doc_id"].eqNullSafe(of["doc_id"]) & (text_digest(docs["text"]) == of["text_sha256"])
+        return docs["doc_id"].eqNullSafe(of["doc_id"]) & (digest_of(docs["text"]) == of["text_sha256"])
 
     alone = docs.join(special, same(special), "left_anti")
     repeated = special.where("stays")
+    if repeated.isEmpty():
+        return alone
     digest = "digest of " + " ".join(docs.columns)  # a name that no column has
-    once = docs.join(repeated, same(repeated), "left_semi").withColumn(digest, text_digest(F.col("text")))
+    once = docs.join(repeated, same(repeated), "left_semi").withColumn(digest, digest_of(F.col("text")))
     return alone.union(once.dropDuplicates(["doc_id", digest]).drop(digest))

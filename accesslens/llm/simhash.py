@@ -15,10 +15,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.llm.components import connected_components
+from accesslens.llm.exact_dedup import keep_documents
 from accesslens.session import stored
 
 TO_LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -102,12 +103,19 @@ def near_duplicates(
     )
 
 
+def whole_digest(text: Column) -> Column:
+    """SHA-256, as hex text, of a text as it is; null counts as empty."""
+    return F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
+
+
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one of smallest ``doc_id``.
 
-    Rows that share an id stay or go together: they stay if one of them names
-    its group. Rows without an id stay.
+    A document is an id and a text, so rows that share an id are judged each. Of
+    equal ids the smallest digest of the text stays, and a row without an id
+    only where no row of the group has one.
     """
-    groups = near_duplicates(docs, shingle, max_bits).withColumn("other", F.expr("NOT doc_id <=> component_id"))
-    others = groups.groupBy("doc_id").agg(F.bool_and("other").alias("other")).where("other")
-    return docs.join(others, docs["doc_id"] == others["doc_id"], "left_anti")
+    document = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", whole_digest(F.col("text")).alias("text_sha256"))
+    groups = near_duplicates(docs.select(document.alias("document"), "text"), shingle, max_bits, "document")
+    documents = groups.groupBy("document").agg(F.max(F.expr("document = component_id")).alias("stays"), F.count("*").alias("times"))
+    return keep_documents(docs, documents.select("document.*", "stays", "times"), whole_digest)

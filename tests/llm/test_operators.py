@@ -98,6 +98,13 @@ def test_near_duplicates_of_odd_rows(docs):
     assert {1, 2, 4, 6}.isdisjoint(r["doc_id"] for r in kept.collect())
 
 
+def test_one_near_duplicate_stays_when_ids_repeat_or_are_missing(spark):
+    near = ["one and the same line", "One and the same line", "one and  the same LINE"]
+    rows = [*((None, t) for t in near), *((3, t.replace("line", "page")) for t in near[:2]), (3, "something else"), (3, "something else"), (None, "Something else")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r["doc_id"]), r["text"].lower().split()[-1]) for r in kept) == [("3", "else"), ("3", "page"), ("None", "line")]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(10, 60)] + [(7, 7)]
     got = dict(map(tuple, components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
