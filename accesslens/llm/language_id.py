@@ -25,7 +25,7 @@ FAMILIES = {
     "slavic": ("be", "bg", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"),
 }
 SIZES, BUCKETS = (1, 2, 3), 4096
-#: The classifier is fitted on at most this many documents of each language, of at most this many characters.
+#: The classifier is fitted on at most this many documents of each language, of at most this many characters on average.
 SAMPLE_PER_LANGUAGE, SAMPLE_CHARS = 500, 20_000
 UNKNOWN = "und"
 
@@ -105,9 +105,8 @@ class LanguageModel:
 
 def fit(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel | None:
     """Fit on a bounded sample of the rows that ``learn_from`` holds for; None without labelled text."""
-    labels = docs.where(learn_from).select(F.col(id_col).alias("doc"), F.col(lang_col).alias("label"))
-    texts = docs.where(learn_from).select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    rows = [r for r in labelled_sample(texts, labels, SAMPLE_PER_LANGUAGE, SAMPLE_CHARS) if letters(r.text)]
+    labelled = docs.where(learn_from).select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"), F.col(lang_col).alias("label"))
+    rows = [r for r in labelled_sample(labelled, SAMPLE_PER_LANGUAGE, SAMPLE_CHARS, r"\p{L}") if letters(r.text)]
     return LanguageModel([r.text for r in rows], [r.label for r in rows]) if rows else None
 
 

@@ -63,17 +63,27 @@ class WordValues:
         return np.fromiter((codes[w] for text in texts for w in text), np.int64)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, max_chars: int) -> list[Row]:
+def labelled_sample(docs: DataFrame, per_label: int, max_chars: int, usable: str, labels: DataFrame | None = None) -> list[Row]:
     """Rows ``doc``, ``label``, ``text`` to fit a model on, for the driver.
 
-    Of each label the ``per_label`` documents first in the order of a hash of
-    the id, without those longer than ``max_chars``: bounded at any size of the
-    corpus, and the same ones on every run. ``labels`` has ``doc`` and ``label``.
+    Of each label at most ``per_label`` documents in which the pattern
+    ``usable`` is found: those of up to ``max_chars`` characters first, in the
+    order of a hash of the id, then longer ones, shortest first, as long as the
+    label's texts have no more than ``per_label`` times ``max_chars`` characters
+    together. So the sample is bounded at any size of the corpus, and the same
+    on every run. An id that stands there repeatedly counts once, with its
+    shortest text.
+
+    ``docs`` has ``doc``, ``text`` and ``label``; or ``labels`` has ``doc`` and ``label``.
     """
-    picked = labels.where("label IS NOT NULL").withColumn("share", F.pmod(F.xxhash64("doc"), F.lit(LABEL_SHARES)))
+    texts = docs.where(F.col("text").rlike(usable)).withColumn("chars", F.length("text"))
+    known = texts.drop("text") if labels is None else texts.drop("text").join(labels, "doc")
+    once = known.where("label IS NOT NULL").groupBy("doc").agg(F.min(F.struct("chars", "label")).alias("least"))
+    picked = once.select("doc", "least.*").withColumn("share", F.pmod(F.xxhash64("doc"), F.lit(LABEL_SHARES)))
     # First of each share of a label, then of what is left, so that no label is sorted in one task.
     for keys in (["label", "share"], ["label"]):
-        order = Window.partitionBy(*keys).orderBy(F.xxhash64("doc"), "doc")
-        picked = picked.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_label)
-    texts = docs.where(F.length("text").between(1, max_chars)).join(F.broadcast(picked.select("doc", "label")), "doc")
-    return sorted(texts.select("doc", "label", "text").collect())
+        order = Window.partitionBy(*keys).orderBy(F.greatest("chars", F.lit(max_chars)), F.xxhash64("doc"), "doc")
+        picked = picked.withColumn("nth", F.row_number().over(order)).withColumn("total", F.sum("chars").over(order))
+        picked = picked.where((F.col("nth") <= per_label) & (F.col("total") <= per_label * max_chars))
+    found = texts.join(F.broadcast(picked.select("doc", "chars", "label")), [c for c in texts.columns if c != "text"])
+    return sorted(found.groupBy("doc", "label").agg(F.min("text").alias("text")).collect())

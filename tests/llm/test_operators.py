@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from accesslens.llm import (
-    byte_bpe, components, exact_dedup, language_id, license_scan, neighbours, packing, secret_scan, simhash, toxicity, url_filter,
+    byte_bpe, components, exact_dedup, language_id, license_scan, neighbours, packing, secret_scan, simhash, subwords, toxicity, url_filter,
 )
 
 #: Made-up texts with what is odd about real ones: null, empty, blank, one word, repeats, other scripts, a long one.
@@ -209,6 +209,18 @@ def test_texts_with_letters_stay_without_a_model(spark, docs):
     assert language_id.keep_identified(docs, undetermined).count() == len(ODD) + 1 - 3
 
 
+def test_sample_fills_up_with_long_texts_and_counts_an_id_once(spark):
+    rows = [(i, "x" * (5 if i % 10 == 0 else 50 + i), "mixed") for i in range(100)]
+    rows += [(100 + i, "y" * (30 + i), "long") for i in range(20)] + [(200, "z" * 5, "same")] * 50 + [(201, "z", "same"), (202, " ", "same"), (203, None, "same")]
+    docs = spark.createDataFrame(rows, "doc long, text string, label string")
+    want = [*range(0, 100, 10), *range(100, 106), 200, 201]  # 30 + ... + 35 characters are no more than 10 times 20
+    for sample in (
+        subwords.labelled_sample(docs, 10, 20, r"\p{L}"),
+        subwords.labelled_sample(docs.drop("label"), 10, 20, r"\p{L}", docs.select("doc", "label")),
+    ):
+        assert [r.doc for r in sample] == want
+
+
 def test_toxicity_of_held_out_texts(spark, docs):
     known, labels = made_up_docs(spark)
     model = toxicity.fit(known, labels, F.col("doc_id") < 300)
