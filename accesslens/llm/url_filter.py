@@ -76,11 +76,12 @@ def gram_buckets(host: Column, path: Column) -> Column:
 def fit_url_model(labelled: DataFrame) -> UrlModel:
     """Logistic regression on ``host``, ``path`` and ``verdict``.
 
-    Uses at most ``SAMPLE_PER_VERDICT`` rows a verdict, first in the order of a
-    hash. With one verdict or none there is nothing to tell apart, and the
+    Uses at most ``SAMPLE_PER_VERDICT`` different addresses a verdict, first in
+    the order of a hash. With one verdict or none there is nothing to tell apart, and the
     model follows the one there is, or allows.
     """
     order = F.xxhash64("host", "path")
+    labelled = labelled.select("host", "path", "verdict").distinct()
     parts = [labelled.where(F.col("verdict") == v).orderBy(order, "host", "path").limit(SAMPLE_PER_VERDICT) for v in ("allow", "block")]
     held = F.array_repeat(F.lit(0.0), BUCKETS)
     grams = F.array_distinct(gram_buckets(F.col("host"), F.col("path")))

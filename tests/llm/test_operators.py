@@ -131,6 +131,14 @@ def test_url_model_judges_unseen_addresses(spark):
     assert shop > 0.5 > paper
 
 
+def test_url_sample_holds_different_addresses(spark):
+    rows = [(f"h{i % 2}.example", f"/{'shop' if i % 2 else 'docs'}/{i}", "block" if i % 2 else "allow") for i in range(60)]
+    often = min(rows[1::2], key=lambda r: spark.range(1).select(F.xxhash64(F.lit(r[0]), F.lit(r[1]))).first()[0])
+    labelled = spark.createDataFrame(rows, "host string, path string, verdict string")
+    copies = spark.createDataFrame([often], labelled.schema).join(spark.range(2 * url_filter.SAMPLE_PER_VERDICT)).drop("id")
+    assert url_filter.fit_url_model(labelled.union(copies)).weights == pytest.approx(url_filter.fit_url_model(labelled).weights, abs=1e-6)
+
+
 def test_secrets_and_copied_examples(spark):
     # Made-up credentials.
     live, copied = "eyJabcdefgh1.abcdefghi2.abcdefghi3", "eyJabcdefgh9.abcdefghi9.abcdefghi9"
