@@ -2,8 +2,9 @@
 
 Patterns find candidates. Whether one is worth keeping is a question about the
 whole corpus: a key that many repositories of many owners hold was copied from
-a manual, one that a single owner holds may open something. So the hashes of
-all candidates are counted by distinct repositories and owners. The values
+a manual, one that a single owner holds may open something, unless it stands in
+a great many of the owner's repositories. So the hashes of all candidates are
+counted by distinct repositories and owners. The values
 themselves never leave the task that read them.
 
 Base patterns always report their spans. The wider patterns (private key
@@ -37,6 +38,8 @@ WIDER = (
 KINDS = (*BASE, *WIDER)
 #: Held by at least this many distinct owners, a value counts as a widely copied example.
 COPIED_OWNERS = 4
+#: With fewer owners, it does so if each holds it in at least this many distinct repositories on average.
+COPIED_REPOSITORIES = 100
 SPANS = "array<struct<at:long,end:long,kind:int,value:binary>>"
 
 
@@ -71,17 +74,18 @@ def ownership(spans: DataFrame) -> DataFrame:
     pairs = spans.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one"))
     owners = pairs.groupBy("value", "owner").agg(F.count("*").alias("repositories"))
     counts = owners.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-    return counts.withColumn("copied", F.col("owners") >= COPIED_OWNERS)
+    return counts.withColumn("copied", (F.col("owners") >= COPIED_OWNERS) | (F.col("repositories") >= COPIED_REPOSITORIES * F.col("owners")))
 
 
 def scan_secrets(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source", repository_col: str = "doc_id"
 ) -> DataFrame:
-    """The id, ``found`` and ``n_live`` of every row.
+    """The id, ``found``, ``held`` and ``n_live`` of every row.
 
     ``found`` is an array of spans ``at``, ``end``, ``kind`` (a name) and
-    ``base`` in order of start and kind; ``n_live`` counts those whose value is
-    not widely copied. Null and empty texts have none; a value that starts
+    ``base`` in order of start and kind; ``held`` has, for each of them, how many
+    distinct ``owners`` and ``repositories`` hold its value; ``n_live`` counts
+    those whose value is not widely copied. Null and empty texts have none; a value that starts
     nowhere else is live. Repeated rows are judged each; a repository that is
     listed twice counts once. Other columns are ignored.
     """
@@ -92,13 +96,15 @@ def scan_secrets(
     judged = spans.drop("owner", "repository").join(ownership(spans), "value")
     base = F.col("kind") < len(BASE)
     kept = judged.where(base | ~F.col("copied")).groupBy("row").agg(
-        F.array_sort(F.collect_list(F.struct("at", "kind", "end"))).alias("kept"),
+        F.array_sort(F.collect_list(F.struct("at", "kind", "end", "owners", "repositories"))).alias("kept"),
         F.sum((~F.col("copied")).cast("long")).alias("n_live"),
     )
     span = lambda s: F.struct(s["at"].alias("at"), s["end"].alias("end"), names[s["kind"]].alias("kind"), (s["kind"] < len(BASE)).alias("base"))
+    held = lambda s: F.struct(s["owners"].alias("owners"), s["repositories"].alias("repositories"))
     return rows.select("row", "doc").join(kept, "row", "left").select(
         F.col("doc").alias(id_col),
         F.coalesce(F.transform("kept", span), F.array().cast("array<struct<at:long,end:long,kind:string,base:boolean>>")).alias("found"),
+        F.coalesce(F.transform("kept", held), F.array().cast("array<struct<owners:long,repositories:long>>")).alias("held"),
         F.coalesce("n_live", F.lit(0)).cast("long").alias("n_live"),
     )
 

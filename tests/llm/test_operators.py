@@ -150,6 +150,14 @@ def test_secrets_and_copied_examples(spark):
     assert all(found[i] == [] for i in range(4, 11))
 
 
+def test_examples_in_many_repositories_of_few_owners_are_copied(spark):
+    # Made-up credentials.
+    copied, live = "eyJabcdefgh9.abcdefghi9.abcdefghi9", "eyJabcdefgh1.abcdefghi2.abcdefghi3"
+    rows = [(i, copied, f"src{i % 2}") for i in range(400)] + [(400 + i, live, "src0") for i in range(3)]
+    found = secret_scan.scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert values(found.where("n_live > 0"), "doc_id", "held") == [(i, [(1, 3)]) for i in (400, 401, 402)]
+
+
 def test_masking_keeps_everything_else(spark):
     rows = [(1, "a password: hunter22 b " + "0" * 30 + " c", "s", 0), (2, "clean", "s", 0), (3, None, None, 0), (4, "token=" + "a" * 30, "s", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, at long")
