@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from accesslens.session import stored
 
-#: Digests of a bucket on average. Digests are uniform, so no bucket is much larger.
+#: Digests of a bucket on average, on the larger side. Digests are uniform, so no bucket is much larger.
 BUCKET_DIGESTS = 1_000
 BLANKS = r"[\x20\x09-\x0D]+"
 
@@ -105,9 +105,14 @@ def look_up(history: pa.Table, new: pa.Table) -> pa.Table:
     return pa.concat_tables([history.select(columns), new.filter(pa.array(~member)).select(columns)])
 
 
+def bucket_count(history: DataFrame, new: DataFrame) -> int:
+    """As many buckets as the larger side needs, so that neither is dealt to a few tasks."""
+    return max(1, -(-max(history.count(), new.count()) // BUCKET_DIGESTS))
+
+
 def merge_groups(history: DataFrame, new: DataFrame) -> DataFrame:
     """Groups of the history and of new documents, merged through the index of the history."""
-    buckets = max(1, -(-history.count() // BUCKET_DIGESTS))
+    buckets = bucket_count(history, new)
     bucket = F.pmod(F.conv(F.hex(F.substring("digest", 1, 6)), 16, 10).cast("long"), F.lit(buckets)).alias("bucket")
 
     def run(key: tuple, known: pa.Table, wanted: pa.Table) -> pa.Table:
@@ -146,7 +151,7 @@ def find_exact_duplicates(docs: DataFrame, known: Column, id_col: str = "doc_id"
         "digests",
     )
     history = stored(digest_groups(rows.where("NOT fresh")), "digest-history")
-    merged = merge_groups(history, digest_groups(rows.where("fresh")))
+    merged = merge_groups(history, stored(digest_groups(rows.where("fresh")), "digest-new"))
     winners = merged.select("digest", F.col("doc").alias("keep_id"), F.col("chars").alias("keep_chars"), "copies")
     stays = F.col("doc").eqNullSafe(F.col("keep_id")) & (F.col("chars") == F.col("keep_chars")) & (F.col("nth") == 1)
     return (

@@ -280,6 +280,11 @@ def test_exact_duplicates_against_a_recount(spark):
         assert exact_dedup.drop_exact_duplicates(docs, known).count() == len(groups)
 
 
+def test_new_documents_are_dealt_out_without_a_history(spark):
+    few, many = spark.range(3), spark.range(5 * exact_dedup.BUCKET_DIGESTS)
+    assert [exact_dedup.bucket_count(*sides) for sides in ((few, many), (many, few), (few.where("false"), few))] == [5, 5, 1]
+
+
 def test_repeated_rows_and_ids_lose_no_text(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "ab"), (3, "c"), (3, "ab"), (None, "d"), (None, "ab"), (None, None), (4, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
