@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from accesslens.session import stored
+
 #: Words beyond this many are forgotten and computed again when met, which bounds a worker's memory.
 KNOWN_WORDS = 200_000
-#: Parts in which the documents of a label are ranked first.
+#: Parts into which the documents of a label are dealt before they are ranked.
 LABEL_SHARES = 1_000
 
 
@@ -79,11 +81,16 @@ def labelled_sample(docs: DataFrame, per_label: int, max_chars: int, usable: str
     texts = docs.where(F.col("text").rlike(usable)).withColumn("chars", F.length("text"))
     known = texts.drop("text") if labels is None else texts.drop("text").join(labels, "doc")
     once = known.where("label IS NOT NULL").groupBy("doc").agg(F.min(F.struct("chars", "label")).alias("least"))
-    picked = once.select("doc", "least.*").withColumn("share", F.pmod(F.xxhash64("doc"), F.lit(LABEL_SHARES)))
-    # First of each share of a label, then of what is left, so that no label is sorted in one task.
-    for keys in (["label", "share"], ["label"]):
-        order = Window.partitionBy(*keys).orderBy(F.greatest("chars", F.lit(max_chars)), F.xxhash64("doc"), "doc")
-        picked = picked.withColumn("nth", F.row_number().over(order)).withColumn("total", F.sum("chars").over(order))
-        picked = picked.where((F.col("nth") <= per_label) & (F.col("total") <= per_label * max_chars))
+    # Shares follow the order of choice: hashes first, then lengths beyond ``max_chars``.
+    beyond = F.floor(LABEL_SHARES * (1 + F.log2(F.col("chars") / max_chars)))
+    share = F.when(F.col("chars") <= max_chars, F.pmod(F.xxhash64("doc"), F.lit(LABEL_SHARES))).otherwise(beyond)
+    ranked = stored(once.select("doc", "least.*").withColumn("share", share), "sample-shares")
+    # Only the first shares that hold enough are sorted, so that no task gets a whole label.
+    earlier = Window.partitionBy("label").orderBy("share").rowsBetween(Window.unboundedPreceding, -1)
+    shares = ranked.groupBy("label", "share").count().withColumn("before", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+    first = ranked.join(F.broadcast(shares.where(F.col("before") < per_label).select("label", "share")), ["label", "share"])
+    order = Window.partitionBy("label").orderBy("share", F.greatest("chars", F.lit(max_chars)), F.xxhash64("doc"), "doc")
+    picked = first.withColumn("nth", F.row_number().over(order)).withColumn("total", F.sum("chars").over(order))
+    picked = picked.where((F.col("nth") <= per_label) & (F.col("total") <= per_label * max_chars))
     found = texts.join(F.broadcast(picked.select("doc", "chars", "label")), [c for c in texts.columns if c != "text"])
     return sorted(found.groupBy("doc", "label").agg(F.min("text").alias("text")).collect())
