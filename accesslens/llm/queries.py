@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.llm import (
-    byte_bpe, exact_dedup, language_id, license_scan, neighbours, packing, secret_scan, simhash, toxicity, url_filter,
+    byte_bpe, exact_dedup, fill_in_middle, language_id, license_scan, neighbours, packing, quality_rules, secret_scan, simhash, toxicity,
+    url_filter,
 )
 from accesslens.llm.tables import read_table
 from accesslens.session import stored
@@ -120,3 +121,21 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The document that stays for each document's text, white space aside."""
     docs = read_table(spark, folder, "documents")
     return exact_dedup.find_exact_duplicates(docs, first_arrivals(docs))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """What the quality rules measure on every document, and whether it is kept."""
+    measured = stored(quality_rules.text_statistics(read_table(spark, folder, "documents")), "text-statistics")
+    forest = quality_rules.fit(measured, read_table(spark, folder, "labels"))
+    return quality_rules.judge(measured, forest)
+
+
+def middles_to_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Half of the documents rearranged to fill in the middle, as digests of the result and of the text restored from it."""
+    arranged = fill_in_middle.fill_in_middle(read_table(spark, folder, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return arranged.select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+        digest(F.col("output")).alias("output_sha256"),
+        digest(fill_in_middle.restore(F.col("output"), F.col("form"))).alias("restored_sha256"),
+    )
