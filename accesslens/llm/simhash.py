@@ -7,6 +7,9 @@ join on these keys finds every link, and the distance is checked on each pair
 found. For a wildcard only fingerprints with the bit set meet those without, so
 no pair comes up at every wildcard of a half that it shares.
 
+Very many fingerprints can share a half. So each key also holds a segment of the
+other half, cut into one more segment than bits may differ there.
+
 The search runs over distinct fingerprints: a large group of copies is one.
 """
 
@@ -59,22 +62,31 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 3) -> DataFrame:
     if not 0 <= max_bits <= 3:
         raise ValueError("two halves find links of at most 3 differing bits")
     half = lambda h: F.shiftrightunsigned("fp", 32 * h).bitwiseAND(0xFFFFFFFF)
-    whole = F.array(*[F.struct(F.lit(64 + h).alias("wild"), half(h).alias("rest"), F.lit(0).alias("bit")) for h in (0, 1)])
-    wild = F.array(*[
-        F.struct(
-            F.lit(b).alias("wild"),
-            half(b // 32).bitwiseAND(0xFFFFFFFF ^ (1 << b % 32)).alias("rest"),
-            F.shiftrightunsigned("fp", b).bitwiseAND(1).cast("int").alias("bit"),
-        )
+
+    def keys(h: int, rest: Column, variant: int, widths: tuple[int, ...]) -> list[Column]:
+        """A key for each segment of the other half: 32 bits of this half, 11 of the segment, and the numbers of variant and segment."""
+        found, at = [], 0
+        for i, width in enumerate(widths):
+            segment = F.shiftrightunsigned(half(1 - h), at).bitwiseAND((1 << width) - 1)
+            found.append(rest + segment * (1 << 32) + ((variant * 4 + i) << 43))
+            at += width
+        return found
+
+    # An equal half leaves three bits to the other one, so one of its four segments is equal; a half that
+    # differs in one bit leaves two, so one of three is.
+    whole = [F.struct(k.alias("key"), F.lit(-1).alias("bit")) for h in (0, 1) for k in keys(h, half(h), 64 + h, (8, 8, 8, 8))]
+    wild = [
+        F.struct(k.alias("key"), F.shiftrightunsigned("fp", b).bitwiseAND(1).cast("int").alias("bit"))
         for b in range(64)
-    ])
-    keys = distinct.select("fp", F.explode(F.concat(whole, wild)).alias("k")).select("fp", "k.*")
-    left = keys.where("bit = 0").select(F.col("fp").alias("a"), "wild", "rest")
-    right = keys.where("bit = 1 OR wild >= 64").select(F.col("fp").alias("b"), "wild", "rest")
+        for k in keys(b // 32, half(b // 32).bitwiseAND(0xFFFFFFFF ^ (1 << b % 32)), b, (11, 11, 10))
+    ]
+    index = distinct.select("fp", F.explode(F.array(*whole, *wild)).alias("k")).select("fp", "k.*")
+    left = index.where("bit < 1").select(F.col("fp").alias("a"), "key", "bit")
+    right = index.where("bit <> 0").select(F.col("fp").alias("b"), "key")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
     return (
-        left.join(right, ["wild", "rest"])
-        .where(near & ((F.col("wild") < 64) | (F.col("a") < F.col("b"))))
+        left.join(right, "key")
+        .where(near & ((F.col("bit") == 0) | (F.col("a") < F.col("b"))))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
@@ -89,7 +101,7 @@ def near_duplicates(
     Null, empty and blank texts have fingerprint zero and link like others.
     Texts of fewer words than a shingle are hashed whole. Repeated rows share a
     component. A null id gets a component id like any other, and names none
-    unless all ids of the component are null.
+    unless all ids of the component are null. Other columns are ignored.
     """
     rows = stored(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
     distinct = rows.groupBy("fp").agg(F.min("doc").alias("least"))
