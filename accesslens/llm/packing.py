@@ -33,7 +33,7 @@ END_OF_DOCUMENT = 1
 #: Texts are tokenized in groups of about this many characters.
 GROUP_CHARS = 500_000
 #: Words beyond this many are forgotten and tokenized again when met.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 200_000
 #: Slots that are listed together.
 SLOT_CHUNK = 10_000
 #: Control characters that Python splits words at and the tokenizer does not.
@@ -98,13 +98,17 @@ class WordTokenizer:
         self.parts = Parts(tokenizer)
         self.words = Words(self.parts)
 
+    def forget(self) -> None:
+        """Give the memory of known words back."""
+        self.words.clear()
+        self.parts.clear()
+
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, as little-endian unsigned 32-bit numbers."""
         if any(c in text for c in ODD_BLANKS):
             return self.parts.encode(text)
-        for known in (self.words, self.parts):
-            if len(known) > KNOWN_WORDS:
-                known.clear()
+        if len(self.words) > KNOWN_WORDS or len(self.parts) > KNOWN_WORDS:
+            self.forget()
         if text.isascii():
             text = text.lower()  # fewer words to know
         return b"".join(map(self.words.__getitem__, text.split()))
@@ -112,7 +116,7 @@ class WordTokenizer:
 
 @lru_cache(maxsize=1)
 def _from_shared(shared) -> WordTokenizer:
-    """The worker's tokenizer; it keeps the words it knows from task to task."""
+    """The worker's tokenizer, built once from the broadcast definition."""
     return WordTokenizer(shared.value)
 
 
@@ -143,6 +147,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, most: int = 4096, id_c
                     [batch.column(0).take(of), piece.cast(pa.int32()), start, length, pa.array(ids, pa.binary())],
                     [id_col, "piece", "start", "length", "ids"],
                 )
+        tokenizer.forget()  # the worker goes on to other tasks
 
     source = docs.select(F.col(id_col), F.col(text_col).cast("string"))
     return source.mapInArrow(run, f"`{id_col}` {source.dtypes[0][1]}, piece int, start long, length long, ids binary")
@@ -215,4 +220,5 @@ def pack(pieces: DataFrame, order_by: list[str], capacity: int = 4096) -> DataFr
     nth = F.row_number().over(Window.partitionBy("length", "share").orderBy(*order_by))
     ranked = dealt.withColumn("nth", nth).join(sizes.select("length", "share", "before"), ["length", "share"])
     ranked = ranked.withColumn("rank", F.col("before") + F.col("nth") - 1)
-    return ranked.join(slots, ["length", "rank"]).select(*pieces.columns, "sequence_id", "offset")
+    # There are as many slots as pieces, though the runs they are listed from look small to the planner.
+    return ranked.join(slots.hint("merge"), ["length", "rank"]).select(*pieces.columns, "sequence_id", "offset")
