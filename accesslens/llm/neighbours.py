@@ -51,6 +51,18 @@ def kd_leaves(points: np.ndarray, most: int = LEAF) -> list[np.ndarray]:
     return leaves
 
 
+def best_columns(scores: np.ndarray, names: np.ndarray, many: int) -> np.ndarray:
+    """For each row the columns of its highest scores; of equal ones those of the smallest names."""
+    top = np.argpartition(-scores, many - 1, axis=1)[:, :many]
+    picked = np.take_along_axis(scores, top, 1)
+    least = picked.min(1, keepdims=True)
+    # Where the lowest score picked also stands outside, its places go by name.
+    tied = np.flatnonzero(((scores == least).sum(1) > (picked == least).sum(1)) & np.isfinite(least[:, 0]))
+    if len(tied):
+        top[tied] = np.lexsort((names[tied], -scores[tied]), axis=1)[:, :many]
+    return top
+
+
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, longest: float, sure: float):
     """For each query the k best of one block: lists of ids and of scores, best first, ties to the smaller id.
 
@@ -59,8 +71,11 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
     _, first, same = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
-    by_vector = np.argsort(same.ravel(), kind="stable")  # rows of each distinct vector, smallest id first
-    copies = np.bincount(same.ravel())
+    # Distinct vectors are numbered in the order of their smallest ids, so that ties go to the smaller number.
+    renumbered = np.argsort(np.argsort(first))
+    first, same = np.sort(first), renumbered[same.ravel()]
+    by_vector = np.argsort(same, kind="stable")  # rows of each distinct vector, smallest id first
+    copies = np.bincount(same)
     begin = np.cumsum(copies) - copies
     distinct = vectors[first]
 
@@ -92,7 +107,7 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
             rows, members = active[leaf == at], leaves[at]
             scores = np.concatenate([best[rows], queries[rows] @ distinct[members].T], 1)
             names = np.concatenate([found[rows], np.broadcast_to(members, (len(rows), len(members)))], 1)
-            top = np.argpartition(-scores, want - 1, axis=1)[:, :want]
+            top = best_columns(scores, names, want)
             best[rows], found[rows] = np.take_along_axis(scores, top, 1), np.take_along_axis(names, top, 1)
 
     out_ids, out_scores = [], []
@@ -110,7 +125,7 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
 
 
 def nearest_neighbours(
-    vectors: DataFrame, is_query: Column, k: int = 20, sure: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding"
+    vectors: DataFrame, is_query: Column, k: int = 20, sure: float = 0.999, id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's k largest inner products.
 
@@ -119,6 +134,8 @@ def nearest_neighbours(
     zero, or hold null or non-finite components take no part, nor do null ids;
     vectors of different sizes do not meet. With fewer than k candidates all
     are returned. Scores are double-precision products of the stored vectors.
+    A row that stands there repeatedly is a candidate each time. Other columns
+    are ignored.
     """
     usable = F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"), is_query.alias("query"))
