@@ -5,6 +5,10 @@ encoded together: they are put into buckets by length, each bucket a padded
 matrix with a piece a row. In each round every row merges its leftmost pair of
 lowest rank, found by a hashed lookup of all neighbouring pairs at once; the
 row then closes the gap, and finished rows leave the matrix.
+
+Closing gaps takes time in proportion to a piece's length for every merge. The
+rare pieces of thousands of bytes are merged one pair at a time from a queue
+instead, in the same order.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +30,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 NONE = np.int64(2**62)
 #: Known pieces are forgotten beyond this many, and texts are encoded in groups of about this many characters, which bounds a worker's memory.
 KNOWN_PIECES, GROUP_CHARS = 400_000, 1_000_000
+#: Pieces of more bytes than this are merged from a queue.
+LONG_PIECE = 4096
 
 
 def read_ranks(path: str) -> list[tuple[bytes, int]]:
@@ -127,6 +134,27 @@ class ByteBpe:
                 ranks[line[last], side[last]] = NONE
         return out, out_lengths
 
+    def merge_queued(self, piece: bytes) -> list[int]:
+        """The ids of one long piece: pairs wait in a queue by rank, then place."""
+        ids, parts = self.ids, [bytes([b]) for b in piece]
+        after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
+        queue = [(rank, at) for at, pair in enumerate(zip(parts, parts[1:])) if (rank := ids.get(b"".join(pair))) is not None]
+        heapify(queue)
+        while queue:
+            rank, at = heappop(queue)
+            right = after[at]
+            if not parts[at] or right == len(parts) or ids.get(parts[at] + parts[right]) != rank:
+                continue  # a part of this pair has been merged since
+            parts[at] += parts[right]
+            parts[right] = b""
+            after[at] = after[right]
+            if after[at] < len(parts):
+                before[after[at]] = at
+            for left in (before[at], at):
+                if left >= 0 and after[left] < len(parts) and (rank := ids.get(parts[left] + parts[after[left]])) is not None:
+                    heappush(queue, (rank, left))
+        return [ids[p] for p in parts if p]
+
     def _forget(self) -> None:
         self.known.clear()
         self.flat = np.zeros(0, np.int32)
@@ -142,7 +170,9 @@ class ByteBpe:
         whole = np.array([self.ids.get(b, -1) for b in raw], np.int64)
         for i in np.flatnonzero(whole >= 0):
             ids[i] = whole[i : i + 1].astype(np.int32)
-        order = np.flatnonzero(whole < 0)
+        for i in np.flatnonzero((whole < 0) & (size > LONG_PIECE)):
+            ids[i] = np.array(self.merge_queued(raw[i]), np.int32)
+        order = np.flatnonzero((whole < 0) & (size <= LONG_PIECE))
         order = order[np.argsort(size[order], kind="stable")]
         while len(order):
             # A bucket holds lengths up to a quarter above its shortest, and a bounded number of cells.
@@ -235,7 +265,8 @@ def encode(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: st
 
 
 def decode(encoded: DataFrame, rank_file: str, ids_col: str = "ids") -> DataFrame:
-    """``encoded`` with ``decoded``, the bytes of each row's ids (empty for null or no ids)."""
+    """``encoded`` with ``decoded``, the bytes of each row's ids (empty for null or no ids); it replaces a column of that name."""
+    encoded = encoded.drop("decoded")
     shared = encoded.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
 
     def run(batches):
