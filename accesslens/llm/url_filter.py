@@ -24,7 +24,7 @@ from accesslens.session import stored
 
 GRAM, BUCKETS = 3, 1024
 #: The model is fitted on at most this many addresses of each verdict.
-SAMPLE_PER_VERDICT = 1000
+ADDRESSES_PER_VERDICT = 1000
 
 
 class Rule(NamedTuple):
@@ -65,10 +65,10 @@ def gram_buckets(host: Column, path: Column) -> Column:
     """The buckets of all character n-grams; those of host and path are told apart."""
     def buckets(text: Column, part: int) -> Column:
         marked = F.concat(F.lit("^"), text, F.lit("$"))
-        last = F.greatest(F.length(marked) - GRAM + 1, F.lit(1))
-        return F.transform(
-            F.sequence(F.lit(1), last), lambda i: F.pmod(F.xxhash64(F.lit(part), F.substring(marked, i, F.lit(GRAM))), F.lit(BUCKETS)).cast("int")
-        )
+        # A look ahead takes no characters, so the next match starts one further on.
+        grams = F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{GRAM}}}))"), 1)
+        grams = F.when(F.size(grams) == 0, F.array(marked)).otherwise(grams)
+        return F.transform(grams, lambda g: F.pmod(F.xxhash64(F.lit(part), g), F.lit(BUCKETS)).cast("int"))
 
     return F.concat(buckets(host, 0), buckets(path, 1))
 
@@ -76,24 +76,24 @@ def gram_buckets(host: Column, path: Column) -> Column:
 def fit_url_model(labelled: DataFrame) -> UrlModel:
     """Logistic regression on ``host``, ``path`` and ``verdict``.
 
-    Uses at most ``SAMPLE_PER_VERDICT`` different addresses a verdict, first in
+    Uses at most ``ADDRESSES_PER_VERDICT`` different addresses a verdict, first in
     the order of a hash. With one verdict or none there is nothing to tell apart, and the
     model follows the one there is, or allows.
     """
     order = F.xxhash64("host", "path")
     labelled = labelled.select("host", "path", "verdict").distinct()
-    parts = [labelled.where(F.col("verdict") == v).orderBy(order, "host", "path").limit(SAMPLE_PER_VERDICT) for v in ("allow", "block")]
+    parts = [labelled.where(F.col("verdict") == v).orderBy(order, "host", "path").limit(ADDRESSES_PER_VERDICT) for v in ("allow", "block")]
     held = F.array_repeat(F.lit(0.0), BUCKETS)
     grams = F.array_distinct(gram_buckets(F.col("host"), F.col("path")))
     features = F.transform(held, lambda x, i: F.when(F.array_contains("grams", i), 1.0).otherwise(0.0))
-    sample = stored(
+    known = stored(
         parts[0].union(parts[1]).select((F.col("verdict") == "block").cast("double").alias("label"), grams.alias("grams")).coalesce(1),
-        "url-sample",
+        "url-training-rows",
     )
-    labels = {r["label"] for r in sample.select("label").distinct().collect()}
+    labels = {r["label"] for r in known.select("label").distinct().collect()}
     if len(labels) < 2:
         return UrlModel([0.0] * BUCKETS, 1.0 if labels == {1.0} else -1.0)
-    model = LogisticRegression(regParam=1e-3, maxIter=40, standardization=False).fit(sample.select("label", array_to_vector(features).alias("features")))
+    model = LogisticRegression(regParam=1e-3, maxIter=40, standardization=False).fit(known.select("label", array_to_vector(features).alias("features")))
     return UrlModel([float(w) for w in model.coefficients], float(model.intercept))
 
 
