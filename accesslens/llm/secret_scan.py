@@ -18,6 +18,7 @@ import hashlib
 import re
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ BASE = (
 )
 WIDER = (
     ("private_key", re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]+-----END [A-Z ]{0,20}PRIVATE KEY-----"), 0, 80),
-    ("web_token", re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"), 0, 30),
+    ("web_token", re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+"), 0, 30),
     ("address", re.compile(r"://[^\s/:@]{1,64}:([^\s/:@]{6,128})@"), 1, 6),
     ("bearer", re.compile(r"[Bb]earer ([A-Za-z0-9+/_.=-]{16,})"), 1, 16),
 )
@@ -109,8 +110,18 @@ def scan_secrets(
     )
 
 
+def mask_spans(text: str, spans: list[tuple[int, int]], mask: str) -> str:
+    """The text with every span replaced; spans come in order, and those that overlap are masked as one."""
+    parts, done = [], 0
+    for at, end in spans:
+        if at >= done or not parts:
+            parts += text[done:at], mask
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
+
+
 def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mask``; all rows and other columns stay.
+    """``docs`` with every secret in ``text`` replaced by ``mask``; all rows and other columns stay, whatever their names.
 
     Each row is masked by the spans of its own text, also where ids repeat or are missing.
     """
@@ -118,17 +129,17 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     found = scan_secrets(docs.select(row.alias("found_in"), "doc_id", "text", "source"), "found_in", repository_col="doc_id")
     found = found.where(F.size("found") > 0).select("found_in", F.explode("found").alias("s"))
     spans = stored(found.groupBy("found_in").agg(F.array_sort(F.collect_set(F.struct("s.at", "s.end"))).alias("found_spans")), "secret-spans")
-    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("done"))
-    piece = lambda a, b: F.substring(F.col("text"), (a + 1).cast("int"), F.greatest(b - a, F.lit(0)).cast("int"))
-    # Overlapping spans are masked as one.
-    step = lambda acc, s: F.when(s["end"] <= acc["done"], acc).otherwise(
-        F.struct(
-            F.when((s["at"] < acc["done"]) & (acc["done"] > 0), acc["text"])
-            .otherwise(F.concat(acc["text"], piece(acc["done"], s["at"]), F.lit(mask))).alias("text"),
-            s["end"].alias("done"),
-        )
-    )
-    rest = lambda acc: F.concat(acc["text"], F.substring(F.col("text"), (acc["done"] + 1).cast("int"), F.length("text")))
-    masked = F.when(F.col("found_spans").isNull(), F.col("text")).otherwise(F.aggregate("found_spans", start, step, rest))
-    joined = docs.join(spans, row == spans["found_in"], "left")
-    return joined.select(*[masked.alias("text") if c == "text" else docs[c] for c in docs.columns])
+    at = docs.columns.index("text")
+
+    def run(batches):
+        for batch in batches:
+            *columns, own = batch.columns
+            some = own.is_valid()
+            if pc.any(some).as_py():
+                texts = zip(columns[at].filter(some), own.filter(some))
+                masked = [mask_spans(t.as_py(), [(s["at"], s["end"]) for s in found.as_py()], mask) for t, found in texts]
+                columns[at] = pc.replace_with_mask(columns[at], some, pa.array(masked, columns[at].type))
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
+
+    joined = docs.join(spans, row == spans["found_in"], "left").select(*[docs[c] for c in docs.columns], spans["found_spans"])
+    return joined.mapInArrow(run, docs.schema)
