@@ -12,11 +12,12 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.llm.byte_bpe import text_groups
-from accesslens.llm.subwords import WordValues, labelled_sample, subwords
+from accesslens.llm.subwords import WordValues, training_rows, subwords
 
 #: Language codes by family. A language not listed is a family of its own.
 FAMILIES = {
@@ -26,7 +27,7 @@ FAMILIES = {
 }
 SIZES, BUCKETS = (1, 2, 3), 4096
 #: The classifier is fitted on at most this many documents of each language, of at most this many characters on average.
-SAMPLE_PER_LANGUAGE, SAMPLE_CHARS = 500, 20_000
+ROWS_PER_LANGUAGE, ROW_CHARS = 500, 20_000
 UNKNOWN = "und"
 
 
@@ -104,9 +105,9 @@ class LanguageModel:
 
 
 def fit(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel | None:
-    """Fit on a bounded sample of the rows that ``learn_from`` holds for; None without labelled text."""
+    """Fit on a bounded number of the rows that ``learn_from`` holds for; None without labelled text."""
     labelled = docs.where(learn_from).select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"), F.col(lang_col).alias("label"))
-    rows = [r for r in labelled_sample(labelled, SAMPLE_PER_LANGUAGE, SAMPLE_CHARS, r"\p{L}") if letters(r.text)]
+    rows = [r for r in training_rows(labelled, ROWS_PER_LANGUAGE, ROW_CHARS, r"\p{L}") if letters(r.text)]
     return LanguageModel([r.text for r in rows], [r.label for r in rows]) if rows else None
 
 
@@ -153,19 +154,24 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str
     return source.mapInArrow(run, f"`{id_col}` {source.dtypes[0][1]}, lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
-    """``docs`` without null texts and those without a letter; all columns as they were.
+def keep_identified(docs: DataFrame, model: LanguageModel | None, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """``docs`` without null texts and those without a letter, and with a language wherever it was missing.
 
-    A text with letters stays whatever the model says of it, and without a model.
+    A null ``lang_col`` gets the model's prediction, if it has one; all other
+    values stay as they were. A text with letters stays whatever the model says
+    of it, and without a model.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    at = docs.columns.index(text_col)
+    at, lang_at = docs.columns.index(text_col), docs.columns.index(lang_col)
 
     def run(batches):
         identify = Identifier(shared.value)
         for batch in batches:
-            texts = batch.column(at)
+            texts, columns = batch.column(at), batch.columns
             langs, _ = identify(texts)
-            yield batch.filter(pa.array([lang != UNKNOWN or has_letter(t.as_py()) for lang, t in zip(langs, texts)], pa.bool_()))
+            known = pa.array([None if lang == UNKNOWN else lang for lang in langs], columns[lang_at].type)
+            columns[lang_at] = pc.coalesce(columns[lang_at], known)
+            keep = pa.array([lang != UNKNOWN or has_letter(t.as_py()) for lang, t in zip(langs, texts)], pa.bool_())
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names).filter(keep)
 
     return docs.mapInArrow(run, docs.schema)

@@ -65,14 +65,14 @@ class WordValues:
         return np.fromiter((codes[w] for text in texts for w in text), np.int64)
 
 
-def labelled_sample(docs: DataFrame, per_label: int, max_chars: int, usable: str, labels: DataFrame | None = None) -> list[Row]:
+def training_rows(docs: DataFrame, per_label: int, max_chars: int, usable: str, labels: DataFrame | None = None) -> list[Row]:
     """Rows ``doc``, ``label``, ``text`` to fit a model on, for the driver.
 
     Of each label at most ``per_label`` documents in which the pattern
     ``usable`` is found: those of up to ``max_chars`` characters first, in the
     order of a hash of the id, then longer ones, shortest first, as long as the
     label's texts have no more than ``per_label`` times ``max_chars`` characters
-    together. So the sample is bounded at any size of the corpus, and the same
+    together. So their number is bounded at any size of the corpus, and the same
     on every run. An id that stands there repeatedly counts once, with its
     shortest text.
 
@@ -84,7 +84,7 @@ def labelled_sample(docs: DataFrame, per_label: int, max_chars: int, usable: str
     # Shares follow the order of choice: hashes first, then lengths beyond ``max_chars``.
     beyond = F.floor(LABEL_SHARES * (1 + F.log2(F.col("chars") / max_chars)))
     share = F.when(F.col("chars") <= max_chars, F.pmod(F.xxhash64("doc"), F.lit(LABEL_SHARES))).otherwise(beyond)
-    ranked = stored(once.select("doc", "least.*").withColumn("share", share), "sample-shares")
+    ranked = stored(once.select("doc", "least.*").withColumn("share", share), "training-shares")
     # Only the first shares that hold enough are sorted, so that no task gets a whole label.
     earlier = Window.partitionBy("label").orderBy("share").rowsBetween(Window.unboundedPreceding, -1)
     shares = ranked.groupBy("label", "share").count().withColumn("before", F.coalesce(F.sum("count").over(earlier), F.lit(0)))

@@ -21,14 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.llm.byte_bpe import text_groups
-from accesslens.llm.subwords import WordValues, labelled_sample, subwords
+from accesslens.llm.subwords import WordValues, training_rows, subwords
 
 #: Punctuation that is no part of a word it stands around.
 AROUND = ".,;:!?\"'()[]{}<>|%&$#*"
 SIZES, BUCKETS, DIMENSIONS = (3, 4, 5), 1 << 16, 4
 PASSAGE_WORDS = 2
 #: The model is fitted on at most this many documents of each label, of at most this many characters on average.
-SAMPLE_PER_LABEL, SAMPLE_CHARS = 2_500, 6_000
+ROWS_PER_LABEL, ROW_CHARS = 2_500, 6_000
 #: Steps of the fit, how sharply the soft maximum picks the worst passage, and the pull of n-gram vectors to zero.
 STEPS, SHARPNESS, DECAY = 60, 2.0, 1e-5
 
@@ -90,10 +90,10 @@ class ToxicityModel:
 
 
 def fit(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel | None:
-    """Fit on a bounded sample of the labelled documents that ``learn_from`` (a condition on labels) holds for; None without both labels."""
+    """Fit on a bounded number of the labelled documents that ``learn_from`` (a condition on labels) holds for; None without both labels."""
     labels = labels.where(learn_from).select(F.col(id_col).alias("doc"), F.col(label_col).alias("label"))
     texts, word = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")), rf"(?U)[^\s{re.escape(AROUND)}]"
-    rows = [r for r in labelled_sample(texts, SAMPLE_PER_LABEL, SAMPLE_CHARS, word, labels) if r.text.strip()]
+    rows = [r for r in training_rows(texts, ROWS_PER_LABEL, ROW_CHARS, word, labels) if r.text.strip()]
     return ToxicityModel([r.text for r in rows], [r.label for r in rows]) if {r.label for r in rows} == {0, 1} else None
 
 

@@ -131,11 +131,11 @@ def test_url_model_judges_unseen_addresses(spark):
     assert shop > 0.5 > paper
 
 
-def test_url_sample_holds_different_addresses(spark):
+def test_url_training_rows_are_different_addresses(spark):
     rows = [(f"h{i % 2}.example", f"/{'shop' if i % 2 else 'docs'}/{i}", "block" if i % 2 else "allow") for i in range(60)]
     often = min(rows[1::2], key=lambda r: spark.range(1).select(F.xxhash64(F.lit(r[0]), F.lit(r[1]))).first()[0])
     labelled = spark.createDataFrame(rows, "host string, path string, verdict string")
-    copies = spark.createDataFrame([often], labelled.schema).join(spark.range(2 * url_filter.SAMPLE_PER_VERDICT)).drop("id")
+    copies = spark.createDataFrame([often], labelled.schema).join(spark.range(2 * url_filter.ADDRESSES_PER_VERDICT)).drop("id")
     assert url_filter.fit_url_model(labelled.union(copies)).weights == pytest.approx(url_filter.fit_url_model(labelled).weights, abs=1e-6)
 
 
@@ -192,6 +192,41 @@ def test_neighbours_against_brute_force(spark):
     assert set(found) == {int(q) for q in ids if q % 20 == 0} and hits >= 0.9 * 10 * len(found)
 
 
+def test_neighbours_of_whole_number_vectors_tie_by_id(spark):
+    x = np.random.default_rng(10).integers(-2, 3, (900, 4))
+    table = spark.createDataFrame([(i, [float(c) for c in v]) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = defaultdict(list)
+    for r in neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0, k=10).orderBy("rank").collect():
+        got[r["query_id"]].append(r["vec_id"])
+    some, ids = x.any(1), np.arange(len(x))
+    want = {q: [int(i) for i in np.lexsort((ids, -(x @ x[q]))) if i != q and some[i]][:10] for q in range(0, 900, 20) if some[q]}
+    assert got == want
+
+
+def test_long_pieces_take_the_same_merges():
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    bpe = byte_bpe.ByteBpe(byte_bpe.read_ranks(ranks))
+    rng = np.random.default_rng(11)
+    for letters in ("ab", "etaoin", "the ing"):
+        piece = "".join(rng.choice(list(letters), 3000))
+        ids, _ = bpe.encode([piece.replace(" ", "")])
+        assert bpe.merge_queued(piece.replace(" ", "").encode()) == ids.tolist()
+
+
+def test_long_texts_take_time_in_proportion(spark):
+    """Made-up texts whose time once grew with the square of their length; each would take minutes then."""
+    word, tokens, path = "etaoinshrdlu" * 20_000, "eyJhbGciOiJIUzI1NiJ9" * 40_000, "/abc" * 50_000
+    secrets = "token: " + " token: ".join(f"abcdef{i}" for i in range(60_000))
+    docs = spark.createDataFrame([(1, word, "s"), (2, tokens, "s"), (3, secrets, "s")], "doc_id long, text string, source string")
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    assert {r["doc_id"]: bytes(r["decoded"]) for r in decoded.collect()}[1] == word.encode()
+    masked = {r["doc_id"]: r["text"] for r in secret_scan.mask_secrets(docs).collect()}
+    assert masked[1] == word and masked[3] == " ".join(["[secret]"] * 60_000)
+    pages = spark.createDataFrame([(1, "http://a.example" + path)], "page_id long, url string")
+    assert url_filter.filter_urls(pages, [url_filter.Rule("allow", "example/")]).first()["verdict"] == "allow"
+
+
 def made_up_docs(spark, n=400):
     """Texts of random syllables of four languages; some of them hold an insult, inflected at random."""
     rng = np.random.default_rng(4)
@@ -219,22 +254,30 @@ def test_language_of_held_out_texts(spark, docs):
     assert language_id.fit(known.where("false"), F.lit(True)) is None
 
 
+def test_missing_languages_are_filled_in(spark):
+    known, _ = made_up_docs(spark)
+    model = language_id.fit(known, F.lit(True))
+    missing = known.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, F.col("lang")))
+    kept = language_id.keep_identified(missing, model)
+    assert kept.columns == known.columns and kept.join(known, ["doc_id", "text", "lang"]).count() >= 395
+
+
 def test_texts_with_letters_stay_without_a_model(spark, docs):
     assert language_id.keep_identified(docs, None).count() == len(ODD) + 1 - 3
     undetermined = language_id.LanguageModel(["some words", "other words"], ["und", "und"])
     assert language_id.keep_identified(docs, undetermined).count() == len(ODD) + 1 - 3
 
 
-def test_sample_fills_up_with_long_texts_and_counts_an_id_once(spark):
+def test_training_rows_fill_up_with_long_texts_and_counts_an_id_once(spark):
     rows = [(i, "x" * (5 if i % 10 == 0 else 50 + i), "mixed") for i in range(100)]
     rows += [(100 + i, "y" * (30 + i), "long") for i in range(20)] + [(200, "z" * 5, "same")] * 50 + [(201, "z", "same"), (202, " ", "same"), (203, None, "same")]
     docs = spark.createDataFrame(rows, "doc long, text string, label string")
     want = [*range(0, 100, 10), *range(100, 106), 200, 201]  # 30 + ... + 35 characters are no more than 10 times 20
-    for sample in (
-        subwords.labelled_sample(docs, 10, 20, r"\p{L}"),
-        subwords.labelled_sample(docs.drop("label"), 10, 20, r"\p{L}", docs.select("doc", "label")),
+    for rows in (
+        subwords.training_rows(docs, 10, 20, r"\p{L}"),
+        subwords.training_rows(docs.drop("label"), 10, 20, r"\p{L}", docs.select("doc", "label")),
     ):
-        assert [r.doc for r in sample] == want
+        assert [r.doc for r in rows] == want
 
 
 def test_toxicity_of_held_out_texts(spark, docs):
