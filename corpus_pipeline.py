@@ -18,7 +18,7 @@ from accesslens.session import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language cannot be told: null texts and those without a letter."""
+    """Fill in missing languages; drop documents whose language cannot be told: null texts and those without a letter."""
     return language_id.keep_identified(docs, language_id.fit(docs, fold(4) != 2))
 
 
