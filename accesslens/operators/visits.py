@@ -15,6 +15,9 @@ What is left to order for a host grows with the time covered, not with traffic.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,22 +40,31 @@ def _slot(seconds: int) -> Column:
     return F.floor(F.col("at") / seconds).alias("slot")
 
 
-def visitor_sessions(lines: DataFrame) -> DataFrame:
-    """One row per session: host, session_start, session_end, requests, entry_endpoint, exit_endpoint.
-
-    Requests at the same second are in the order of their line_id.
-    """
+def slot_summaries(requests: DataFrame, *keys: str, gap: int = GAP_SECONDS) -> DataFrame:
+    """The keys, ``slot``, ``first`` and ``last`` request and number of ``requests`` of each slot of ``gap`` seconds."""
     request = F.struct("at", "line_id", "endpoint")
-    slots = _visits(lines).groupBy("host", _slot(GAP_SECONDS)).agg(
+    return requests.groupBy(*keys, _slot(gap)).agg(
         F.min(request).alias("first"), F.max(request).alias("last"), F.count(F.lit(1)).alias("requests")
     )
-    in_order = Window.partitionBy("host").orderBy("slot")
+
+
+def number_sessions(summaries: DataFrame, *keys: str, gap: int = GAP_SECONDS) -> DataFrame:
+    """Summaries that don't overlap in time, with the number of the ``session`` each belongs to."""
+    in_order = Window.partitionBy(*keys).orderBy("first.at")
     silence = F.col("first.at") - F.lag("last.at").over(in_order)
-    numbered = slots.withColumn("starts", (F.coalesce(silence, F.lit(GAP_SECONDS + 1)) > GAP_SECONDS).cast("int"))
-    numbered = numbered.withColumn("session", F.sum("starts").over(in_order))
-    sessions = numbered.groupBy("host", "session").agg(
+    starts = summaries.withColumn("starts", (F.coalesce(silence, F.lit(gap + 1)) > gap).cast("int"))
+    return starts.withColumn("session", F.sum("starts").over(in_order)).drop("starts")
+
+
+def merge_sessions(numbered: DataFrame, *keys: str) -> DataFrame:
+    """One row for each session: its first and last request and their number."""
+    return numbered.groupBy(*keys, "session").agg(
         F.min("first").alias("first"), F.max("last").alias("last"), F.sum("requests").alias("requests")
     )
+
+
+def session_report(sessions: DataFrame) -> DataFrame:
+    """host, session_start, session_end, requests, entry_endpoint, exit_endpoint of merged sessions."""
     return sessions.select(
         "host",
         F.timestamp_seconds("first.at").alias("session_start"),
@@ -63,6 +75,14 @@ def visitor_sessions(lines: DataFrame) -> DataFrame:
     )
 
 
+def visitor_sessions(lines: DataFrame) -> DataFrame:
+    """One row per session: host, session_start, session_end, requests, entry_endpoint, exit_endpoint.
+
+    Requests at the same second are in the order of their line_id.
+    """
+    return session_report(merge_sessions(number_sessions(slot_summaries(_visits(lines), "host"), "host"), "host"))
+
+
 def page_transitions(lines: DataFrame) -> DataFrame:
     """How often each endpoint follows another within a session: from_endpoint, to_endpoint, transitions, share.
 
@@ -117,3 +137,59 @@ def returning_visitors(lines: DataFrame) -> DataFrame:
     # On the first day all of them came.
     everyone = F.max("visitors").over(Window.partitionBy("first_day"))
     return came.withColumn("share", F.col("visitors") / everyone)
+
+
+def peak_concurrent_visits(lines: DataFrame) -> DataFrame:
+    """The most visits open at one instant on each server, and the first such instant: server, peak_visits, peak_at.
+
+    A server's visits are the sessions of its own requests. A visit is open
+    until ``GAP_SECONDS`` after its last request, as the next could still belong
+    to it. Openings and closings are summed for each second, then for each
+    hour, so a running total is never built over more than an hour's seconds
+    or a server's hours in one task.
+    """
+    reqs = parse.timed_requests(lines).withColumn("at", F.unix_seconds("requested_at"))
+    summaries = slot_summaries(one_per_line(reqs, "server", "host", "at", "endpoint"), "server", "host")
+    visits = merge_sessions(number_sessions(summaries, "server", "host"), "server", "host")
+    opens = F.struct(F.col("first.at").alias("at"), F.lit(1).alias("change"))
+    closes = F.struct((F.col("last.at") + GAP_SECONDS + 1).alias("at"), F.lit(-1).alias("change"))
+    changes = visits.select("server", F.explode(F.array(opens, closes)).alias("c")).groupBy("server", "c.at").agg(F.sum("c.change").alias("change"))
+    changes = stored(changes.withColumn("hour", F.floor(F.col("at") / 3600)), "visit-changes")
+
+    hours = changes.groupBy("server", "hour").agg(F.sum("change").alias("total"))
+    before = F.sum("total").over(Window.partitionBy("server").orderBy("hour")) - F.col("total")
+    within = F.sum("change").over(Window.partitionBy("server", "hour").orderBy("at"))
+    counted = changes.withColumn("within", within).join(hours.withColumn("before", before), ["server", "hour"])
+    peak = F.max(F.struct((F.col("before") + F.col("within")).alias("visits"), (-F.col("at")).alias("earliest")))
+    return counted.groupBy("server").agg(peak.alias("peak")).select(
+        "server", F.col("peak.visits").alias("peak_visits"), F.timestamp_seconds(-F.col("peak.earliest")).alias("peak_at")
+    )
+
+
+def visit_funnels(lines: DataFrame, funnels: dict[str, Sequence[str]]) -> DataFrame:
+    """How many visits reach each step of ordered paths: funnel, step (from 1), visits, share (of those that reach step 1).
+
+    ``funnels`` names lists of steps; a request fits a step if its endpoint
+    begins with the step's text. A visit reaches a step by a request that comes
+    after the one with which it reached the step before. The earliest such
+    request is a minimum, so however long a visit is, it is never sorted.
+    """
+    reqs = _visits(lines)
+    numbered = number_sessions(slot_summaries(reqs, "host"), "host").select("host", "slot", "session")
+    steps = [(name, i, text) for name, texts in funnels.items() for i, text in enumerate(texts, 1)]
+    fits = F.array(*[F.when(F.col("endpoint").startswith(text), F.struct(F.lit(name).alias("funnel"), F.lit(i).alias("step"))) for name, i, text in steps])
+    hits = reqs.select("host", _slot(GAP_SECONDS), F.struct("at", "line_id").alias("request"), F.explode(F.array_compact(fits)).alias("fit"))
+    hits = stored(hits.join(numbered, ["host", "slot"]).select("fit.*", "host", "session", "request"), "funnel-hits")
+
+    visit = ["funnel", "host", "session"]
+    reached, counts = None, []
+    for i in range(1, max(i for _, i, _ in steps) + 1):
+        own = hits.where(F.col("step") == i)
+        if reached is not None:
+            own = own.join(reached, visit).where(F.col("request") > F.col("reached"))
+        reached = stored(own.groupBy(*visit).agg(F.min("request").alias("reached")), "funnel-step")
+        counts.append(reached.groupBy("funnel").agg(F.count(F.lit(1)).alias("visits")).withColumn("step", F.lit(i)))
+    every = lines.sparkSession.createDataFrame([s[:2] for s in steps], "funnel string, step int")
+    found = every.join(reduce(DataFrame.unionByName, counts), ["funnel", "step"], "left").fillna(0, "visits")
+    first = F.max("visits").over(Window.partitionBy("funnel"))  # no later step is reached by more
+    return found.select("funnel", "step", "visits", F.when(first > 0, F.col("visits") / first).alias("share"))

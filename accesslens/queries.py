@@ -1,17 +1,21 @@
 """Named jobs over a folder of landing tables.
 
 Every function takes a SparkSession and the folder holding ``access_lines``,
-``log_files`` and ``report_settings`` as Parquet, and returns a DataFrame
-without running it (jobs that must write tables write them first and return
-what they stored, read back). These are the entry points a scheduler calls.
+``log_files`` and ``report_settings`` as Parquet, and returns a DataFrame.
+Jobs that write tables, and those that store intermediate results (such as the
+counts behind a ranking), run that part first; the rest runs when the result is
+read. These are the entry points a scheduler calls.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accesslens.operators import audit, dedupe, parse, ranking, reconcile, settings, sketches, visits
-from accesslens.plans import ingest, recovery, report_job, reports, upsert
+from accesslens.operators import (
+    audit, dedupe, error_bursts, network_groups, page_importance as importance, parse, ranking, reconcile, settings, sketches, templates,
+    traffic_hours, visits,
+)
+from accesslens.plans import ingest, recovery, report_job, reports, unique_visitors, upsert
 from accesslens.session import materialize, work_folder
 from accesslens.sinks import csv_reports
 from accesslens.sources import tables
@@ -199,6 +203,55 @@ def returning_visitors(spark: SparkSession, folder: str) -> DataFrame:
     return visits.returning_visitors(_lines(spark, folder))
 
 
+#: Paths through the site whose steps are counted, as beginnings of endpoints.
+FUNNELS = {"download": ("/search/", "/shop/", "/downloads/"), "read": ("/news/", "/blog/", "/events/")}
+
+
+def visit_funnels(spark: SparkSession, folder: str) -> DataFrame:
+    """How many visits reach each step on the way to a download or through the articles."""
+    return visits.visit_funnels(_lines(spark, folder), FUNNELS)
+
+
+def peak_concurrent_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """The most visits open at once on each server, and when."""
+    return visits.peak_concurrent_visits(_lines(spark, folder))
+
+
+def page_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly visits lead to each page."""
+    return importance.page_importance(visits.page_transitions(_lines(spark, folder)))
+
+
+def rolling_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct hosts of the 7 and 30 days up to each day, from stored daily summaries."""
+    path = work_folder(spark, "daily-visitors")
+    unique_visitors.add_visitors(spark, _lines(spark, folder), path)
+    return unique_visitors.rolling_unique_visitors(unique_visitors.read_summaries(spark, path))
+
+
+# Unusual traffic ----------------------------------------------------------
+
+
+def heavy_network_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts, domains and address ranges with at least 1% of a day's requests of their own."""
+    return network_groups.heavy_network_groups(_lines(spark, folder))
+
+
+def unusual_traffic_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours far from what is normal for a server at that hour of the week."""
+    return traffic_hours.unusual_traffic_hours(_lines(spark, folder))
+
+
+def errors_after_rotation(spark: SparkSession, folder: str) -> DataFrame:
+    """Bursts of server errors with the log file opened last before them."""
+    return error_bursts.errors_after_rotation(_lines(spark, folder), tables.log_files(spark, folder))
+
+
+def rejected_line_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """The shapes of rejected lines and how many lines each covers."""
+    return templates.rejected_line_templates(_lines(spark, folder))
+
+
 # Delivery -----------------------------------------------------------------
 
 
@@ -226,7 +279,7 @@ def reconcile_url_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_per_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct hosts and endpoints per day (HyperLogLog++, 1% rsd)."""
+    """Estimated distinct hosts and endpoints per day (HyperLogLog++, 0.4% rsd)."""
     reqs = parse.requests(_lines(spark, folder)).select("date", "host", "endpoint")
     return sketches.approx_distinct_per_day(reqs)
 

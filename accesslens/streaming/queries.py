@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from accesslens.plans.reports import DEFAULT_EXCLUDED_CODES, DEFAULT_TOP_N
 from accesslens.session import work_folder
 from accesslens.sources.tables import table_path
-from accesslens.streaming import error_rates, jobs
+from accesslens.streaming import error_rates, jobs, sessions
 
 
 def _stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,3 +77,10 @@ def stream_server_errors(spark: SparkSession, folder: str) -> DataFrame:
     out = work_folder(spark, "stream-server-errors")
     jobs.await_query(error_rates.start_server_errors(_stream(spark, folder), out))
     return error_rates.read_server_errors(spark, out)
+
+
+def stream_visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits closed while lines stream in, with those still open at the end of the stream."""
+    out = work_folder(spark, "stream-sessions")
+    jobs.await_query(sessions.start_visitor_sessions(_stream(spark, folder), out))
+    return sessions.read_closed_sessions(spark, out).unionByName(sessions.read_open_sessions(spark, out))

@@ -89,57 +89,54 @@ def test_null_value_is_an_empty_corrupt_line(spark):
     assert row["line_class"] == "corrupt"
 
 
-# Made-up requests with a tie in each report, both layouts and one excluded code: (host, endpoint, code, with protocol).
-SEVEN = [
-    ("a.example", "/map", "200", True),
-    ("a.example", "/map", "200", False),
-    ("a.example", "/faq", "404", False),
-    ("a.example", "/faq", "200", True),
-    ("b.example", "/news", "200", True),
-    ("b.example", "/news", "200", False),
-    ("c.example", "/jobs", "200", True),
+# Made-up traffic of three days: (day, host, endpoint, code, with protocol, how many such requests).
+TRAFFIC = [
+    ("28/Feb/2026", "cache.one.test", "/tiles/4", "200", True, 5),
+    ("28/Feb/2026", "desk.two.test", "/tiles/4", "304", True, 3),
+    ("28/Feb/2026", "desk.two.test", "/login", "200", False, 2),
+    ("28/Feb/2026", "10.8.0.3", "/login", "503", False, 4),
+    ("01/Mar/2026", "10.8.0.3", "/feed?x=1,2", "200", True, 1),
+    ("01/Mar/2026", "CACHE.one.test", "/feed", "200", False, 1),
+    ("01/Mar/2026", "cache.one.test", "/feed", "400", True, 1),
+    ("02/Mar/2026", "desk.two.test", "/tiles/4", "304", False, 6),
 ]
 
 
-def _seven(spark):
+def _traffic(spark):
     values = []
-    for host, endpoint, code, protocol in SEVEN:
-        request = f"GET {endpoint} HTTP/1.0" if protocol else f"GET {endpoint}"
-        values.append(f'{host} - - [02/Mar/2026:13:32:20 +0100] "{request}" {code} 1204')
+    for day, host, endpoint, code, protocol, times in TRAFFIC:
+        request = f"GET {endpoint} HTTP/2" if protocol else f"GET {endpoint}"
+        values += [f'{host} - - [{day}:06:0{i}:00 +0000] "{request}" {code} {i}' for i in range(times)]
     return spark.createDataFrame([(v,) for v in values], "value STRING")
 
 
-def test_seven_line_visitors(spark):
-    rows = reports.top_visitors(_seven(spark), n=2).collect()
-    assert sorted((r["host"], r["date"], r["count"], r["dense_rank"]) for r in rows) == [
-        ("a.example", "02/Mar/2026", 4, 1),
-        ("b.example", "02/Mar/2026", 2, 2),
-    ]
+def _ranked(report, key):
+    return sorted((r["date"], r["dense_rank"], r[key], r["count"]) for r in report.collect())
 
 
-def test_seven_line_urls_with_exclusions(spark):
-    rows = reports.top_urls(_seven(spark), n=2, exclude_codes=("404", "400")).collect()
-    got = {(r["endpoint"], r["count"], r["dense_rank"]) for r in rows}
-    assert got == {
-        ("/map", 2, 1),
-        ("/news", 2, 1),
-        ("/faq", 1, 2),
-        ("/jobs", 1, 2),
-    }
+def test_visitors_of_both_layouts_share_ranks_within_their_day(spark):
+    assert _ranked(reports.top_visitors(_traffic(spark), n=2), "host") == [
+        # Hosts are exact text, so the one in capitals is another; all three of the day tie.
+        ("01/Mar/2026", 1, "10.8.0.3", 1), ("01/Mar/2026", 1, "CACHE.one.test", 1), ("01/Mar/2026", 1, "cache.one.test", 1),
+        ("02/Mar/2026", 1, "desk.two.test", 6),
+        ("28/Feb/2026", 1, "cache.one.test", 5), ("28/Feb/2026", 1, "desk.two.test", 5), ("28/Feb/2026", 2, "10.8.0.3", 4),
+    ]
 
 
-def test_seven_line_urls_without_exclusions(spark):
-    rows = reports.top_urls(_seven(spark), n=2, exclude_codes=()).collect()
-    got = {(r["endpoint"], r["count"], r["dense_rank"]) for r in rows}
-    assert got == {
-        ("/map", 2, 1),
-        ("/faq", 2, 1),
-        ("/news", 2, 1),
-        ("/jobs", 1, 2),
-    }
+@pytest.mark.parametrize(
+    "codes, want",
+    [
+        (("304", "400"), [("01/Mar/2026", 1, "/feed", 1), ("01/Mar/2026", 1, "/feed?x=1,2", 1), ("28/Feb/2026", 1, "/login", 6)]),
+        ((), [("01/Mar/2026", 1, "/feed", 2), ("02/Mar/2026", 1, "/tiles/4", 6), ("28/Feb/2026", 1, "/tiles/4", 8)]),
+        # No code is a prefix or a number: only equal text is left out.
+        (("20", "0304", "503"), [("01/Mar/2026", 1, "/feed", 2), ("02/Mar/2026", 1, "/tiles/4", 6), ("28/Feb/2026", 1, "/tiles/4", 8)]),
+    ],
+)
+def test_excluded_codes_change_which_url_leads(spark, codes, want):
+    assert _ranked(reports.top_urls(_traffic(spark), n=1, exclude_codes=codes), "endpoint") == want
 
 
 def test_invalid_top_n_is_an_error(spark):
     for bad in (0, -1, 2.5, "10", True):
         with pytest.raises(ValueError):
-            reports.top_visitors(_seven(spark), n=bad)
+            reports.top_visitors(_traffic(spark), n=bad)

@@ -8,6 +8,7 @@ from support import assert_same_rows, data_dir, duckdb_rows
 from accesslens import queries as q
 from accesslens.plans import landing_sql as ls
 from accesslens.plans import reports_sql as rs
+from accesslens.plans import traffic_sql as ts
 from accesslens.plans import visits_sql as vs
 from accesslens.streaming import queries as sq
 
@@ -58,6 +59,12 @@ CASES = {
     "bytes_served_per_day": (q.bytes_served_per_day, vs.BYTES_SERVED_PER_DAY_SQL),
     "report_corrections": (q.report_corrections, vs.REPORT_CORRECTIONS_SQL),
     "recover_rejected_requests": (q.recover_rejected_requests, vs.RECOVERED_REQUESTS_SQL),
+    "visit_funnels": (q.visit_funnels, ts.VISIT_FUNNELS_SQL),
+    "peak_concurrent_visits": (q.peak_concurrent_visits, ts.PEAK_CONCURRENT_VISITS_SQL),
+    "unusual_traffic_hours": (q.unusual_traffic_hours, ts.UNUSUAL_TRAFFIC_HOURS_SQL),
+    "errors_after_rotation": (q.errors_after_rotation, ts.ERRORS_AFTER_ROTATION_SQL),
+    "rejected_line_templates": (q.rejected_line_templates, ts.REJECTED_LINE_TEMPLATES_SQL),
+    "stream_visitor_sessions": (sq.stream_visitor_sessions, ts.SESSIONS_IN_TIME_SQL),
     "stream_server_errors": (sq.stream_server_errors, vs.SERVER_ERRORS_SQL),
     "stream_top_visitors": (sq.stream_top_visitors, rs.TOP_VISITORS_SQL),
     "stream_top_urls": (sq.stream_top_urls, rs.TOP_URLS_SQL),
