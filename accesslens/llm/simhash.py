@@ -61,26 +61,19 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 3) -> DataFrame:
     """All pairs ``a`` < ``b`` of the distinct fingerprints ``fp`` that differ in at most ``max_bits`` (3 or fewer) bits."""
     if not 0 <= max_bits <= 3:
         raise ValueError("two halves find links of at most 3 differing bits")
-    half = lambda h: F.shiftrightunsigned("fp", 32 * h).bitwiseAND(0xFFFFFFFF)
-
-    def keys(h: int, rest: Column, variant: int, widths: tuple[int, ...]) -> list[Column]:
-        """A key for each segment of the other half: 32 bits of this half, 11 of the segment, and the numbers of variant and segment."""
-        found, at = [], 0
-        for i, width in enumerate(widths):
-            segment = F.shiftrightunsigned(half(1 - h), at).bitwiseAND((1 << width) - 1)
-            found.append(rest + segment * (1 << 32) + ((variant * 4 + i) << 43))
-            at += width
-        return found
-
-    # An equal half leaves three bits to the other one, so one of its four segments is equal; a half that
-    # differs in one bit leaves two, so one of three is.
-    whole = [F.struct(k.alias("key"), F.lit(-1).alias("bit")) for h in (0, 1) for k in keys(h, half(h), 64 + h, (8, 8, 8, 8))]
-    wild = [
-        F.struct(k.alias("key"), F.shiftrightunsigned("fp", b).bitwiseAND(1).cast("int").alias("bit"))
-        for b in range(64)
-        for k in keys(b // 32, half(b // 32).bitwiseAND(0xFFFFFFFF ^ (1 << b % 32)), b, (11, 11, 10))
-    ]
-    index = distinct.select("fp", F.explode(F.array(*whole, *wild)).alias("k")).select("fp", "k.*")
+    # Variants 0 to 63 leave that bit out of its half; 64 and 65 are the whole halves. An equal half leaves three
+    # bits to the other one, so one of its four segments is equal; a half that differs in one bit leaves two, so one
+    # of three is. The key holds 32 bits of the half, up to 11 of the segment, and the numbers of variant and segment.
+    variants = distinct.select("fp", F.explode(F.expr("sequence(0, 65)")).alias("variant")).selectExpr(
+        "fp", "variant", "IF(variant < 64, variant div 32, variant - 64) AS h", "IF(variant < 64, 11, 8) AS width",
+        "IF(variant < 64, CAST(shiftrightunsigned(fp, variant) & 1 AS INT), -1) AS bit",
+    ).selectExpr(
+        "fp", "variant", "width", "bit", "shiftrightunsigned(fp, 32 * (1 - h)) & 4294967295L AS other",
+        "shiftrightunsigned(fp, 32 * h) & 4294967295L & IF(bit < 0, -1L, ~shiftleft(1L, variant % 32)) AS rest",
+        "explode(sequence(0, IF(bit < 0, 3, 2))) AS segment",
+    )
+    shared = "rest | shiftleft(shiftrightunsigned(other, width * segment) & (shiftleft(1L, width) - 1), 32)"
+    index = variants.selectExpr("fp", "bit", f"{shared} | shiftleft(CAST(4 * variant + segment AS BIGINT), 43) AS key")
     left = index.where("bit < 1").select(F.col("fp").alias("a"), "key", "bit")
     right = index.where("bit <> 0").select(F.col("fp").alias("b"), "key")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
