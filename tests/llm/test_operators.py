@@ -174,7 +174,8 @@ def test_masking_of_rows_that_share_an_id_or_have_none(spark):
     assert values(secret_scan.mask_secrets(docs), "doc_id", "text") == sorted([(i, t) for i in (None, 7) for t in want], key=repr)
 
 
-def test_neighbours_against_brute_force(spark):
+def test_neighbours_against_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 100)
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in rng.normal(size=16)]) for i in range(600)]
     rows += [(i, rows[40][1]) for i in range(600, 660)]  # one vector many times
@@ -192,7 +193,24 @@ def test_neighbours_against_brute_force(spark):
     assert set(found) == {int(q) for q in ids if q % 20 == 0} and hits >= 0.9 * 10 * len(found)
 
 
-def test_neighbours_of_whole_number_vectors_tie_by_id(spark):
+def test_a_query_visits_only_cells_that_may_hold_a_better_one():
+    rng = np.random.default_rng(13)
+    centres = rng.normal(size=(16, 12))
+    centres *= 30 / np.sqrt((centres**2).sum(1, keepdims=True))
+    x = np.repeat(centres, 100, 0) + 0.1 * rng.normal(size=(1600, 12))
+    longest = np.sqrt((x**2).sum(1).max())
+    points = neighbours.project(x, longest)
+    cells = neighbours.Cells.fit(points, 16)
+    home = cells.find(points)
+    assert (cells.low[home] <= points).all() and (points <= cells.high[home]).all() and np.bincount(home).min() >= 50
+    queries, scale = neighbours.project_queries(x[::20], longest)
+    kth = np.sort(x[::20] @ x.T, 1)[:, -10]
+    near = cells.gaps(queries) <= (neighbours.chi_square_quantile(0.999) * (2 * longest**2 - 2 * scale * kth))[:, None]
+    assert near.mean() < 0.3
+
+
+def test_neighbours_of_whole_number_vectors_tie_by_id(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 200)
     x = np.random.default_rng(10).integers(-2, 3, (900, 4))
     table = spark.createDataFrame([(i, [float(c) for c in v]) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
     got = defaultdict(list)
