@@ -6,8 +6,8 @@ from its recount shows traffic the report left out.
 
 Both recounts count first and join last: lines are de-duplicated on
 ``line_id``, their keys counted with a partial step before the shuffle, and only
-the counts meet the report, on exact keys. No hot host or common word travels
-uncounted.
+the counts meet the report, on exact keys. No hot host travels uncounted. Of the
+words of a line only those that the report names are looked at further.
 """
 
 from __future__ import annotations
@@ -74,9 +74,11 @@ def reconcile_url_report(report: DataFrame, lines: DataFrame) -> DataFrame:
     raw_count counts distinct lines of the row's bracketed day text that
     mention the endpoint after a space and before a space or a double quote.
     """
-    mentions = _once(lines, "value").select(
+    named = report.select(F.reverse("endpoint").alias("reversed_endpoint"), "date").distinct()
+    mentions = lines.select(
+        *(["line_id"] if "line_id" in lines.columns else []),
         L.raw_date("value").alias("date"),
         F.explode(reversed_endpoint_mentions("value")).alias("reversed_endpoint"),
-    )
-    counts = _count(mentions, "reversed_endpoint", "date").withColumn("endpoint", F.reverse("reversed_endpoint"))
-    return _flag(report, counts.drop("reversed_endpoint"), "endpoint")
+    ).join(named, ["reversed_endpoint", "date"], "left_semi")
+    counts = _count(_once(mentions, "reversed_endpoint", "date"), "reversed_endpoint", "date")
+    return _flag(report, counts.withColumn("endpoint", F.reverse("reversed_endpoint")).drop("reversed_endpoint"), "endpoint")

@@ -57,20 +57,31 @@ def run_report_job(
 
     Parameters are checked before anything is read: N must be a positive
     integer, both paths non-empty and no setting missing, else ``ValueError``.
-    Every output scans the log for itself and keeps only what it needs, so no
-    parsed log has to fit on the executors.
+    The log is read once for both reports and the class counts, and once more
+    for corrupt lines if they are written. Only counts are stored in between, so
+    no parsed log has to fit on the executors.
     """
     input_path = input_path if isinstance(input_path, str) or input_path is None else list(input_path)
     require_valid_parameters(n, input_path, output_dir, exclude_codes, write_corrupt_lines)
     lines = read_log_lines(spark, input_path)
-    visitors = reports.top_visitors(lines, n)
-    urls = reports.top_urls(lines, n, exclude_codes)
-    write_report(visitors, os.path.join(output_dir, "top_visitors"), "host", single_file, chronological)
-    write_report(urls, os.path.join(output_dir, "top_urls"), "endpoint", single_file, chronological)
+    # A line counts for its class; a request also for its host, and for its endpoint unless its code is left out.
+    counted = lambda of, key, date: F.struct(F.lit(of).alias("of"), F.col(key).alias("key"), date.alias("date"))
+    is_request = F.col("line_class").isin(*L.REQUEST_CLASSES)
+    counts_for = F.array(
+        counted("class", "line_class", F.lit(None).cast("string")),
+        F.when(is_request, counted("host", "host", F.col("date"))),
+        F.when(is_request & ~F.col("responseCode").isin(*map(str, exclude_codes)), counted("endpoint", "endpoint", F.col("date"))),
+    )
+    counted_lines = parse.classify(lines).select(F.explode(F.array_compact(counts_for)).alias("c")).select("c.*")
+    counts = stored(request_counts(counted_lines, "of", "key", "date"), "report-counts")
+    for report, key in (("top_visitors", "host"), ("top_urls", "endpoint")):
+        own = counts.where(F.col("of") == key).select(F.col("key").alias(key), "date", "count")
+        ranked = top_n(own, n, counts_are_stored=True)
+        write_report(ranked, os.path.join(output_dir, report), key, single_file, chronological)
     if write_corrupt_lines:
         write_corrupt(corrupt_line_table(lines), os.path.join(output_dir, "corrupt_lines"), single_file)
-    counts = {r["line_class"]: r["lines"] for r in reports.line_class_counts(lines).collect()}
-    return _class_count_frame(spark, counts)
+    classes = counts.where("of = 'class'").collect()
+    return _class_count_frame(spark, {r["key"]: r["count"] for r in classes})
 
 
 def read_report_outputs(

@@ -1,241 +1,39 @@
-"""Keep a stored request-count table current by merging batches of lines.
+"""Request counts kept current by merging batches of lines.
 
-A store is a folder of Parquet tables:
+The stored table holds, for each batch, the requests of its lines: line_id and
+the keys they count for. A batch is one partition, and merging it replaces that
+partition, so a replayed batch changes nothing. Readers count each line_id
+once, so neither does a line that several batches delivered. A late line counts
+for its old day like any other, and no other batch is read or written.
 
-- ``commits``: one row per merged batch (batch_id, version); written last, so
-  a merge that stops half way leaves nothing that readers or later merges see.
-- ``seen``: the line_ids already counted, with their batch and day text,
-  partitioned by day text. A re-delivered line parses to the same day, so the
-  check for earlier copies reads only the days a batch touches.
-- ``counts/version=<v>/date=<d>``: the counts of day ``d`` as of commit ``v``.
-  A commit writes only the days its batches touched.
-- ``days``: (date, version) for every day a commit wrote.
-
-The table is each day's counts from the latest committed version that wrote
-that day. Merging a set of batches: drop batches already committed (a replay
-changes nothing), parse their lines, keep each line_id once and only if no
-committed batch counted it, count per key, add to the current counts of the
-touched days (inserting new keys, increasing existing ones), write those days
-as the next version, record the new line_ids and the days, and commit. Late
-lines simply add to old days' counts.
+Batches don't depend on each other, so a run that has fallen behind merges all
+that wait in one write.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accesslens.operators.ranking import request_counts
 from accesslens.plans.reports import request_table
 from accesslens.sinks.tables import write_partitioned
 
-COMMITS_SCHEMA = "batch_id STRING, version BIGINT"
-SEEN_SCHEMA = "line_id BIGINT, batch_id STRING, date STRING"
-DAYS_SCHEMA = "date STRING, version BIGINT"
-
-
-class CountStore:
-    """A stored count table keyed by ``keys`` (e.g. host and date)."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        self.spark = spark
-        self.path = path
-        self.keys = list(keys)
-        if "date" not in self.keys:
-            raise ValueError("count keys must include the day text 'date'")
-        self.values = [k for k in self.keys if k != "date"]
-
-    # -- stored tables ------------------------------------------------------
-
-    def _read(self, name: str, schema: str) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(schema).parquet(os.path.join(self.path, name))
-        except AnalysisException:
-            return None
-
-    def commits(self) -> DataFrame:
-        found = self._read("commits", COMMITS_SCHEMA)
-        return found if found is not None else self.spark.createDataFrame([], COMMITS_SCHEMA)
-
-    def latest_version(self) -> int | None:
-        row = self.commits().agg(F.max("version").alias("v")).collect()[0]
-        return row["v"]
-
-    def _next_version(self) -> int:
-        """One more than any version committed or written by a stopped attempt.
-
-        A merge stopped after writing its days but before committing leaves
-        (date, version) rows of an uncommitted version; never reusing that
-        number keeps those rows pointing at nothing a later commit makes.
-        """
-        latest = self.latest_version() or 0
-        days = self._read("days", DAYS_SCHEMA)
-        if days is not None:
-            written = days.agg(F.max("version").alias("v")).collect()[0]["v"]
-            latest = max(latest, written or 0)
-        return latest + 1
-
-    def _current_days(self, commits: DataFrame) -> DataFrame | None:
-        """(date, version): the committed version holding each day's counts."""
-        days = self._read("days", DAYS_SCHEMA)
-        if days is None:
-            return None
-        committed = days.join(commits.select("version").distinct(), "version", "left_semi")
-        return committed.groupBy("date").agg(F.max("version").alias("version"))
-
-    def _counts(self, commits: DataFrame, days: DataFrame | None = None) -> DataFrame:
-        """Current counts, of the given days only when ``days`` (a date column) is passed.
-
-        Only the version folders that hold some wanted day are listed and read.
-        """
-        schema = ", ".join(f"{k} STRING" for k in self.values) + ", count BIGINT, version BIGINT, date STRING"
-        empty = self.spark.createDataFrame([], schema).drop("version")
-        current = self._current_days(commits)
-        if current is None:
-            return empty
-        if days is not None:
-            current = current.join(days, "date", "left_semi")
-        versions = sorted(r["version"] for r in current.select("version").distinct().collect())
-        if not versions:
-            return empty
-        root = os.path.join(self.path, "counts")
-        stored = (
-            self.spark.read.schema(schema)
-            .option("basePath", root)
-            .parquet(*[os.path.join(root, f"version={v}") for v in versions])
-        )
-        # An empty day text is stored as the default partition and read as null.
-        stored = stored.withColumn("date", F.coalesce("date", F.lit("")))
-        return stored.join(current, ["date", "version"], "left_semi").drop("version")
-
-    def table(self) -> DataFrame:
-        """The count table as of the latest commit (empty before the first)."""
-        return self._counts(self.commits()).select(*self.keys, "count")
-
-    # -- merging ------------------------------------------------------------
-
-    def merge(self, lines: DataFrame, batch_col: str = "batch_id") -> bool:
-        """Merge the batches in ``lines`` (a batch id per row) as one commit.
-
-        Returns False when every batch was already committed.
-        """
-        commits = self.commits()
-        pending = lines.join(commits.select(F.col("batch_id").alias(batch_col)), batch_col, "left_anti")
-        batch_ids = [r[batch_col] for r in pending.select(batch_col).distinct().collect()]
-        if not batch_ids:
-            return False
-        version = self._next_version()
-
-        reqs = request_table(pending, batch_col, *self.keys)
-        # Earlier batches are not in this merge, so a line is new when no
-        # committed batch saw it; copies inside the merge collapse to one row.
-        seen = self._read("seen", SEEN_SCHEMA)
-        if seen is not None:
-            # An empty day text is stored as the default partition.
-            seen = seen.withColumn("date", F.coalesce("date", F.lit("")))
-            counted = seen.join(commits.select("batch_id"), "batch_id", "left_semi")
-            reqs = reqs.join(counted.select("line_id", "date"), ["line_id", "date"], "left_anti")
-        first_seen = (
-            reqs.groupBy("line_id", *self.keys)
-            .agg(F.min(batch_col).alias("batch_id"))
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        delta = first_seen.groupBy(*self.keys).agg(F.count(F.lit(1)).alias("delta")).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        touched = delta.select("date").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            previous = self._counts(commits, touched)
-            merged = previous.join(delta, self.keys, "full").select(
-                *self.values,
-                (F.coalesce("count", F.lit(0)) + F.coalesce("delta", F.lit(0))).cast("bigint").alias("count"),
-                "date",
-            )
-            version_dir = os.path.join(self.path, "counts", f"version={version}")
-            write_partitioned(merged, version_dir, ["date"])
-            write_partitioned(
-                first_seen.select("line_id", "batch_id", "date"),
-                os.path.join(self.path, "seen"),
-                ["date"],
-                mode="append",
-            )
-            touched.withColumn("version", F.lit(version).cast("bigint")).write.mode("append").parquet(
-                os.path.join(self.path, "days")
-            )
-        finally:
-            for cached in (touched, delta, first_seen):
-                cached.unpersist()
-        self._commit(batch_ids, version)
-        return True
-
-    def compact(self) -> int | None:
-        """Write every day's current counts as one new version and return it.
-
-        After many merges a day's counts may sit in many version folders;
-        readers then open one. Earlier versions stay (nothing is deleted), and
-        the compacted version is committed under its own id, so later merges
-        and replays behave as before. Returns None for an empty store.
-        """
-        commits = self.commits()
-        current_days = self._current_days(commits)
-        if current_days is None or self.latest_version() is None:
-            return None
-        version = self._next_version()
-        current = self._counts(commits).select(*self.values, "count", "date")
-        write_partitioned(current, os.path.join(self.path, "counts", f"version={version}"), ["date"])
-        current_days.select("date", F.lit(version).cast("bigint").alias("version")).write.mode(
-            "append"
-        ).parquet(os.path.join(self.path, "days"))
-        self._commit([f"compaction-{version:08d}"], version)
-        return version
-
-    def _commit(self, batch_ids: Sequence[str], version: int) -> None:
-        """Record the batches of a version: the last write, which makes it visible."""
-        self.spark.createDataFrame(
-            [(b, version) for b in batch_ids], COMMITS_SCHEMA
-        ).write.mode("append").parquet(os.path.join(self.path, "commits"))
-
 
 def hourly_batches(lines: DataFrame) -> DataFrame:
-    """Tag each line with its batch: the UTC hour of ``ingested_at``.
+    """Lines with their ``batch_id``: the hour of arrival, in whole hours since 1970-01-01 UTC."""
+    return lines.withColumn("batch_id", F.floor(F.unix_seconds("ingested_at") / 3600))
 
-    The id is the number of whole hours since 1970-01-01 UTC, zero-padded so
-    that ids sort in time order whatever the session time zone.
-    """
-    hours = F.floor(F.unix_seconds("ingested_at") / 3600)
-    return lines.withColumn("batch_id", F.lpad(hours.cast("string"), 8, "0"))
 
+def merge_batches(lines: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Store the batches that ``lines`` holds, each replacing what an earlier run stored of it."""
+    rows = request_table(lines, "batch_id", *keys).select("line_id", *keys, "batch_id")
+    write_partitioned(rows, path, ["batch_id"], replace_written_partitions_only=True)
 
-def upsert_in_time_order(
-    spark: SparkSession,
-    lines: DataFrame,
-    store_path: str,
-    keys: Sequence[str],
-    hours_per_commit: int = 168,
-    replay_every: int = 3,
-) -> DataFrame:
-    """Apply the hourly batches of ``lines`` in time order, ``hours_per_commit`` per commit.
 
-    Each hourly batch id is recorded on its own, so replaying any of them
-    changes nothing; grouping hours into one commit only saves the fixed cost
-    of a commit. Every ``replay_every``-th commit is replayed at once to show
-    that. Returns the stored table after the last commit.
-    """
-    store = CountStore(spark, store_path, keys)
-    tagged = hourly_batches(lines).withColumn(
-        "commit_group", F.floor(F.col("batch_id").cast("bigint") / hours_per_commit)
-    )
-    groups = [
-        r["commit_group"]
-        for r in tagged.select("commit_group").distinct().orderBy("commit_group").collect()
-    ]
-    for i, group in enumerate(groups):
-        batch = tagged.where(F.col("commit_group") == group).drop("commit_group")
-        store.merge(batch)
-        if replay_every and i % replay_every == 0:
-            store.merge(batch)
-    return store.table()
+def read_counts(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The keys and ``count`` over all batches merged so far."""
+    schema = "line_id BIGINT, " + ", ".join(f"{k} STRING" for k in keys) + ", batch_id BIGINT"
+    return request_counts(spark.read.schema(schema).parquet(path).select("line_id", *keys).distinct(), *keys)

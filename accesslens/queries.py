@@ -16,7 +16,7 @@ from accesslens.operators import (
     traffic_hours, visits,
 )
 from accesslens.plans import ingest, recovery, report_job, reports, unique_visitors, upsert
-from accesslens.session import materialize, work_folder
+from accesslens.session import materialize, stored, work_folder
 from accesslens.sinks import csv_reports
 from accesslens.sources import tables
 
@@ -272,7 +272,7 @@ def reconcile_visitor_report(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_url_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every top-URL row against a recount of raw lines mentioning the endpoint."""
     lines = _lines(spark, folder)
-    return reconcile.reconcile_url_report(materialize(reports.top_urls(lines)), lines)
+    return reconcile.reconcile_url_report(stored(reports.top_urls(lines), "url-report"), lines)
 
 
 # Approximate statistics ---------------------------------------------------
@@ -374,15 +374,17 @@ def incremental_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
 # Batch merges -------------------------------------------------------------
 
 
+def _merged_counts(spark: SparkSession, folder: str, *keys: str) -> DataFrame:
+    path = work_folder(spark, f"{keys[0]}-counts")
+    upsert.merge_batches(upsert.hourly_batches(_lines(spark, folder)), path, keys)
+    return upsert.read_counts(spark, path, keys)
+
+
 def upsert_daily_host_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Host-by-day counts kept current by merging hourly batches of lines."""
-    return upsert.upsert_in_time_order(
-        spark, _lines(spark, folder), work_folder(spark, "host-counts"), ("host", "date")
-    )
+    return _merged_counts(spark, folder, "host", "date")
 
 
 def upsert_daily_url_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Endpoint-by-day counts kept current by merging hourly batches of lines."""
-    return upsert.upsert_in_time_order(
-        spark, _lines(spark, folder), work_folder(spark, "url-counts"), ("endpoint", "date")
-    )
+    return _merged_counts(spark, folder, "endpoint", "date")

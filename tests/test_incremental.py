@@ -78,36 +78,14 @@ def test_stream_restarts_lose_and_repeat_nothing(spark, scratch, kind):
 
 def test_upsert_replays_and_cross_batch_copies_change_nothing(spark, scratch):
     lines, chunks = _landing_chunks(spark, data_dir("sf0.001"))
-    store = upsert.CountStore(spark, os.path.join(scratch, "store"), ("host", "date"))
+    path, keys = os.path.join(scratch, "store"), ("host", "date")
     for i, chunk in enumerate(chunks):
-        batch = chunk.withColumn("batch_id", F.lit(f"b{i:03d}"))
-        assert store.merge(batch)
-        assert not store.merge(batch)
-    assert_same_rows(store.table(), reports.daily_host_counts(lines).collect())
-
-
-def test_compaction_and_stopped_merges_change_nothing(spark, scratch):
-    lines, chunks = _landing_chunks(spark, data_dir("sf0.001"))
-    store = upsert.CountStore(spark, os.path.join(scratch, "store"), ("host", "date"))
-    half = len(chunks) // 2
-    for i, chunk in enumerate(chunks[:half]):
-        store.merge(chunk.withColumn("batch_id", F.lit(f"b{i:03d}")))
-    before = store.table().collect()
-    version = store.compact()
-    assert_same_rows(store.table(), before)
-    assert store.commits().where(F.col("version") == version).count() == 1
-    # A merge stopped before its commit leaves written days behind.
-    stopped = chunks[half].withColumn("batch_id", F.lit(f"b{half:03d}"))
-    commit = store._commit
-    store._commit = lambda *args: None
-    store.merge(stopped)
-    store._commit = commit
-    assert_same_rows(store.table(), before)
-    for i, chunk in enumerate(chunks[half:], start=half):
-        batch = chunk.withColumn("batch_id", F.lit(f"b{i:03d}"))
-        assert store.merge(batch)
-        assert not store.merge(batch)
-    assert_same_rows(store.table(), reports.daily_host_counts(lines).collect())
+        batches = chunk.withColumn("batch_id", F.lit(10 * i) + F.col("line_id") % 3)  # several at once
+        upsert.merge_batches(batches, path, keys)
+        before = upsert.read_counts(spark, path, keys).collect()
+        upsert.merge_batches(batches.where("batch_id % 10 = 1"), path, keys)
+        assert_same_rows(upsert.read_counts(spark, path, keys), before)
+    assert_same_rows(upsert.read_counts(spark, path, keys), reports.daily_host_counts(lines).collect())
 
 
 def test_hourly_batches_in_order_match_batch_counts(spark, scratch):
@@ -163,15 +141,15 @@ def test_an_empty_day_text_survives_later_batches(spark, scratch):
     # Made-up lines without a day text before the time; line 1 is delivered twice.
     line = '%s - - [:10:00:00 +0100] "GET /a HTTP/1.0" 200 5'
     batches = [[(1, line % "a"), (2, line % "b")], [(1, line % "a"), (3, line % "c"), (4, line % "a")]]
-    store = upsert.CountStore(spark, os.path.join(scratch, "store"), ["host", "date"])
+    store, keys = os.path.join(scratch, "store"), ("host", "date")
     sink = jobs.KeyedCountSink(spark, os.path.join(scratch, "sink"), ["host", "date"])
     seen = []
     for i, rows in enumerate(batches):
         seen += rows
-        store.merge(spark.createDataFrame([(*r, str(i)) for r in rows], "line_id BIGINT, value STRING, batch_id STRING"))
+        upsert.merge_batches(spark.createDataFrame([(*r, i) for r in rows], "line_id BIGINT, value STRING, batch_id BIGINT"), store, keys)
         totals = reports.daily_host_counts(spark.createDataFrame(seen, "line_id BIGINT, value STRING"))
         hosts = {r[1].split()[0] for r in rows}
         sink.write_batch(totals.where(totals["host"].isin(*hosts)), i)
     want = {("a", "", 2), ("b", "", 1), ("c", "", 1)}
-    assert {(r["host"], r["date"], r["count"]) for r in store.table().collect()} == want
+    assert {(r["host"], r["date"], r["count"]) for r in upsert.read_counts(spark, store, keys).collect()} == want
     assert {(r["host"], r["date"], r["count"]) for r in sink.counts().collect()} == want
