@@ -90,7 +90,9 @@ def test_upsert_replays_and_cross_batch_copies_change_nothing(spark, scratch):
 
 def test_hourly_batches_in_order_match_batch_counts(spark, scratch):
     lines = tables.access_lines(spark, data_dir("sf0.001"))
-    result = upsert.upsert_in_time_order(spark, lines, os.path.join(scratch, "store"), ("endpoint", "date"))
+    store, keys = os.path.join(scratch, "store"), ("endpoint", "date")
+    upsert.merge_batches(upsert.hourly_batches(lines), store, keys)
+    result = upsert.read_counts(spark, store, keys)
     assert_same_rows(result, reports.daily_url_counts(lines).collect())
 
 
