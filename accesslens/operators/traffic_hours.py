@@ -11,14 +11,19 @@ from accesslens.operators.dedupe import one_per_line
 HOURS_OF_WEEK = 168
 
 
+def hourly_counts(lines: DataFrame) -> DataFrame:
+    """server, hour (number of whole hours since 1970, UTC) and requests of every hour with requests."""
+    hour = F.floor(F.unix_seconds("requested_at") / 3600)
+    reqs = one_per_line(parse.timed_requests(lines).withColumn("hour", hour), "server", "hour")
+    return reqs.groupBy("server", "hour").agg(F.count(F.lit(1)).alias("requests"))
+
+
 def hourly_requests(lines: DataFrame) -> DataFrame:
-    """server, hour (number of whole hours since 1970, UTC) and requests, hours without requests included.
+    """As ``hourly_counts``, hours without requests included.
 
     A server's hours run from that of its first request to that of its last.
     """
-    hour = F.floor(F.unix_seconds("requested_at") / 3600)
-    reqs = one_per_line(parse.timed_requests(lines).withColumn("hour", hour), "server", "hour")
-    counts = reqs.groupBy("server", "hour").agg(F.count(F.lit(1)).alias("requests"))
+    counts = hourly_counts(lines)
     # Each hour with requests is followed by the empty ones up to the next.
     following = F.lead("hour").over(Window.partitionBy("server").orderBy("hour"))
     filled = counts.withColumn("next", F.coalesce(following, F.col("hour") + 1)).select(

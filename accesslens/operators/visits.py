@@ -139,31 +139,40 @@ def returning_visitors(lines: DataFrame) -> DataFrame:
     return came.withColumn("share", F.col("visitors") / everyone)
 
 
+def most_open(sessions: DataFrame, key: str, open_seconds: int) -> DataFrame:
+    """The most merged sessions open at one instant for each ``key``, and the first such instant: key, ``most``, ``at``.
+
+    A session is open from its first request until ``open_seconds`` after its
+    last, both instants included. Openings and closings are summed for each
+    second, then for each hour, so a running total is never built over more
+    than an hour's seconds or a key's hours in one task.
+    """
+    opens = F.struct(F.col("first.at").alias("at"), F.lit(1).alias("change"))
+    closes = F.struct((F.col("last.at") + open_seconds + 1).alias("at"), F.lit(-1).alias("change"))
+    changes = sessions.select(key, F.explode(F.array(opens, closes)).alias("c")).groupBy(key, "c.at").agg(F.sum("c.change").alias("change"))
+    changes = stored(changes.withColumn("hour", F.floor(F.col("at") / 3600)), "openings")
+
+    hours = changes.groupBy(key, "hour").agg(F.sum("change").alias("total"))
+    before = F.sum("total").over(Window.partitionBy(key).orderBy("hour")) - F.col("total")
+    within = F.sum("change").over(Window.partitionBy(key, "hour").orderBy("at"))
+    counted = changes.withColumn("within", within).join(hours.withColumn("before", before), [key, "hour"])
+    peak = F.max(F.struct((F.col("before") + F.col("within")).alias("most"), (-F.col("at")).alias("earliest")))
+    return counted.groupBy(key).agg(peak.alias("peak")).select(
+        key, "peak.most", F.timestamp_seconds(-F.col("peak.earliest")).alias("at")
+    )
+
+
 def peak_concurrent_visits(lines: DataFrame) -> DataFrame:
     """The most visits open at one instant on each server, and the first such instant: server, peak_visits, peak_at.
 
     A server's visits are the sessions of its own requests. A visit is open
     until ``GAP_SECONDS`` after its last request, as the next could still belong
-    to it. Openings and closings are summed for each second, then for each
-    hour, so a running total is never built over more than an hour's seconds
-    or a server's hours in one task.
+    to it.
     """
     reqs = parse.timed_requests(lines).withColumn("at", F.unix_seconds("requested_at"))
     summaries = slot_summaries(one_per_line(reqs, "server", "host", "at", "endpoint"), "server", "host")
     visits = merge_sessions(number_sessions(summaries, "server", "host"), "server", "host")
-    opens = F.struct(F.col("first.at").alias("at"), F.lit(1).alias("change"))
-    closes = F.struct((F.col("last.at") + GAP_SECONDS + 1).alias("at"), F.lit(-1).alias("change"))
-    changes = visits.select("server", F.explode(F.array(opens, closes)).alias("c")).groupBy("server", "c.at").agg(F.sum("c.change").alias("change"))
-    changes = stored(changes.withColumn("hour", F.floor(F.col("at") / 3600)), "visit-changes")
-
-    hours = changes.groupBy("server", "hour").agg(F.sum("change").alias("total"))
-    before = F.sum("total").over(Window.partitionBy("server").orderBy("hour")) - F.col("total")
-    within = F.sum("change").over(Window.partitionBy("server", "hour").orderBy("at"))
-    counted = changes.withColumn("within", within).join(hours.withColumn("before", before), ["server", "hour"])
-    peak = F.max(F.struct((F.col("before") + F.col("within")).alias("visits"), (-F.col("at")).alias("earliest")))
-    return counted.groupBy("server").agg(peak.alias("peak")).select(
-        "server", F.col("peak.visits").alias("peak_visits"), F.timestamp_seconds(-F.col("peak.earliest")).alias("peak_at")
-    )
+    return most_open(visits, "server", GAP_SECONDS).toDF("server", "peak_visits", "peak_at")
 
 
 def visit_funnels(lines: DataFrame, funnels: dict[str, Sequence[str]]) -> DataFrame:

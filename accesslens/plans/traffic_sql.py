@@ -1,4 +1,5 @@
-"""Reference SQL, for DuckDB, of the jobs on open visits, funnels, unusual hours, templates and error bursts.
+"""Reference SQL, for DuckDB, of the jobs on open visits, funnels, linked and missing pages, unusual hours, templates
+and error bursts.
 
 Like ``visits_sql``, each constant computes what one job returns from views
 named after the landing tables; the tests compare the Spark jobs with them.
@@ -126,3 +127,34 @@ SELECT b.server, burst_start, burst_end, errors, file_name, opened_at,
        CAST(floor((epoch_us(burst_start) - epoch_us(opened_at)) / 1000000) AS BIGINT) AS seconds_after_opening
 FROM bursts b ASOF LEFT JOIN files f ON b.server = f.server AND b.burst_start >= f.opened_at
 """
+
+MISSING_PAGE_SCANS_SQL = TIMED_REQUESTS_SQL + """
+, missing AS (
+    SELECT DISTINCT host, endpoint, seconds FROM timed WHERE responseCode = '404'
+), spans AS (
+    SELECT host, seconds, len(list_distinct(list(endpoint) OVER (PARTITION BY host ORDER BY seconds RANGE 600 PRECEDING))) AS endpoints
+    FROM missing
+)
+SELECT host, CAST(max(endpoints) AS BIGINT) AS peak_endpoints, to_timestamp(arg_min(seconds, (-endpoints, seconds))) AS peak_at,
+       (SELECT count(DISTINCT endpoint) FROM missing m WHERE m.host = s.host) AS all_endpoints
+FROM spans s GROUP BY host
+"""
+
+PAGES_VISITED_TOGETHER_SQL = SESSION_REQUESTS_SQL + """
+, pages AS (
+    SELECT DISTINCT host, session, endpoint FROM numbered
+), several AS (
+    SELECT * FROM pages QUALIFY count(*) OVER (PARTITION BY host, session) > 1
+), total AS (
+    SELECT count(*) AS visits FROM (SELECT DISTINCT host, session FROM several)
+), single AS (
+    SELECT endpoint, count(*) AS visits FROM several GROUP BY endpoint
+), pairs AS (
+    SELECT a.endpoint, b.endpoint AS other_endpoint, count(*) AS visits
+    FROM several a JOIN several b ON a.host = b.host AND a.session = b.session AND a.endpoint <> b.endpoint GROUP BY ALL
+)
+SELECT p.endpoint, other_endpoint, p.visits, p.visits / a.visits AS confidence,
+       (p.visits / a.visits) / (b.visits / total.visits) AS lift
+FROM pairs p JOIN single a ON a.endpoint = p.endpoint JOIN single b ON b.endpoint = other_endpoint, total
+WHERE p.visits * 1000 >= total.visits
+"""

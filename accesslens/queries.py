@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslens.operators import (
-    audit, dedupe, error_bursts, network_groups, page_importance as importance, parse, ranking, reconcile, settings, sketches, templates,
-    traffic_hours, visits,
+    audit, dedupe, error_bursts, load_forecast, missing_pages, network_groups, page_importance as importance, parse, ranking, reconcile,
+    related_pages, settings, sketches, templates, traffic_hours, visits,
 )
 from accesslens.plans import ingest, recovery, report_job, reports, unique_visitors, upsert
 from accesslens.session import materialize, stored, work_folder
@@ -222,6 +222,11 @@ def page_importance(spark: SparkSession, folder: str) -> DataFrame:
     return importance.page_importance(visits.page_transitions(_lines(spark, folder)))
 
 
+def pages_visited_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of pages that at least 0.1% of visits contain together, with the strength of their link."""
+    return related_pages.pages_visited_together(_lines(spark, folder))
+
+
 def rolling_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct hosts of the 7 and 30 days up to each day, from stored daily summaries."""
     path = work_folder(spark, "daily-visitors")
@@ -242,6 +247,16 @@ def unusual_traffic_hours(spark: SparkSession, folder: str) -> DataFrame:
     return traffic_hours.unusual_traffic_hours(_lines(spark, folder))
 
 
+def forecast_server_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Each server's requests per hour in the log's last week beside their forecast; next week's forecast is stored."""
+    return load_forecast.forecast_server_load(_lines(spark, folder), work_folder(spark, "load-forecast"))
+
+
+def missing_page_scans(spark: SparkSession, folder: str) -> DataFrame:
+    """How many different missing pages each host tried within ten minutes."""
+    return missing_pages.missing_page_scans(_lines(spark, folder))
+
+
 def errors_after_rotation(spark: SparkSession, folder: str) -> DataFrame:
     """Bursts of server errors with the log file opened last before them."""
     return error_bursts.errors_after_rotation(_lines(spark, folder), tables.log_files(spark, folder))

@@ -61,6 +61,8 @@ CASES = {
     "recover_rejected_requests": (q.recover_rejected_requests, vs.RECOVERED_REQUESTS_SQL),
     "visit_funnels": (q.visit_funnels, ts.VISIT_FUNNELS_SQL),
     "peak_concurrent_visits": (q.peak_concurrent_visits, ts.PEAK_CONCURRENT_VISITS_SQL),
+    "missing_page_scans": (q.missing_page_scans, ts.MISSING_PAGE_SCANS_SQL),
+    "pages_visited_together": (q.pages_visited_together, ts.PAGES_VISITED_TOGETHER_SQL),
     "unusual_traffic_hours": (q.unusual_traffic_hours, ts.UNUSUAL_TRAFFIC_HOURS_SQL),
     "errors_after_rotation": (q.errors_after_rotation, ts.ERRORS_AFTER_ROTATION_SQL),
     "rejected_line_templates": (q.rejected_line_templates, ts.REJECTED_LINE_TEMPLATES_SQL),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from support import assert_same_rows, data_dir
 
 from accesslens import queries
-from accesslens.operators import network_groups, page_importance, traffic_hours, visits
+from accesslens.operators import load_forecast, missing_pages, network_groups, page_importance, traffic_hours, visits
 from accesslens.plans import unique_visitors
 from accesslens.sources.tables import ACCESS_LINES_SCHEMA, access_lines
 from accesslens.streaming import jobs, sessions
@@ -184,3 +184,54 @@ def test_an_outage_is_an_unusual_hour(spark):
             rows.append((len(rows), "web1", "f", k, f'h - - [{at:%d/%b/%Y:%H:%M:%S} +0000] "GET / HTTP/1.1" 200 7', at))
     found = traffic_hours.unusual_traffic_hours(spark.createDataFrame(rows, ACCESS_LINES_SCHEMA)).collect()
     assert [(r.requests, r.normal) for r in found] == [(0, 12.0)] and found[0].deviation == pytest.approx(-(12**0.5))
+
+
+# Forecasts ----------------------------------------------------------------
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_forecasts_beat_repeating_the_last_week(spark, folder):
+    rows = queries.forecast_server_load(spark, data_dir(folder)).collect()
+    counts = {(r.server, r.hour): r.requests for r in traffic_hours.hourly_counts(access_lines(spark, data_dir(folder))).collect()}
+    end = max(hour for _, hour in counts)
+    servers = {server for server, hour in counts if hour <= end - 168}
+    hour_of = lambda r: int(r.hour_start.replace(tzinfo=datetime.timezone.utc).timestamp()) // 3600
+    got = {(r.server, hour_of(r)): r for r in rows}
+    assert len(rows) == len(got) and set(got) == {(s, h) for s in servers for h in range(end - 167, end + 1)}
+    assert all(r.requests == counts.get(key, 0) and r.forecast >= 0 for key, r in got.items())
+    repeated = sum(abs(counts.get((s, h - 168), 0) - r.requests) for (s, h), r in got.items())
+    assert sum(abs(r.forecast - r.requests) for r in rows) <= repeated
+
+
+def test_a_forecast_knows_nothing_of_its_own_week(spark):
+    """Made-up servers: one busier at weekends, one that fell silent, one a day old and one that starts in the week forecast."""
+    week, schema = 168, "server string, hour long, requests long"
+    past = [("weekend", h, 50 if h % week < 48 else 5) for h in range(4 * week)]
+    past += [("silent", 0, 9)] + [("young", h, 3) for h in range(4 * week - 24, 4 * week)]
+    later = [("silent", 4 * week + 5, 99), ("weekend", 4 * week, 1), ("new", 4 * week + 1, 7)]
+    forecasts = lambda rows: {(r.server, r.hour): r.forecast for r in load_forecast.forecast_week(spark.createDataFrame(rows, schema), 4 * week).collect()}
+    got = forecasts(past)
+    assert got == forecasts(past + later)
+    assert {h: got["weekend", 4 * week + h] for h in range(week)} == {h: 50 if h < 48 else 5 for h in range(week)}
+    assert {got["young", 4 * week + h] for h in range(week)} == {3} and got["silent", 4 * week + 5] == 0
+    assert len(got) == 3 * week
+
+
+def test_an_empty_log_has_no_forecast(spark, scratch):
+    none = spark.createDataFrame([], ACCESS_LINES_SCHEMA)
+    assert load_forecast.forecast_server_load(none, os.path.join(scratch, "next")).count() == 0
+
+
+# Missing pages ------------------------------------------------------------
+
+
+def test_a_scan_may_cross_midnight_and_counts_a_page_once(spark):
+    """Made-up requests: the last second of a span still counts, the one after it does not."""
+    start = datetime.datetime(2026, 3, 2, 23, 55)
+    tries = [("a", 0), ("b", 300), ("a", 400), ("c", 600), ("d", 1001), ("c", 1001)]
+    rows = []
+    for i, (page, seconds) in enumerate(tries):
+        at = start + datetime.timedelta(seconds=seconds)
+        rows.append((i, "web1", "f", i, f'h - - [{at:%d/%b/%Y:%H:%M:%S} +0000] "GET /{page} HTTP/1.1" 404 7', at))
+    found = missing_pages.missing_page_scans(spark.createDataFrame(rows * 2, ACCESS_LINES_SCHEMA)).collect()
+    assert [tuple(r) for r in found] == [("h", 3, start + datetime.timedelta(seconds=600), 4)]
