@@ -208,9 +208,9 @@ def nearest_neighbours(
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
     total, longest = rows.agg(F.count("*"), F.max(length)).first()
     longest = (longest or 1.0) * (1 + 1e-12)
-    few = rows.select("v").orderBy(F.xxhash64("id"), "v").limit(TRAINING_ROWS if total > BLOCK else 0).collect()
-    points = [project(np.array([r["v"]]), longest) for r in few]
-    cells = Cells.fit(np.concatenate([np.zeros((0, PROJECTED)), *points]), min(MOST_CELLS, max(1, -(-total // BLOCK))))
+    few = _projections(rows.select("id", "v"), longest).orderBy(F.xxhash64("id"), "point").limit(TRAINING_ROWS if total > BLOCK else 0)
+    points = np.array([r["point"] for r in few.collect()]).reshape(-1, PROJECTED)
+    cells = Cells.fit(points, min(MOST_CELLS, max(1, -(-total // BLOCK))))
 
     index = stored(_locate(rows.select("id", "v"), cells, longest, False), "vectors")
     asked = rows.where("query").groupBy("id").agg(F.min("v").alias("v"))
@@ -235,6 +235,18 @@ def _by_size(batch: pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray]]:
     return [(rows, column.take(pa.array(rows)).flatten().to_numpy().reshape(-1, n)) for n, rows in of_size]
 
 
+def _projections(rows: DataFrame, longest: float) -> DataFrame:
+    """``id`` and ``point`` (the projection) of every vector: a few numbers, however long the vectors are."""
+
+    def run(batches):
+        for batch in batches:
+            for own, matrix in _by_size(batch):
+                points = pa.FixedSizeListArray.from_arrays(pa.array(project(matrix, longest).ravel()), PROJECTED)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(own)), points.cast(pa.list_(pa.float64()))], ["id", "point"])
+
+    return rows.mapInArrow(run, "id long, point array<double>")
+
+
 def _locate(rows: DataFrame, cells: Cells, longest: float, asking: bool) -> DataFrame:
     """``rows`` with the ``cell`` each vector lies in, as a candidate or as a query."""
 
