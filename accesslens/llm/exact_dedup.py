@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.llm.key_filter import split_by_keys
 from accesslens.session import stored
 
 #: Digests of a bucket on average, on the larger side. Digests are uniform, so no bucket is much larger.
@@ -190,10 +191,12 @@ def keep_documents(docs: DataFrame, documents: DataFrame, digest_of: Callable[[C
     def same(of: DataFrame) -> Column:
         return docs["doc_id"].eqNullSafe(of["doc_id"]) & (digest_of(docs["text"]) == of["text_sha256"])
 
-    alone = docs.join(special, same(special), "left_anti")
+    # Most documents have an id that is not listed: their texts stay where they are.
+    listed, others = split_by_keys(docs, docs["doc_id"], special, special["doc_id"])
+    alone = others.union(listed.join(special, same(special), "left_anti"))
     repeated = special.where("stays")
     if repeated.isEmpty():
         return alone
     digest = "digest of " + " ".join(docs.columns)  # a name that no column has
-    once = docs.join(repeated, same(repeated), "left_semi").withColumn(digest, digest_of(F.col("text")))
+    once = listed.join(repeated, same(repeated), "left_semi").withColumn(digest, digest_of(F.col("text")))
     return alone.union(once.dropDuplicates(["doc_id", digest]).drop(digest))

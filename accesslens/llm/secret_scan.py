@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.llm.key_filter import split_by_keys
 from accesslens.session import stored
 
 #: Kind, pattern, group that holds the value, least length of the value. The order of kinds breaks ties of spans.
@@ -141,5 +142,8 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
                 columns[at] = pc.replace_with_mask(columns[at], some, pa.array(masked, columns[at].type))
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
 
-    joined = docs.join(spans, row == spans["found_in"], "left").select(*[docs[c] for c in docs.columns], spans["found_spans"])
-    return joined.mapInArrow(run, docs.schema)
+    # The id follows the digest's 64 characters and a space. Texts of other ids stay where they are.
+    doc_id = F.coalesce(docs["doc_id"].cast("string"), F.lit(""))
+    listed, others = split_by_keys(docs, doc_id, spans, F.expr("substring(found_in, 66)"))
+    joined = listed.join(spans, row == spans["found_in"], "left").select(*[docs[c] for c in docs.columns], spans["found_spans"])
+    return others.union(joined.mapInArrow(run, docs.schema))
