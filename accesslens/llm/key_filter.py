@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from accesslens.session import stored
 
-#: Bits that keys are hashed to, and bits in one row of Spark's bitmap functions. All rows together take 8 MB at most.
-BITS, ROW_BITS = 2**26, 2**15
+#: Bits that keys are hashed to, and bits in one row of Spark's bitmap functions. All rows together take 2 MB at most.
+BITS, ROW_BITS = 2**24, 2**15
 
 
 def split_by_keys(rows: DataFrame, key: Column, listed: DataFrame, listed_key: Column) -> tuple[DataFrame, DataFrame]:
@@ -16,7 +16,7 @@ def split_by_keys(rows: DataFrame, key: Column, listed: DataFrame, listed_key: C
 
     The keys must have the same type; nulls equal each other. Together the two
     parts are all of ``rows``, columns as they were. The first holds every row
-    with a listed key and few others while the list has up to some ten million
+    with a listed key and few others while the list has up to some two million
     different keys. With more keys the results stay right, but fewer rows are told apart.
     """
     place = lambda k: F.pmod(F.xxhash64(k), F.lit(BITS))
