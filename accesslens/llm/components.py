@@ -16,6 +16,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     with the logarithm of a component's size. A node with very many neighbours
     is one row of a pre-aggregated minimum, and its links can be split between
     tasks. Nodes without links are not in the result.
+
+    Joins are merge joins: both sides grow with the graph, and a broadcast would
+    collect one of them on the driver in every round.
     """
     state = None
     # Links can be dear to compute, and each round reads its edges several times.
@@ -23,9 +26,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = edges.union(edges.select("root", "child")).toDF("node", "other")
         least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("root"))
-        edges = both.where("other > node").join(least, "node").select(F.col("other").alias("child"), "root").distinct()
+        edges = both.where("other > node").join(least.hint("merge"), "node").select(F.col("other").alias("child"), "root").distinct()
         least = edges.groupBy("child").agg(F.min("root").alias("least"))
-        small = edges.join(least, "child")
+        small = edges.join(least.hint("merge"), "child")
         edges = stored(
             small.select("child", F.col("least").alias("root"))
             .union(small.where("root != least").select("root", "least"))

@@ -78,7 +78,7 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 3) -> DataFrame:
     right = index.where("bit <> 0").select(F.col("fp").alias("b"), "key")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
     return (
-        left.join(right, "key")
+        left.join(right.hint("merge"), "key")
         .where(near & ((F.col("bit") == 0) | (F.col("a") < F.col("b"))))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
@@ -99,11 +99,13 @@ def near_duplicates(
     rows = stored(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
     distinct = rows.groupBy("fp").agg(F.min("doc").alias("least"))
     roots = connected_components(fingerprint_links(distinct.select("fp"), max_bits))
-    linked = distinct.join(roots, distinct["fp"] == roots["node"])
-    named = linked.join(linked.groupBy("root").agg(F.min("least").alias("component")), "root").select("fp", "component")
+    # Every side of these joins grows with the documents, so none is broadcast.
+    linked = distinct.join(roots.hint("merge"), distinct["fp"] == roots["node"])
+    components = linked.groupBy("root").agg(F.min("least").alias("component"))
+    named = linked.join(components.hint("merge"), "root").select("fp", "component")
     # Fingerprints without a link keep the smallest id of their own copies.
-    classes = distinct.join(named, "fp", "left").select("fp", F.coalesce("component", "least").alias("component_id"))
-    return rows.join(classes, "fp").select(
+    classes = distinct.join(named.hint("merge"), "fp", "left").select("fp", F.coalesce("component", "least").alias("component_id"))
+    return rows.join(classes.hint("merge"), "fp").select(
         F.col("doc").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

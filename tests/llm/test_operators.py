@@ -111,6 +111,26 @@ def test_components_of_chains_and_stars(spark):
     assert got == {i: 100 for i in range(100, 161)} | {i: 5 for i in [5, *range(10, 60)]}
 
 
+def joins_without_broadcast(monkeypatch, module):
+    """Stored steps of a module from now on fail if their plan collects a table on the driver."""
+    real = module.stored
+
+    def checked(df, name):
+        assert "BroadcastExchange" not in df._jdf.queryExecution().executedPlan().toString(), name
+        return real(df, name)
+
+    monkeypatch.setattr(module, "stored", checked)
+
+
+def test_groups_are_not_collected_on_the_driver(spark, docs, monkeypatch):
+    joins_without_broadcast(monkeypatch, components)
+    joins_without_broadcast(monkeypatch, simhash)
+    links = spark.range(40).selectExpr("id a", "id - id % 4 b")
+    assert components.connected_components(links).count() == 40
+    found = simhash.near_duplicates(docs)
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_url_rules_and_model(spark):
     urls = ["http://X.Example.org/es/1?q", "https://a.example.org/en/12#t", "a.example.org/en/1", None, "http://b.com/de/3", "http://b.com", "http://notexample.org/es/", "ftp://b.net/de/9"]
     rules = [url_filter.Rule(*r.split()) for r in ("allow org/", "block example.org/es/", "block example.org/en/1", "block com/de/")]
