@@ -156,7 +156,7 @@ def find_exact_duplicates(docs: DataFrame, known: Column, id_col: str = "doc_id"
     winners = merged.select("digest", F.col("doc").alias("keep_id"), F.col("chars").alias("keep_chars"), "copies")
     stays = F.col("doc").eqNullSafe(F.col("keep_id")) & (F.col("chars") == F.col("keep_chars")) & (F.col("nth") == 1)
     return (
-        rows.join(winners, "digest")
+        rows.join(winners.hint("merge"), "digest")
         .withColumn("nth", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
         .select(
             F.col("doc").alias(id_col),
@@ -191,12 +191,13 @@ def keep_documents(docs: DataFrame, documents: DataFrame, digest_of: Callable[[C
     def same(of: DataFrame) -> Column:
         return docs["doc_id"].eqNullSafe(of["doc_id"]) & (digest_of(docs["text"]) == of["text_sha256"])
 
-    # Most documents have an id that is not listed: their texts stay where they are.
+    # Most documents have an id that is not listed: their texts stay where they are. The list grows with the
+    # documents, so it is merged with the others and never collected for a broadcast.
     listed, others = split_by_keys(docs, docs["doc_id"], special, special["doc_id"])
-    alone = others.union(listed.join(special, same(special), "left_anti"))
+    alone = others.union(listed.join(special.hint("merge"), same(special), "left_anti"))
     repeated = special.where("stays")
     if repeated.isEmpty():
         return alone
     digest = "digest of " + " ".join(docs.columns)  # a name that no column has
-    once = listed.join(repeated, same(repeated), "left_semi").withColumn(digest, digest_of(F.col("text")))
+    once = listed.join(repeated.hint("merge"), same(repeated), "left_semi").withColumn(digest, digest_of(F.col("text")))
     return alone.union(once.dropDuplicates(["doc_id", digest]).drop(digest))
