@@ -9,6 +9,7 @@ document is more likely bad than good.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,15 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.llm.byte_bpe import groups
+from accesslens.session import stored
 
 #: Texts are measured in groups of about this many characters, which bounds a worker's memory.
 GROUP_CHARS = 2_000_000
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
-#: The forest is fitted and its threshold set on at most this many labelled documents, in the order of a hash of their ids.
-TRAINING_ROWS = 8_000
-TREES, TREE_ROWS, DEEPEST = 100, 256, 8
+TREES, DEEPEST = 100, 8
+#: Scores are counted in steps of one part in so many, which bounds what is gathered to set the threshold.
+SCORE_STEPS = 10_000
 #: The threshold rejects at most this share of the good training rows.
 GOOD_LOST = 0.005
 #: Below this many words, or above this percentage of repeated ones, a document fails whatever the forest says.
@@ -119,92 +121,141 @@ def usual_depth(rows: np.ndarray) -> np.ndarray:
 
 @dataclass
 class IsolationForest:
-    """Trees as arrays with a row each: the feature and value of a node's split, its first child, and the depth where a path ends."""
+    """Full trees of random splits: the feature and value of each inner node, and the depth at which paths to each leaf end.
+
+    The children of node i are 2i + 1 and 2i + 2. What a forest learns are sums
+    over rows, so they can be counted in many places and added up.
+    """
 
     feature: np.ndarray
     value: np.ndarray
-    child: np.ndarray
-    depth: np.ndarray
-    scale: float
+    depth: np.ndarray | None = None
+    scale: float = 1.0
     #: Documents that score at least this much are anomalous.
-    threshold: float = 1.0
+    threshold: float = np.inf
 
     @classmethod
-    def fit(cls, x: np.ndarray, good: np.ndarray, seed: int = 7) -> IsolationForest:
-        """Trees of random splits, each over a random part of the good rows.
+    def grow(cls, low: np.ndarray, high: np.ndarray, seed: int = 7) -> IsolationForest:
+        """Trees whose splits are drawn from the range of all rows, bad ones included.
 
-        Splits are drawn from the range of all rows, bad ones included. So what
-        no good document has is cut off early, also where the good ones are all
-        alike and bad ones are many.
+        So what no good document has is cut off early, also where the good ones
+        are all alike and bad ones are many.
         """
         rng = np.random.default_rng(seed)
-        usual = x[good] if good.any() else x
-        size = min(TREE_ROWS, len(usual))
-        nodes = 2 ** (DEEPEST + 1)
-        feature, child = np.zeros((2, TREES, nodes), np.int64)
-        value, depth = np.full((TREES, nodes), np.inf), np.zeros((TREES, nodes))
-        for t in range(TREES):
-            parts, used = [(0, usual[rng.choice(len(usual), size, replace=False)], 0, x.min(0), x.max(0))], 1
-            while parts:
-                node, rows, level, low, high = parts.pop()
-                varied = np.flatnonzero(high > low)
-                if level == DEEPEST or len(rows) < 2 or not len(varied):
-                    # A leaf leads to itself.
-                    child[t, node], depth[t, node] = node, level + usual_depth(len(rows))
-                    continue
-                f = rng.choice(varied)
-                cut = rng.uniform(low[f], high[f])
-                feature[t, node], value[t, node], child[t, node] = f, cut, used
-                below, side = rows[:, f] <= cut, np.arange(x.shape[1]) == f
-                parts += [
-                    (used, rows[below], level + 1, low, np.where(side, cut, high)),
-                    (used + 1, rows[~below], level + 1, np.where(side, cut, low), high),
-                ]
-                used += 2
-        return cls(feature, value, child, depth, float(usual_depth(size)) or 1.0)
+        varied = np.flatnonzero(high > low)
+        feature, value = np.zeros((TREES, 2**DEEPEST - 1), np.int64), np.full((TREES, 2**DEEPEST - 1), np.inf)
+        if not len(varied):
+            return cls(feature, value)
+        lows, highs = (np.tile(edge, (TREES, 1, 1)) for edge in (low, high))
+        for level in range(DEEPEST):
+            nodes = slice(2**level - 1, 2 ** (level + 1) - 1)
+            feature[:, nodes] = f = rng.choice(varied, (TREES, 2**level))
+            least, most = (np.take_along_axis(edge, f[..., None], 2)[..., 0] for edge in (lows, highs))
+            value[:, nodes] = cut = rng.uniform(least, most)
+            side = np.arange(len(low)) == f[..., None]
+            below, above = np.where(side, cut[..., None], highs), np.where(side, cut[..., None], lows)
+            lows = np.stack([lows, above], 2).reshape(TREES, -1, len(low))
+            highs = np.stack([below, highs], 2).reshape(TREES, -1, len(low))
+        return cls(feature, value)
+
+    def leaves(self, x: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree, the leaf of every row."""
+        row = np.arange(len(x))
+        for feature, value in zip(self.feature, self.value):
+            node = np.zeros(len(x), np.int64)
+            for _ in range(DEEPEST):
+                node = 2 * node + 1 + (x[row, feature[node]] > value[node])
+            yield node - len(feature)
+
+    def count(self, x: np.ndarray) -> np.ndarray:
+        """How many of the rows each leaf of each tree gets."""
+        return np.stack([np.bincount(leaf, minlength=2**DEEPEST) for leaf in self.leaves(x)])
+
+    def learn(self, counts: np.ndarray) -> None:
+        """Set the depths from the leaves' counts of usual rows: a path ends where fewer than two of them are left."""
+        self.depth = DEEPEST + usual_depth(counts)
+        for level in range(DEEPEST - 1, -1, -1):
+            left = counts.reshape(TREES, 2**level, -1).sum(2).repeat(2 ** (DEEPEST - level), 1)
+            self.depth[left < 2] = level
+        self.scale = float(usual_depth(counts[0].sum())) or 1.0
+
+    @classmethod
+    def fit(cls, x: np.ndarray, good: np.ndarray, seed: int = 7) -> IsolationForest:
+        """A forest that knows the good ones of these rows as usual, or all if none is good."""
+        forest = cls.grow(x.min(0), x.max(0), seed)
+        forest.learn(forest.count(x[good] if good.any() else x))
+        return forest
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """How anomalous each row is: 1 for the shortest paths, about 0.5 for usual ones."""
-        total, row = np.zeros(len(x)), np.arange(len(x))
-        for feature, value, child, depth in zip(self.feature, self.value, self.child, self.depth):
-            node = np.zeros(len(x), np.int64)
-            while True:
-                following = child[node] + (x[row, feature[node]] > value[node])
-                if (following == node).all():
-                    break
-                node = following
-            total += depth[node]
+        total = np.zeros(len(x))
+        for depth, leaf in zip(self.depth, self.leaves(x)):
+            total += depth[leaf]
         return 2.0 ** (-total / len(self.depth) / self.scale)
 
-    def calibrate(self, x: np.ndarray, good: np.ndarray) -> None:
-        """Set the threshold that tells bad from good rows best, losing at most ``GOOD_LOST`` of the good ones."""
-        scores = self.score(x)
-        kept, bad = np.sort(scores[good]), np.sort(scores[~good])
-        cuts = np.unique(bad)
-        lost = 1 - np.searchsorted(kept, cuts) / max(len(kept), 1)
-        caught = 1 - np.searchsorted(bad, cuts) / max(len(bad), 1)
-        gain = np.where(lost <= GOOD_LOST, caught - lost, 0.0)
-        if len(cuts) and gain.max() > 0:
-            best = cuts[gain.argmax()]
+    def count_scores(self, x: np.ndarray, good: np.ndarray) -> np.ndarray:
+        """How many bad (first row) and good rows (second) score each step."""
+        step = (self.score(x) * SCORE_STEPS).astype(np.int64)
+        return np.stack([np.bincount(step[good == kind], minlength=SCORE_STEPS + 1) for kind in (False, True)])
+
+    def set_threshold(self, counts: np.ndarray) -> None:
+        """Tell bad from good rows best, by their counted scores, losing at most ``GOOD_LOST`` of the good ones."""
+        caught, lost = (c[::-1].cumsum()[::-1] / max(c.sum(), 1) for c in counts)
+        gain = np.where((lost <= GOOD_LOST) & (counts[0] > 0), caught - lost, 0.0)
+        if gain.max() > 0:
+            best = int(gain.argmax())
             # Halfway to the next lower score, which a document just like these may fall short of.
-            lower = scores[scores < best]
-            self.threshold = float((best + lower.max()) / 2 if len(lower) else best)
+            lower = np.flatnonzero(counts.sum(0)[:best])
+            self.threshold = (best + (lower[-1] + 1 if len(lower) else best)) / 2 / SCORE_STEPS
+
+    def calibrate(self, x: np.ndarray, good: np.ndarray) -> None:
+        """Set the threshold by these rows."""
+        self.set_threshold(self.count_scores(x, good))
+
+
+def add_up(rows: DataFrame, count: Callable[[np.ndarray, np.ndarray], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+    """The sum of what ``count`` makes of the features and the flag ``good`` of all ``rows``, an array of this shape."""
+
+    def run(batches):
+        total = np.zeros(shape, np.int64)
+        for batch in batches:
+            good, *statistics = (c.to_numpy() for c in batch.columns)
+            total += count(features(statistics), good > 0)
+        place = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total.ravel()[place])], ["place", "n"])
+
+    sums = rows.select("good", *STATISTICS).mapInArrow(run, "place long, n long").groupBy("place").agg(F.sum("n")).collect()
+    total = np.zeros(shape, np.int64)
+    for place, n in sums:
+        total.flat[place] = n
+    return total
 
 
 def fit(statistics: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality") -> IsolationForest | None:
-    """A forest fitted and calibrated on a bounded number of labelled rows; None without any.
+    """A forest fitted and calibrated on all labelled rows; None without any.
 
-    ``label_col`` is 1 for good documents and 0 for bad ones. ``statistics`` is
-    read once and should be a stored table.
+    ``label_col`` is 1 for good documents and 0 for bad ones. Only ranges and
+    counts are gathered, which are as many for any number of rows.
     """
-    known = labels.where(F.col(label_col).isNotNull()).groupBy(id_col).agg(F.min(label_col).alias("good"))
-    rows = statistics.join(known, id_col).select(F.xxhash64(id_col).alias("order"), "good", *STATISTICS)
-    found = np.array(rows.orderBy(*rows.columns).limit(TRAINING_ROWS).collect(), np.int64)
-    if not len(found):
+    known = labels.where(F.col(label_col).isNotNull()).groupBy(id_col).agg(F.min(label_col).cast("long").alias("good"))
+    rows = stored(statistics.join(known, id_col).select("good", *STATISTICS), "labelled-statistics")
+
+    def ranges(batches):
+        for batch in batches:
+            if len(batch):
+                x = features([c.to_numpy() for c in batch.columns])
+                yield pa.RecordBatch.from_arrays([pa.array([x.min(0).tolist()]), pa.array([x.max(0).tolist()])], ["low", "high"])
+
+    found = rows.select(*STATISTICS).mapInArrow(ranges, "low array<double>, high array<double>")
+    n_features = features([np.zeros(1)] * len(STATISTICS)).shape[1]
+    edges = [f(F.get(side, F.lit(i))) for side, f in (("low", F.min), ("high", F.max)) for i in range(n_features)]
+    edges = found.agg(*edges).first()
+    if edges[0] is None:
         return None
-    x = features(list(found[:, 2:].T))
-    forest = IsolationForest.fit(x, found[:, 1] > 0)
-    forest.calibrate(x, found[:, 1] > 0)
+    forest = IsolationForest.grow(np.array(edges[:n_features]), np.array(edges[n_features:]))
+    usual = rows.where("good > 0")
+    forest.learn(add_up(rows if usual.isEmpty() else usual, lambda x, good: forest.count(x), (TREES, 2**DEEPEST)))
+    forest.set_threshold(add_up(rows, forest.count_scores, (2, SCORE_STEPS + 1)))
     return forest
 
 
@@ -222,7 +273,7 @@ def judge(statistics: DataFrame, forest: IsolationForest | None) -> DataFrame:
             words, repeated = values[0], values[-1]
             failed = (words < LEAST_WORDS) | (100 * repeated > MOST_REPEATED * words)
             scores = model.score(features(values)) if model else np.zeros(len(words))
-            kept = ~failed & (scores < (model.threshold if model else 1.0))
+            kept = ~failed & (scores < (model.threshold if model else np.inf))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(failed), pa.array(scores), pa.array(kept)], names)
 
     names = [*statistics.columns, "base_failed", "anomaly", "kept"]

@@ -57,6 +57,18 @@ def test_verdicts_on_held_out_documents(spark):
     assert judged.where("quality = 0 AND NOT base_failed AND NOT kept").count() >= 25  # what the fixed rules let through
 
 
+def test_every_labelled_document_counts(spark):
+    """Bad documents are few and stand last in the order of any hash that a part of the rows could be taken by."""
+    nth = "row_number() OVER (ORDER BY xxhash64(doc_id), doc_id)"
+    rows = spark.range(10_000).toDF("doc_id").selectExpr("doc_id", f"CAST({nth} <= 9900 AS INT) AS quality")
+    measured = rows.selectExpr(
+        "doc_id", "100L AS n_words", "500 + doc_id % 50 AS word_chars", "IF(quality = 1, doc_id % 3, 90L) AS n_symbols",
+        "10L AS n_lines", "0L AS n_dup_lines", "0L AS n_repeat_words",
+    )
+    judged = quality_rules.judge(measured, quality_rules.fit(measured, rows)).join(rows, "doc_id")
+    assert {tuple(r) for r in judged.select("quality", "kept").distinct().collect()} == {(1, True), (0, False)}
+
+
 def test_fixed_rules_decide_alone_without_labels(spark):
     docs = spark.createDataFrame([(1, "w " * 5), (2, " ".join(map(str, range(30)))), (3, None), (2, "again " * 30)], "doc_id long, text string")
     measured = quality_rules.text_statistics(docs)
