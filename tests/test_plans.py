@@ -9,6 +9,7 @@ import pytest
 from support import data_dir
 
 from accesslens import queries as q
+from accesslens.operators import dedupe
 from accesslens.operators.ranking import count_levels
 
 
@@ -75,3 +76,11 @@ def test_counts_aggregate_partially_before_shuffling(spark):
     assert "partial_count" in text
     # De-duplication is a hash aggregate (no sort-based first()).
     assert "SortAggregate" not in text
+
+
+def test_lines_stay_spread_however_well_they_compress(spark):
+    lines = spark.range(1000).selectExpr("id AS line_id", "'a.log' AS file_name", "id AS line_no")
+    lines = lines.union(lines.where("line_id < 10"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for once in (dedupe.one_per_line(lines, "file_name"), dedupe.compact_lines(lines)):
+        assert once.rdd.getNumPartitions() == parts and once.count() == 1000
