@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from accesslens.functions import lines as L
 from accesslens.operators import parse
-from accesslens.operators.dedupe import one_per_line
+from accesslens.operators.dedupe import dealt_out, one_per_line
 
 LATE_AFTER_SECONDS = 3600
 
@@ -18,9 +18,10 @@ def log_file_audit(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     in_manifest, is_open (null when not in the manifest), lines (distinct
     line_ids), max_line_no and missing_lines (line numbers below the maximum
     that never arrived). Counting goes through (file_name, line_no) groups, so
-    a single huge file is split across tasks until the last, small step.
+    a single huge file is split across tasks until the last, small step. Copies
+    of a line are in the same group, so lines are dealt out once for both.
     """
-    distinct = one_per_line(lines, "file_name", "line_no")
+    distinct = dealt_out(lines.select("line_id", "file_name", "line_no"), "file_name", "line_no").distinct()
     per_number = distinct.groupBy("file_name", "line_no").agg(F.count(F.lit(1)).alias("ids"))
     per_file = per_number.groupBy("file_name").agg(
         F.sum("ids").cast("bigint").alias("lines"),

@@ -9,7 +9,7 @@ import pytest
 from support import data_dir
 
 from accesslens import queries as q
-from accesslens.operators import dedupe
+from accesslens.operators import audit, dedupe
 from accesslens.operators.ranking import count_levels
 
 
@@ -84,3 +84,15 @@ def test_lines_stay_spread_however_well_they_compress(spark):
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     for once in (dedupe.one_per_line(lines, "file_name"), dedupe.compact_lines(lines)):
         assert once.rdd.getNumPartitions() == parts and once.count() == 1000
+
+
+def test_file_audit_deals_lines_out_once(spark):
+    lines = spark.createDataFrame([(1, "a", 1), (1, "a", 1), (2, "a", 1), (3, "a", 4), (None, None, None)], "line_id long, file_name string, line_no long")
+    manifest = spark.createDataFrame([("b", None)], "file_name string, closed_at timestamp")
+    found = audit.log_file_audit(lines, manifest)
+    # One exchange for the lines, one for the files' sums and one for the manifest.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(file_name") + plan.count("Exchange hashpartitioning(line_id") <= 3
+    assert sorted((tuple(r) for r in found.collect()), key=repr) == [
+        ("a", False, None, 3, 4, 2), ("b", True, True, 0, None, 0), (None, False, None, 1, None, 0),
+    ]
