@@ -14,6 +14,7 @@ that look worst learn, in a clean one all that look bad are corrected.
 from __future__ import annotations
 
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ SIZES, BUCKETS, DIMENSIONS = (3, 4, 5), 1 << 16, 4
 PASSAGE_WORDS = 2
 #: The model is fitted on at most this many documents of each label, of at most this many characters on average.
 ROWS_PER_LABEL, ROW_CHARS = 2_500, 6_000
+#: N-grams or words whose values are summed at a time in the fit, which bounds what it holds beside its indexes.
+SUMMED = 1 << 18
 #: Steps of the fit, how sharply the soft maximum picks the worst passage, and the pull of n-gram vectors to zero.
 STEPS, SHARPNESS, DECAY = 60, 2.0, 1e-5
 
@@ -46,32 +49,46 @@ def passages(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (np.cumsum(lengths) - lengths)[text] + nth * PASSAGE_WORDS, text
 
 
+def gather(at: np.ndarray, rows: np.ndarray, index: np.ndarray, size: int, weight: np.ndarray | None = None) -> np.ndarray:
+    """``size`` rows of sums: ``rows[index[i]]`` is added to row ``at[i]``, times that row's ``weight``."""
+    sums = np.zeros((rows.shape[1], size))
+    columns = np.ascontiguousarray(rows.T)
+    for first in range(0, len(at), SUMMED):
+        to, of = at[first : first + SUMMED].astype(np.int64), index[first : first + SUMMED].astype(np.int64)
+        times = 1.0 if weight is None else weight[to]
+        for total, column in zip(sums, columns):
+            np.add.at(total, to, times * column[of])
+    return np.ascontiguousarray(sums.T)
+
+
 class ToxicityModel:
     """``table``: what each n-gram adds to the log odds of toxicity; ``bias``: the log odds without words."""
 
     def __init__(self, texts: list[str], toxic: list[int], seed: int = 7):
-        split = [[w for w in map(plain, t.split()) if w] for t in texts]
-        label = np.array([y for y, s in zip(toxic, split) if s], float)
-        split = [s for s in split if s]
         codes: dict[str, int] = {}
-        word = np.array([codes.setdefault(w, len(codes)) for s in split for w in s], np.int64)
-        start, text = passages(np.array([len(s) for s in split], np.int64))
+        coded, counts = array("i"), []
+        for t in texts:  # only one text at a time stands there as words
+            before = len(coded)
+            coded.extend([codes.setdefault(w, len(codes)) for w in map(plain, t.split()) if w])
+            counts.append(len(coded) - before)
+        word, lengths = np.array(coded, np.int32), np.array(counts, np.int64)
+        label, lengths = np.array(toxic, float)[lengths > 0], lengths[lengths > 0]
+        start, text = passages(lengths)
         first = np.flatnonzero(np.diff(text, prepend=-1))
-        passage = np.repeat(np.arange(len(start)), np.diff(np.append(start, len(word))))
-        owner, gram = subwords(list(codes), SIZES, BUCKETS)
-        share = 1 / np.bincount(owner, minlength=len(codes))[owner]
-        part = 1 / np.bincount(passage, minlength=len(start))[passage]
+        in_passage = np.diff(np.append(start, len(word)))
+        passage = np.repeat(np.arange(len(start), dtype=np.int32), in_passage)
+        owner, gram = (a.astype(np.int32) for a in subwords(list(codes), SIZES, BUCKETS))
+        share, part = 1 / np.bincount(owner, minlength=len(codes)), 1 / in_passage
         balance = np.where(label == 1, 0.5 / label.sum(), 0.5 / (1 - label).sum())
 
         rng = np.random.default_rng(seed)
         params = [rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)), rng.normal(0, 0.1, (DIMENSIONS, 2)), np.zeros(2)]
         first_moment, second_moment = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
-        gather = lambda at, weight, rows, n: np.stack([np.bincount(at, weight * c, n) for c in rows.T], 1)
         product = lambda a, b: np.einsum("ij,jk->ik", a, b)  # so narrow that threads of a matrix library only wait
         for step in range(1, STEPS + 1):
             grams, softmax, bias = params
-            words = gather(owner, share, grams[gram], len(codes))
-            mean = gather(passage, part, words[word], len(start))
+            words = gather(owner, grams, gram, len(codes), share)
+            mean = gather(passage, words, word, len(start), part)
             logits = product(mean, softmax) + bias
             odds = SHARPNESS * (logits[:, 1] - logits[:, 0])
             pull = np.exp(odds - np.maximum.reduceat(odds, first)[text])
@@ -79,8 +96,8 @@ class ToxicityModel:
             p = 1 / (1 + np.exp(-np.clip(np.add.reduceat(pull * odds, first) / SHARPNESS, -50, 50)))
             wrong = ((p - label) * balance)[text] * pull
             wrong = np.stack([-wrong, wrong], 1)
-            to_words = gather(word, part, product(wrong, softmax.T)[passage], len(codes))
-            slopes = [gather(gram, share, to_words[owner], BUCKETS) + DECAY * grams, product(mean.T, wrong), wrong.sum(0)]
+            to_words = gather(word, part[:, None] * product(wrong, softmax.T), passage, len(codes))
+            slopes = [gather(gram, share[:, None] * to_words, owner, BUCKETS) + DECAY * grams, product(mean.T, wrong), wrong.sum(0)]
             for param, slope, m, v in zip(params, slopes, first_moment, second_moment):  # Adam
                 m += 0.1 * (slope - m)
                 v += 0.01 * (slope**2 - v)

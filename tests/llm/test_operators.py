@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -327,6 +328,19 @@ def test_toxicity_of_held_out_texts(spark, docs):
     assert odd[0] == odd[1] == odd[2] == 0 and all(0 <= s <= 1 for s in odd.values())
 
 
+def test_toxicity_fit_holds_little_for_each_word():
+    rng = np.random.default_rng(5)
+    known = ["".join(w) for w in rng.choice(list("abcdefgh"), (3000, 6))]
+    texts = [" ".join(rng.choice(known, 2000)) for _ in range(200)]
+    tracemalloc.start()
+    try:
+        toxicity.ToxicityModel(texts, [0, 1] * 100)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 170 * 200 * 2000
+
+
 def test_pieces_equal_the_library_and_fill_sequences(spark, docs):
     from tokenizers import Tokenizer
 
