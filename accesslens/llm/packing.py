@@ -14,10 +14,11 @@ from __future__ import annotations
 
 from array import array
 from bisect import bisect_left, insort
+from codecs import charmap_decode
 from functools import lru_cache
 from pathlib import Path
 from string import punctuation
-from unicodedata import normalize
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,12 @@ from accesslens.session import stored
 END_OF_DOCUMENT = 1
 #: Texts are tokenized in groups of about this many characters.
 GROUP_CHARS = 500_000
-#: Words beyond this many are forgotten and tokenized again when met.
-KNOWN_WORDS = 200_000
+#: Each time this many words have been met, those not among them are forgotten and tokenized again when met.
+KNOWN_WORDS = 180_000
+#: Parts of words beyond this many are forgotten.
+KNOWN_PARTS = 50_000
+#: Longer words are tokenized each time.
+KNOWN_CHARS = 100
 #: Slots that are listed together.
 SLOT_CHUNK = 10_000
 #: Control characters that Python splits words at and the tokenizer does not.
@@ -42,26 +47,23 @@ ODD_BLANKS = "\x1c\x1d\x1e\x1f"
 
 #: Byte-level vocabularies write printable bytes as themselves and the others as the characters from U+0100 on, in order.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-BYTE_CHARACTERS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_OTHERS = {b: chr(0x100 + i) for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+BYTE_CHARACTERS = "".join(_OTHERS.get(b, chr(b)) for b in range(256))
 
 
 class Parts(dict):
-    """Ids of letter sequences and of what stands around them, tokenized when first met."""
+    """Ids of what the tokenizer must normalize and split itself, tokenized when first met."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.split_letters = tokenizer, tokenizer.model.tokenize
+        self.tokenizer = tokenizer
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, part: str) -> bytes:
-        # Composed lower-case letters of the common alphabets need no normalizing or splitting first.
-        plain = part.isalpha() and part.islower() and (part.isascii() or max(part) < "\u0530" and normalize("NFC", part) == part)
-        if plain:
-            ids = array("I", [t.id for t in self.split_letters(part.encode().decode("latin-1").translate(BYTE_CHARACTERS))]).tobytes()
-        else:
-            ids = self.encode(part)
-        self[part] = ids
+        ids = self.encode(part)
+        if len(part) <= KNOWN_CHARS:
+            self[part] = ids
         return ids
 
 
@@ -69,25 +71,47 @@ class Words(dict):
     """Ids of words as they stand between white space, put together from their parts when first met."""
 
     def __init__(self, parts: Parts):
-        self.parts = parts
+        self.parts, self.split_letters, self.older = parts, parts.tokenizer.model.tokenize, {}
+
+    def age(self) -> None:
+        """Forget the words not met since the last call; the others are still known."""
+        self.older.clear()
+        self.older.update(self)
+        self.clear()
 
     def __missing__(self, word: str) -> bytes:
-        parts, core = self.parts, word.strip(punctuation)
-        at = word.index(core)
+        ids = self.older.get(word) or self.encode(word)
+        if len(word) <= KNOWN_CHARS:
+            self[word] = ids
+        return ids
+
+    def encode(self, word: str) -> bytes:
+        core = word.strip(punctuation)
+        letters = core.lower()
         # The tokenizer never joins letters and punctuation, but for an apostrophe before letters. A few
         # letters are more than letters once lower-cased and composed, and would join what follows.
-        apart = core.isalpha() and (core.isascii() or "\u03a3" not in core and normalize("NFC", core.lower()).isalpha())
-        if apart and not (at and word[at - 1] == "'"):
-            ids = parts[core.lower()]
-            if at:
-                ids = parts[word[:at]] + ids
-            if len(word) > at + len(core):
-                ids += parts[word[at + len(core) :]]
-        else:
-            ids = parts[word]
-        self[word] = ids
+        if not (core.isalpha() and (core.isascii() or "\u03a3" not in core and normalize("NFC", letters).isalpha())):
+            return self.parts[word]
+        if letters == word:
+            return self.encode_letters(letters)
+        at = word.index(core)
+        if at and word[at - 1] == "'":
+            return self.parts[word]
+        ids = self.get(letters) or self.older.get(letters) or self.encode_letters(letters)
+        if at:
+            ids = self.parts[word[:at]] + ids
+        if len(word) > at + len(core):
+            ids += self.parts[word[at + len(core) :]]
         return ids
 
+    def encode_letters(self, letters: str) -> bytes:
+        # Composed lower-case letters of the common alphabets need no normalizing or splitting first.
+        if not letters.isascii():
+            if max(letters) >= "\u0530" or not is_normalized("NFC", letters):
+                return self.parts[letters]
+            letters = charmap_decode(letters.encode(), "strict", BYTE_CHARACTERS)[0]
+        return array("I", [t.id for t in self.split_letters(letters)]).tobytes()
+
 
 class WordTokenizer:
     """Token ids of texts, by a tokenizer that never joins words across white space."""
@@ -101,14 +125,17 @@ class WordTokenizer:
     def forget(self) -> None:
         """Give the memory of known words back."""
         self.words.clear()
+        self.words.older.clear()
         self.parts.clear()
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, as little-endian unsigned 32-bit numbers."""
         if any(c in text for c in ODD_BLANKS):
             return self.parts.encode(text)
-        if len(self.words) > KNOWN_WORDS or len(self.parts) > KNOWN_WORDS:
-            self.forget()
+        if len(self.words) > KNOWN_WORDS:
+            self.words.age()
+        if len(self.parts) > KNOWN_PARTS:
+            self.parts.clear()
         if text.isascii():
             text = text.lower()  # fewer words to know
         return b"".join(map(self.words.__getitem__, text.split()))

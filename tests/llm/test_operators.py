@@ -361,6 +361,21 @@ def test_pieces_equal_the_library_and_fill_sequences(spark, docs):
     assert len(sequences) == -(-sum(r["length"] for r in rows) // 512)
 
 
+def test_words_in_use_stay_known(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, encode, split = Tokenizer.from_file(path), packing.Parts.encode, []
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 100)
+    monkeypatch.setattr(packing.Parts, "encode", lambda parts, text: split.append(text) or encode(parts, text))
+    tokenizer = packing.WordTokenizer(library.to_str())
+    rng = np.random.default_rng(5)
+    for _ in range(20):  # made-up words, most of them new in each text
+        text = " ".join(["3.5", "(Été)", *("".join(w) for w in rng.choice(list("abcdeéßжA,'"), (60, 6)))])
+        assert np.frombuffer(tokenizer.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert split.count("3.5") == 1
+
+
 def test_exact_duplicates_against_a_recount(spark):
     rng = np.random.default_rng(5)
     texts = [None if rng.random() < 0.05 else " " * int(rng.integers(0, 3)) + "x" * int(rng.integers(0, 12)) for _ in range(200)]
