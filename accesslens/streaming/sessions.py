@@ -7,9 +7,10 @@ arrival time.
 
 What is kept between batches are summaries of open visits: what lies more than
 an hour back is one row for each visit, the rest a row for each half hour. A
-host that never falls silent costs no more than any other. Two folders take
-turns, so a batch repeated after a stop starts from the same summaries and
-replaces its own output.
+host that never falls silent costs no more than any other. Beside them are the
+ids of the lines of the last hour, by which copies in a later batch are known.
+Two folders take turns, so a batch repeated after a stop starts from the same
+summaries and ids and replaces its own output.
 """
 
 from __future__ import annotations
@@ -21,11 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from accesslens.operators import parse, visits
-from accesslens.streaming.jobs import start_stream, use_rocksdb_state
+from accesslens.operators.dedupe import one_per_line
+from accesslens.streaming.jobs import start_stream
 
 LATENESS_SECONDS = 3600
 #: Copies of a line share its arrival time. Ids are kept for this long after.
-COPIES_WITHIN = "1 hour"
+COPIES_WITHIN_SECONDS = 3600
+ARRIVALS_SCHEMA = "line_id BIGINT, arrived BIGINT"
 REQUEST = "STRUCT<at: BIGINT, line_id: BIGINT, endpoint: STRING>"
 OPEN_SCHEMA = f"host STRING, first {REQUEST}, last {REQUEST}, requests BIGINT, epoch BIGINT"
 SESSIONS_SCHEMA = (
@@ -35,35 +38,42 @@ SESSION_COLUMNS = ("host", "session_start", "session_end", "requests", "entry_en
 LATE_SCHEMA = "line_id BIGINT, host STRING, endpoint STRING, requested_at TIMESTAMP, ingested_at TIMESTAMP"
 
 
-def _open_folder(out_dir: str, epoch: int) -> str:
-    return os.path.join(out_dir, "open", f"turn={epoch % 2}")
+def _turn_folder(out_dir: str, name: str, epoch: int) -> str:
+    return os.path.join(out_dir, name, f"turn={epoch % 2}")
 
 
 def start_visitor_sessions(lines: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
     """Start the stream; closed sessions, late requests, open visits and the checkpoint go to ``out_dir``."""
     spark = lines.sparkSession
-    use_rocksdb_state(spark)
-    delay = F.unix_micros("ingested_at") - F.unix_micros("requested_at")
-    reqs = parse.timed_requests(lines).select(
-        "line_id", "host", "endpoint", "requested_at", "ingested_at", F.unix_seconds("requested_at").alias("at"),
-        (delay <= LATENESS_SECONDS * 1_000_000).alias("in_time"),
-    )
+    arrived = F.unix_micros("ingested_at")
+    is_late = arrived - F.unix_micros("requested_at") > LATENESS_SECONDS * 1_000_000
 
     def advance(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        try:
-            late = batch.where("NOT in_time").drop("in_time", "at")
-            late.write.mode("overwrite").parquet(os.path.join(out_dir, "late", f"batch={epoch}"))
-            # What still comes arrives no earlier than this, so its own time is at most an hour before.
-            arrived = batch.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
-            settled = F.lit(arrived).cast("double") / 1_000_000 - LATENESS_SECONDS
-            known = visits.slot_summaries(batch.where("in_time"), "host").drop("slot")
-            if epoch:
-                earlier = spark.read.schema(OPEN_SCHEMA).parquet(_open_folder(out_dir, epoch - 1))
-                known = known.unionByName(earlier.where("host IS NOT NULL").drop("epoch"))
+        arrivals = batch.select("line_id", arrived.alias("arrived"))
+        reqs = parse.timed_requests(batch).withColumn("at", F.unix_seconds("requested_at"))
+        if epoch:
+            known = spark.read.schema(ARRIVALS_SCHEMA).parquet(_turn_folder(out_dir, "arrivals", epoch - 1))
+            before = known.agg(F.max("arrived")).first()[0]
+            if before is not None:
+                # A line from before the known ids can only be a copy.
+                reqs = reqs.where(arrived >= before - COPIES_WITHIN_SECONDS * 1_000_000).join(known, "line_id", "left_anti")
+            arrivals = arrivals.union(known)
+        latest = arrivals.agg(F.max("arrived")).first()[0]
+        recent = arrivals.where(F.col("arrived") >= F.lit(latest).cast("long") - COPIES_WITHIN_SECONDS * 1_000_000)
+        recent.distinct().write.mode("overwrite").parquet(_turn_folder(out_dir, "arrivals", epoch))
+
+        late = one_per_line(reqs.where(is_late), "host", "endpoint", "requested_at", "ingested_at")
+        late.write.mode("overwrite").parquet(os.path.join(out_dir, "late", f"batch={epoch}"))
+        # What still comes arrives no earlier than the latest line, so its own time is at most an hour before.
+        settled = F.lit(latest).cast("double") / 1_000_000 - LATENESS_SECONDS
+        summaries = visits.slot_summaries(one_per_line(reqs.where(~is_late), "host", "at", "endpoint"), "host").drop("slot")
+        if epoch:
+            earlier = spark.read.schema(OPEN_SCHEMA).parquet(_turn_folder(out_dir, "open", epoch - 1))
+            summaries = summaries.unionByName(earlier.where("host IS NOT NULL").drop("epoch"))
             slot = F.floor(F.col("last.at") / visits.GAP_SECONDS)
-            known = visits.merge_sessions(known.withColumn("session", slot), "host").drop("session")
-            numbered = visits.number_sessions(known, "host").persist()
+            summaries = visits.merge_sessions(summaries.withColumn("session", slot), "host").drop("session")
+        numbered = visits.number_sessions(summaries, "host").persist()
+        try:
             sessions = visits.merge_sessions(numbered, "host")
             is_closed = F.coalesce(F.col("last.at") + visits.GAP_SECONDS < settled, F.lit(False))
             closed = sessions.where(is_closed)
@@ -77,13 +87,12 @@ def start_visitor_sessions(lines: DataFrame, out_dir: str, available_now: bool =
             # A row without a host tells which of the two folders is the latest, also when no visit is open.
             marker = spark.createDataFrame([(None, None, None, None, epoch)], OPEN_SCHEMA)
             kept = kept.select("host", "first", "last", "requests", F.lit(epoch).cast("long").alias("epoch")).unionByName(marker)
-            kept.write.mode("overwrite").parquet(_open_folder(out_dir, epoch))
-            numbered.unpersist()
+            kept.write.mode("overwrite").parquet(_turn_folder(out_dir, "open", epoch))
         finally:
-            batch.unpersist()
+            numbered.unpersist()
 
-    once = reqs.withWatermark("ingested_at", COPIES_WITHIN).dropDuplicatesWithinWatermark(["line_id"])
-    return start_stream(once.writeStream.foreachBatch(advance), os.path.join(out_dir, "checkpoint"), available_now)
+    delivered = lines.select("line_id", "value", "ingested_at")
+    return start_stream(delivered.writeStream.foreachBatch(advance), os.path.join(out_dir, "checkpoint"), available_now)
 
 
 def read_closed_sessions(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -172,6 +172,20 @@ def test_sessions_don_t_depend_on_how_the_stream_is_cut(spark, scratch, slices):
     assert {r.line_id for r in sessions.read_late_requests(spark, out).collect()} == {r.line_id for r in late.collect()}
 
 
+def test_a_stream_that_is_consumed_needs_no_further_batch(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    _lines(spark, [("a", DAY), ("b", DAY)]).coalesce(1).write.parquet(landing)
+    jobs.await_query(sessions.start_visitor_sessions(jobs.read_line_stream(spark, landing), out))
+    assert [d for d in os.listdir(os.path.join(out, "sessions")) if d.startswith("batch")] == ["batch=0"]
+    assert sessions.read_late_requests(spark, out).count() == 2
+
+
+def test_a_filter_on_the_time_of_requests_reads_it_once(spark):
+    timed = visits.parse.timed_requests(_lines(spark, [("a", DAY)])).where("requested_at < ingested_at").select("requested_at")
+    plan = timed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("dd/MMM/yyyy:HH:mm:ss Z") == 1 and timed.count() == 2
+
+
 # Unusual hours ------------------------------------------------------------
 
 
