@@ -24,19 +24,23 @@ def page_importance(transitions: DataFrame, tolerance: float = 1e-4) -> DataFram
     however small, grows by more than ``tolerance`` of itself in one job; what
     would still be added is a fraction of that.
     """
-    links = stored(transitions.select("from_endpoint", "to_endpoint", (DAMPING * F.col("share")).alias("part")), "page-links")
-    pages = links.select(F.col("from_endpoint").alias("endpoint")).union(links.select("to_endpoint")).distinct()
-    pages = stored(pages.withColumn("score", F.lit(1.0)), "pages")
-    scores, growth = pages, 1.0
+    steps = stored(transitions.select("from_endpoint", "to_endpoint", (DAMPING * F.col("share")).alias("part")), "page-steps")
+    endpoints = steps.select(F.col("from_endpoint").alias("endpoint")).union(steps.select("to_endpoint")).distinct()
+    pages = stored(endpoints.withColumn("page", F.monotonically_increasing_id()), "pages")
+    # Every step of the iteration reads all links, so they hold numbers instead of texts.
+    source, target = (pages.select(F.col("endpoint").alias(f"{end}_endpoint"), F.col("page").alias(end)) for end in ("from", "to"))
+    links = stored(steps.join(source, "from_endpoint").join(target, "to_endpoint").select("from", "to", "part"), "page-links")
+    start = pages.select("page", F.lit(1.0).alias("score"))
+    scores, growth = start, 1.0
     while growth > tolerance:
         before = scores
         for _ in range(STEPS):
-            passed = scores.join(links, F.col("endpoint") == F.col("from_endpoint")).select(
-                F.col("to_endpoint").alias("endpoint"), (F.col("score") * F.col("part")).alias("score")
+            passed = scores.join(links, F.col("page") == F.col("from")).select(
+                F.col("to").alias("page"), (F.col("score") * F.col("part")).alias("score")
             )
-            scores = pages.union(passed).groupBy("endpoint").agg(F.sum("score").alias("score"))
+            scores = start.union(passed).groupBy("page").agg(F.sum("score").alias("score"))
         scores = stored(scores, "page-scores")
-        grown = scores.join(before.select("endpoint", F.col("score").alias("earlier")), "endpoint")
+        grown = scores.join(before.select("page", F.col("score").alias("earlier")), "page")
         growth = grown.agg(F.max(1 - F.col("earlier") / F.col("score"))).first()[0] or 0.0
     total = scores.agg(F.sum("score")).first()[0]
-    return scores.select("endpoint", (F.col("score") / F.lit(total)).alias("importance"))
+    return scores.join(pages, "page").select("endpoint", (F.col("score") / F.lit(total)).alias("importance"))

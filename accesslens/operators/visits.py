@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from accesslens.functions import lines as L
 from accesslens.operators import parse
-from accesslens.operators.dedupe import one_per_line
+from accesslens.operators.dedupe import dealt_out, one_per_line
 from accesslens.session import stored
 
 GAP_SECONDS = 1800
@@ -83,34 +83,37 @@ def visitor_sessions(lines: DataFrame) -> DataFrame:
     return session_report(merge_sessions(number_sessions(slot_summaries(_visits(lines), "host"), "host"), "host"))
 
 
-def page_transitions(lines: DataFrame) -> DataFrame:
-    """How often each endpoint follows another within a session: from_endpoint, to_endpoint, transitions, share.
+def page_steps(lines: DataFrame) -> DataFrame:
+    """endpoint and next_endpoint of every step within a session, one row a step.
 
-    ``share`` is the part of all steps from ``from_endpoint``.
+    Requests move once, to the task of their host's minute. Copies of a line
+    are neighbours there, so a step is where the line changes.
     """
+    reqs = parse.timed_requests(lines).withColumn("at", F.unix_seconds("requested_at"))
+    placed = dealt_out(reqs.select("host", _slot(MINUTE_SECONDS), "at", "line_id", "endpoint"), "host", "slot")
     minute = Window.partitionBy("host", "slot").orderBy("at", "line_id")
-    ordered = _visits(lines).select("*", _slot(MINUTE_SECONDS)).select(
-        "host", "slot", "at", "endpoint",
-        F.lead("endpoint").over(minute).alias("next_endpoint"),
-        F.row_number().over(minute).alias("nth"),
-    )
-    within = ordered.where(F.col("next_endpoint").isNotNull()).select("endpoint", "next_endpoint")
+    following = F.lead(F.struct("line_id", "endpoint")).over(minute)
+    within = placed.withColumn("next", following).where("next.line_id <> line_id").select("endpoint", F.col("next.endpoint").alias("next_endpoint"))
 
     # A minute's first and last request, the only ones with a neighbour in another minute.
-    request = F.struct("at", "endpoint")
-    ends = ordered.where((F.col("nth") == 1) | F.col("next_endpoint").isNull()).groupBy("host", "slot").agg(
-        F.max(F.when(F.col("nth") == 1, request)).alias("first"),
-        F.max(F.when(F.col("next_endpoint").isNull(), request)).alias("last"),
-    )
-    following = F.lead("first").over(Window.partitionBy("host").orderBy("slot"))
+    request = F.struct("at", "line_id", "endpoint")
+    ends = placed.groupBy("host", "slot").agg(F.min(request).alias("first"), F.max(request).alias("last"))
+    ends = ends.select("host", "slot", *[F.struct(f"{end}.at", f"{end}.endpoint").alias(end) for end in ("first", "last")])
     between = (
-        ends.withColumn("next", following)
+        ends.withColumn("next", F.lead("first").over(Window.partitionBy("host").orderBy("slot")))
         .where(F.col("next.at") - F.col("last.at") <= GAP_SECONDS)
         .select("last.endpoint", F.col("next.endpoint").alias("next_endpoint"))
     )
+    return within.union(between)
 
+
+def page_transitions(lines: DataFrame) -> DataFrame:
+    """How often each endpoint follows another within a session: from_endpoint, to_endpoint, transitions, share.
+
+    ``share`` is the part of all steps from ``from_endpoint``.
+    """
     steps = stored(
-        within.union(between)
+        page_steps(lines)
         .groupBy(F.col("endpoint").alias("from_endpoint"), F.col("next_endpoint").alias("to_endpoint"))
         .agg(F.count(F.lit(1)).alias("transitions")),
         "page-transitions",

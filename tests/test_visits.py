@@ -48,6 +48,14 @@ def test_steps_within_and_between_minutes(spark):
     ]
 
 
+def test_requests_move_once_to_find_steps(spark):
+    steps = visits.page_steps(_table(spark, [_request("a", 0, "/a"), _request("a", 1, "/b")]))
+    plan = steps._jdf.queryExecution().executedPlan().toString()
+    # To their host's minute, planned for steps within and between minutes but run once; then the ends of minutes to their host.
+    assert plan.count("Exchange hashpartitioning(host") == 3 == plan.count("Exchange hashpartitioning")
+    assert _rows(steps) == [("/a", "/b")]
+
+
 def test_hosts_that_come_back(spark):
     day = 86400
     lines = _table(spark, [_request(h, s, "/") for h, s in [("a", 0), ("a", 1), ("a", 2 * day), ("b", 0), ("c", day)]])
