Streamed visits: parse each batch once, move requests to their host's half hour

Symptom: stream_visitor_sessions read and parsed every batch twice, for requests that count and for late ones, and shuffled four times as much as it read.
Evidence: on 0.12 GB (3.5 million lines) it read 16.0 million rows, wrote 515 MB of shuffle and used 0.59 GB of disk; two stages of 12 and 13 s only parsed lines.
Fix: late requests go through the same plan, each kept apart. Copies are found where a host's half hour is summed up, in one sort. An open visit is stored as one row, so no join looks for its parts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1217 -> 920 s, shuffle 5.02 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 12.90 -> 12.81 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 268 -> 42 MB; at 6 GB of input CPU 4849 -> 3812 s, shuffle 26.66 -> 14.56 GB, spill 0.00 -> 0.00 GB, read 64.78 -> 56.73 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 503 -> 201 MB; with hot keys, at 1 GB of input CPU 1260 -> 971 s, shuffle 5.02 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 12.90 -> 12.82 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 268 -> 42 MB.

@@ -15,6 +15,8 @@ shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,12 +32,19 @@ def dealt_out(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(parts, *columns)
 
 
-def one_per_line(df: DataFrame, *columns: str) -> DataFrame:
+def one_per_line(df: DataFrame, *columns: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per ``line_id`` over ``line_id`` and the given columns.
 
     The columns must be functions of the delivered line (its stored columns or
     anything parsed from them), so copies of a line give equal rows.
+
+    For rows that are grouped next, ``by`` names what they are grouped by. They
+    are dealt out by it and copies found in its order, so the grouping needs
+    neither a shuffle nor a sort of its own. No group may grow with the input.
     """
+    if by:
+        cols = [*by, "line_id", *[c for c in columns if c not in (*by, "line_id")]]
+        return dealt_out(df.select(*cols), *by).dropDuplicates([*by, "line_id"])
     cols = ["line_id", *[c for c in columns if c != "line_id"]]
     return dealt_out(df.select(*cols), *cols).distinct()
 

@@ -42,18 +42,35 @@ def _slot(seconds: int) -> Column:
 
 def slot_summaries(requests: DataFrame, *keys: str, gap: int = GAP_SECONDS) -> DataFrame:
     """The keys, ``slot``, ``first`` and ``last`` request and number of ``requests`` of each slot of ``gap`` seconds."""
+    return _summaries(requests, *keys, _slot(gap))
+
+
+def _summaries(requests: DataFrame, *groups: Column | str) -> DataFrame:
     request = F.struct("at", "line_id", "endpoint")
-    return requests.groupBy(*keys, _slot(gap)).agg(
+    return requests.groupBy(*groups).agg(
         F.min(request).alias("first"), F.max(request).alias("last"), F.count(F.lit(1)).alias("requests")
     )
 
 
+def line_summaries(requests: DataFrame, *keys: str) -> DataFrame:
+    """``slot_summaries`` of requests that hold copies of lines: each line counts once.
+
+    Requests move once, to the task of their keys' slot. However long the log,
+    a busy host brings no more than half an hour's requests to one place.
+    """
+    groups = ("slot", *keys)
+    slotted = requests.withColumn("slot", _slot(GAP_SECONDS))
+    return _summaries(one_per_line(slotted, "at", "endpoint", by=groups), *groups)
+
+
 def number_sessions(summaries: DataFrame, *keys: str, gap: int = GAP_SECONDS) -> DataFrame:
-    """Summaries that don't overlap in time, with the number of the ``session`` each belongs to."""
-    in_order = Window.partitionBy(*keys).orderBy("first.at")
-    silence = F.col("first.at") - F.lag("last.at").over(in_order)
+    """Summaries, which may overlap in time, with the number of the ``session`` each belongs to."""
+    # Both windows name one column, so that rows are sorted once.
+    in_order = Window.partitionBy(*keys).orderBy("begins")
+    summaries = summaries.withColumn("begins", F.col("first.at"))
+    silence = F.col("begins") - F.max("last.at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     starts = summaries.withColumn("starts", (F.coalesce(silence, F.lit(gap + 1)) > gap).cast("int"))
-    return starts.withColumn("session", F.sum("starts").over(in_order)).drop("starts")
+    return starts.withColumn("session", F.sum("starts").over(in_order)).drop("begins", "starts")
 
 
 def merge_sessions(numbered: DataFrame, *keys: str) -> DataFrame:

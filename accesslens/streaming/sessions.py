@@ -5,10 +5,9 @@ has moved on by that hour and half an hour of silence, nothing can change a
 visit any more: it is written and forgotten. Lines stream in the order of their
 arrival time.
 
-What is kept between batches are summaries of open visits: what lies more than
-an hour back is one row for each visit, the rest a row for each half hour. A
-host that never falls silent costs no more than any other. Beside them are the
-ids of the lines of the last hour, by which copies in a later batch are known.
+What is kept between batches is one row for each open visit, so a host that
+never falls silent costs no more than any other. Beside them are the ids of the
+lines of the last hour, by which copies in a later batch are known.
 Two folders take turns, so a batch repeated after a stop starts from the same
 summaries and ids and replaces its own output.
 """
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from accesslens.operators import parse, visits
-from accesslens.operators.dedupe import one_per_line
 from accesslens.streaming.jobs import start_stream
 
 LATENESS_SECONDS = 3600
@@ -62,32 +60,29 @@ def start_visitor_sessions(lines: DataFrame, out_dir: str, available_now: bool =
         recent = arrivals.where(F.col("arrived") >= F.lit(latest).cast("long") - COPIES_WITHIN_SECONDS * 1_000_000)
         recent.distinct().write.mode("overwrite").parquet(_turn_folder(out_dir, "arrivals", epoch))
 
-        late = one_per_line(reqs.where(is_late), "host", "endpoint", "requested_at", "ingested_at")
-        late.write.mode("overwrite").parquet(os.path.join(out_dir, "late", f"batch={epoch}"))
-        # What still comes arrives no earlier than the latest line, so its own time is at most an hour before.
-        settled = F.lit(latest).cast("double") / 1_000_000 - LATENESS_SECONDS
-        summaries = visits.slot_summaries(one_per_line(reqs.where(~is_late), "host", "at", "endpoint"), "host").drop("slot")
+        # Lines are parsed once, for both kinds of requests: each late one is kept apart, as a visit of its own.
+        late = F.when(is_late, F.struct("line_id", "ingested_at"))
+        summaries = visits.line_summaries(reqs.where(is_late.isNotNull()).withColumn("late", late), "host", "late")
         if epoch:
             earlier = spark.read.schema(OPEN_SCHEMA).parquet(_turn_folder(out_dir, "open", epoch - 1))
-            summaries = summaries.unionByName(earlier.where("host IS NOT NULL").drop("epoch"))
-            slot = F.floor(F.col("last.at") / visits.GAP_SECONDS)
-            summaries = visits.merge_sessions(summaries.withColumn("session", slot), "host").drop("session")
-        numbered = visits.number_sessions(summaries, "host").persist()
+            earlier = earlier.where("host IS NOT NULL").drop("epoch")
+            summaries = summaries.drop("slot").unionByName(earlier, allowMissingColumns=True)
+        numbered = visits.number_sessions(summaries, "host", "late").persist()
         try:
-            sessions = visits.merge_sessions(numbered, "host")
-            is_closed = F.coalesce(F.col("last.at") + visits.GAP_SECONDS < settled, F.lit(False))
-            closed = sessions.where(is_closed)
-            visits.session_report(closed).write.mode("overwrite").parquet(os.path.join(out_dir, "sessions", f"batch={epoch}"))
-            # Rows that nothing can come between any more are merged.
-            piece = F.when(F.col("last.at") < settled, -1).otherwise(F.floor(F.col("last.at") / visits.GAP_SECONDS))
-            still_open = numbered.join(sessions.where(~is_closed).select("host", "session"), ["host", "session"], "left_semi")
-            kept = still_open.withColumn("piece", piece).groupBy("host", "session", "piece").agg(
-                F.min("first").alias("first"), F.max("last").alias("last"), F.sum("requests").alias("requests")
+            came_late = numbered.where("late IS NOT NULL").select(
+                "late.line_id", "host", "first.endpoint", F.timestamp_seconds("first.at").alias("requested_at"), "late.ingested_at"
             )
+            came_late.write.mode("overwrite").parquet(os.path.join(out_dir, "late", f"batch={epoch}"))
+            # What still comes arrives no earlier than the latest line, so its own time is at most an hour before.
+            settled = F.lit(latest).cast("double") / 1_000_000 - LATENESS_SECONDS
+            sessions = visits.merge_sessions(numbered.where("late IS NULL"), "host", "late")
+            is_closed = F.coalesce(F.col("last.at") + visits.GAP_SECONDS < settled, F.lit(False))
+            closed = visits.session_report(sessions.where(is_closed))
+            closed.write.mode("overwrite").parquet(os.path.join(out_dir, "sessions", f"batch={epoch}"))
             # A row without a host tells which of the two folders is the latest, also when no visit is open.
             marker = spark.createDataFrame([(None, None, None, None, epoch)], OPEN_SCHEMA)
-            kept = kept.select("host", "first", "last", "requests", F.lit(epoch).cast("long").alias("epoch")).unionByName(marker)
-            kept.write.mode("overwrite").parquet(_turn_folder(out_dir, "open", epoch))
+            kept = sessions.where(~is_closed).select("host", "first", "last", "requests", F.lit(epoch).cast("long").alias("epoch"))
+            kept.unionByName(marker).write.mode("overwrite").parquet(_turn_folder(out_dir, "open", epoch))
         finally:
             numbered.unpersist()
 

@@ -180,6 +180,40 @@ def test_a_stream_that_is_consumed_needs_no_further_batch(spark, scratch):
     assert sessions.read_late_requests(spark, out).count() == 2
 
 
+def test_streamed_lines_are_parsed_once(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    _lines(spark, [("a", DAY), ("b", DAY), ("c", datetime.date(2026, 3, 9))]).coalesce(1).write.parquet(landing)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        read.add(1)
+        return value
+
+    jobs.await_query(sessions.start_visitor_sessions(jobs.read_line_stream(spark, landing).withColumn("value", counted("value")), out))
+    # Six delivered lines, read for the latest arrival, for the ids of the last hour and for all requests.
+    assert read.value == 3 * 6
+    assert sorted(r.host for r in sessions.read_late_requests(spark, out).collect()) == ["a", "b"]
+
+
+def test_streamed_lines_may_lack_a_text_or_an_arrival(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    at = datetime.datetime(2026, 3, 2, 9, 30, tzinfo=datetime.timezone.utc)
+    text = '{} - - [02/Mar/2026:{}:00 +0000] "GET {} HTTP/1.1" 200 7'  # made up for this test
+    rows = [
+        (1, text.format("a", "09:00", "/in"), at), (2, text.format("a", "09:20", "/out"), at), (3, None, at),
+        (4, text.format("a", "09:25", "/never"), None), (5, text.format("a", "08:00", "/late"), at),
+    ]
+    rows = [(i, "web1", "web1/a.log", i, value, arrival) for i, value, arrival in rows]
+    spark.createDataFrame(rows + rows[:2] + rows[4:], ACCESS_LINES_SCHEMA).coalesce(1).write.parquet(landing)
+    jobs.await_query(sessions.start_visitor_sessions(jobs.read_line_stream(spark, landing), out))
+    assert sessions.read_closed_sessions(spark, out).count() == 0
+    (visit,) = sessions.read_open_sessions(spark, out).collect()
+    assert (visit.host, visit.requests, visit.entry_endpoint, visit.exit_endpoint) == ("a", 2, "/in", "/out")
+    (late,) = sessions.read_late_requests(spark, out).select("line_id", "host", "endpoint", F.unix_seconds("ingested_at") - F.unix_seconds("requested_at")).collect()
+    assert tuple(late) == (5, "a", "/late", 5400)
+
+
 def test_a_filter_on_the_time_of_requests_reads_it_once(spark):
     timed = visits.parse.timed_requests(_lines(spark, [("a", DAY)])).where("requested_at < ingested_at").select("requested_at")
     plan = timed._jdf.queryExecution().optimizedPlan().toString()

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime
 import os
 
+from pyspark.sql import functions as F
+
 from accesslens.operators import visits
 from accesslens.plans import recovery, reports
 from accesslens.sources.tables import ACCESS_LINES_SCHEMA
@@ -40,6 +42,20 @@ def test_a_session_ends_after_more_than_half_an_hour_of_silence(spark):
     assert _rows(visits.page_transitions(lines)) == [("/a", "/b", 1, 1.0), ("/b", "/c", 1, 1.0)]
 
 
+def test_summaries_of_a_session_may_overlap(spark):
+    times = [(0, 5000), (100, 200), (6000, 6000), (9000, 9001)]
+    summaries = spark.createDataFrame([("a", (i,), (j,)) for i, j in times], "host string, first struct<at: bigint>, last struct<at: bigint>")
+    assert _rows(visits.number_sessions(summaries, "host").select("first.at", "session")) == [(0, 1), (100, 1), (6000, 1), (9000, 2)]
+
+
+def test_lines_are_summarised_after_one_shuffle_and_one_sort(spark):
+    lines = _table(spark, [_request("a", 0, "/a"), _request("a", 1, "/b"), _request("a", 1800, "/c")])
+    summaries = visits.line_summaries(visits.parse.timed_requests(lines).withColumn("at", F.unix_seconds("requested_at")), "host")
+    plan = summaries._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 == plan.count(" Sort [")
+    assert _rows(summaries.select("first.endpoint", "last.endpoint", "requests")) == [("/a", "/b", 2), ("/c", "/c", 1)]
+
+
 def test_steps_within_and_between_minutes(spark):
     lines = _table(spark, [_request("a", s, e) for s, e in [(1, "/a"), (2, "/a"), (59, "/b"), (60, "/a"), (400, "/c")]])
     third = 1 / 3
