Open visits: carry only times, find each hour's peak in one pass

Symptom: peak_concurrent_visits shuffled almost five times as much as it read, and stored all openings and closings of visits to read them twice again.
Evidence: on 0.12 GB (3.5 million lines) it wrote 582 MB of shuffle in six steps, 480 MB of them to form visits with their page addresses, which the result doesn't use; 13.7 million rows were read.
Fix: requests carry only their time and move once to their host's half hour, then once to their host. An hour's peak and total are found together, so nothing is stored, read again or joined. No table is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1149 -> 793 s, shuffle 6.66 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 0.95 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 1007 -> 134 MB; at 6 GB of input CPU 5539 -> 3723 s, shuffle 41.29 -> 15.06 GB, spill 0.00 -> 0.00 GB, read 8.84 -> 5.68 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 906 -> 570 MB; with hot keys, at 1 GB of input CPU 1140 -> 759 s, shuffle 6.66 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 0.95 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 1007 -> 134 MB.

@@ -40,34 +40,32 @@ def _slot(seconds: int) -> Column:
     return F.floor(F.col("at") / seconds).alias("slot")
 
 
-def slot_summaries(requests: DataFrame, *keys: str, gap: int = GAP_SECONDS) -> DataFrame:
-    """The keys, ``slot``, ``first`` and ``last`` request and number of ``requests`` of each slot of ``gap`` seconds."""
-    return _summaries(requests, *keys, _slot(gap))
+def slot_summaries(requests: DataFrame, *keys: str, gap: int = GAP_SECONDS, details: Sequence[str] = ("line_id", "endpoint")) -> DataFrame:
+    """The keys, ``slot``, ``first`` and ``last`` request and number of ``requests`` of each slot of ``gap`` seconds.
 
-
-def _summaries(requests: DataFrame, *groups: Column | str) -> DataFrame:
-    request = F.struct("at", "line_id", "endpoint")
-    return requests.groupBy(*groups).agg(
+    The first and last request hold their time and ``details``. Requests may know their ``slot`` already.
+    """
+    request = F.struct("at", *details)
+    return requests.groupBy("slot" if "slot" in requests.columns else _slot(gap), *keys).agg(
         F.min(request).alias("first"), F.max(request).alias("last"), F.count(F.lit(1)).alias("requests")
     )
 
 
-def line_summaries(requests: DataFrame, *keys: str) -> DataFrame:
+def line_summaries(requests: DataFrame, *keys: str, details: Sequence[str] = ("line_id", "endpoint")) -> DataFrame:
     """``slot_summaries`` of requests that hold copies of lines: each line counts once.
 
     Requests move once, to the task of their keys' slot. However long the log,
     a busy host brings no more than half an hour's requests to one place.
     """
-    groups = ("slot", *keys)
     slotted = requests.withColumn("slot", _slot(GAP_SECONDS))
-    return _summaries(one_per_line(slotted, "at", "endpoint", by=groups), *groups)
+    return slot_summaries(one_per_line(slotted, "at", *details, by=("slot", *keys)), *keys, details=details)
 
 
 def number_sessions(summaries: DataFrame, *keys: str, gap: int = GAP_SECONDS) -> DataFrame:
     """Summaries, which may overlap in time, with the number of the ``session`` each belongs to."""
-    # Both windows name one column, so that rows are sorted once.
+    # Both windows name one column, so that rows are sorted once. It is added after the shuffle, to keep what moves narrow.
     in_order = Window.partitionBy(*keys).orderBy("begins")
-    summaries = summaries.withColumn("begins", F.col("first.at"))
+    summaries = dealt_out(summaries, *keys).withColumn("begins", F.col("first.at"))
     silence = F.col("begins") - F.max("last.at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     starts = summaries.withColumn("starts", (F.coalesce(silence, F.lit(gap + 1)) > gap).cast("int"))
     return starts.withColumn("session", F.sum("starts").over(in_order)).drop("begins", "starts")
@@ -165,19 +163,21 @@ def most_open(sessions: DataFrame, key: str, open_seconds: int) -> DataFrame:
     A session is open from its first request until ``open_seconds`` after its
     last, both instants included. Openings and closings are summed for each
     second, then for each hour, so a running total is never built over more
-    than an hour's seconds or a key's hours in one task.
+    than an hour's seconds or a key's hours in one task. Within an hour, what
+    was open before it adds the same to every second: only its peak is needed.
     """
     opens = F.struct(F.col("first.at").alias("at"), F.lit(1).alias("change"))
     closes = F.struct((F.col("last.at") + open_seconds + 1).alias("at"), F.lit(-1).alias("change"))
-    changes = sessions.select(key, F.explode(F.array(opens, closes)).alias("c")).groupBy(key, "c.at").agg(F.sum("c.change").alias("change"))
-    changes = stored(changes.withColumn("hour", F.floor(F.col("at") / 3600)), "openings")
+    changes = sessions.where(F.col(key).isNotNull()).select(key, F.explode(F.array(opens, closes)).alias("c")).select(key, "c.*")
+    changes = dealt_out(changes.withColumn("hour", F.floor(F.col("at") / 3600)), key, "hour")
 
-    hours = changes.groupBy(key, "hour").agg(F.sum("change").alias("total"))
-    before = F.sum("total").over(Window.partitionBy(key).orderBy("hour")) - F.col("total")
+    seconds = changes.groupBy(key, "hour", "at").agg(F.sum("change").alias("change"))
     within = F.sum("change").over(Window.partitionBy(key, "hour").orderBy("at"))
-    counted = changes.withColumn("within", within).join(hours.withColumn("before", before), [key, "hour"])
-    peak = F.max(F.struct((F.col("before") + F.col("within")).alias("most"), (-F.col("at")).alias("earliest")))
-    return counted.groupBy(key).agg(peak.alias("peak")).select(
+    most = F.max(F.struct(F.col("within").alias("most"), (-F.col("at")).alias("earliest")))
+    hours = seconds.withColumn("within", within).groupBy(key, "hour").agg(F.sum("change").alias("total"), most.alias("peak"))
+    before = F.sum("total").over(Window.partitionBy(key).orderBy("hour")) - F.col("total")
+    peak = F.max(F.struct((F.col("before") + F.col("peak.most")).alias("most"), "peak.earliest"))
+    return hours.withColumn("before", before).groupBy(key).agg(peak.alias("peak")).select(
         key, "peak.most", F.timestamp_seconds(-F.col("peak.earliest")).alias("at")
     )
 
@@ -190,7 +190,7 @@ def peak_concurrent_visits(lines: DataFrame) -> DataFrame:
     to it.
     """
     reqs = parse.timed_requests(lines).withColumn("at", F.unix_seconds("requested_at"))
-    summaries = slot_summaries(one_per_line(reqs, "server", "host", "at", "endpoint"), "server", "host")
+    summaries = line_summaries(reqs, "server", "host", details=())
     visits = merge_sessions(number_sessions(summaries, "server", "host"), "server", "host")
     return most_open(visits, "server", GAP_SECONDS).toDF("server", "peak_visits", "peak_at")
 

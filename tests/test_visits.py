@@ -56,6 +56,23 @@ def test_lines_are_summarised_after_one_shuffle_and_one_sort(spark):
     assert _rows(summaries.select("first.endpoint", "last.endpoint", "requests")) == [("/a", "/b", 2), ("/c", "/c", 1)]
 
 
+def test_openings_are_counted_across_hours_for_known_keys(spark):
+    times = [("s", 3500, 3700), ("s", 3590, 3590), ("s", 3605, 3605), ("s", 3605, 3606), ("s", 7300, 7300), (None, 0, 9)]
+    merged = spark.createDataFrame([(k, (i,), (j,)) for k, i, j in times], "server string, first struct<at: bigint>, last struct<at: bigint>")
+    got = visits.most_open(merged, "server", 10).select("server", "most", F.unix_seconds("at"))
+    assert _rows(got) == [("s", 3, 3605)]
+    assert visits.most_open(merged.where("server = 'none'"), "server", 10).count() == 0
+
+
+def test_open_visits_are_counted_in_one_pass(spark):
+    peak = visits.peak_concurrent_visits(_table(spark, [_request("a", 0, "/a"), _request("b", 1800, "/b"), _request("a", 1801, "/c")]))
+    plan = peak._jdf.queryExecution().executedPlan().toString()
+    # To the server's host and half hour, to its host, to its hour, and one row an hour to the server.
+    assert plan.count("Scan ") == 1 and plan.count("Exchange ") == 4
+    assert "endpoint" not in plan
+    assert _rows(peak) == [("web1", 2, (NOON + datetime.timedelta(seconds=1800)).replace(tzinfo=None))]
+
+
 def test_steps_within_and_between_minutes(spark):
     lines = _table(spark, [_request("a", s, e) for s, e in [(1, "/a"), (2, "/a"), (59, "/b"), (60, "/a"), (400, "/c")]])
     third = 1 / 3
