Pages visited together: parse lines once, leave single-page visits out early

Symptom: pages_visited_together parsed the whole log twice, then read and shuffled all pages of all visits three more times to keep the visits with two or more pages.
Evidence: on 0.12 GB (3.5 million lines) it read 15.3 million rows and wrote 774 MB of shuffle; two stages of 20 and 22 s parsed the same lines.
Fix: requests move once, to their host's half hour, and wait there on disk for both uses. Each half hour also tells its least and greatest page, so visits of a single page are known, and left out, before pages are joined and stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1248 -> 885 s, shuffle 5.96 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 2.86 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 470 -> 110 MB; at 6 GB of input CPU 6516 -> 3778 s, shuffle 41.76 -> 18.28 GB, spill 2.24 -> 0.00 GB, read 17.50 -> 17.88 GB, longest task 38 -> 25 s, peak JVM execution memory of a task 872 -> 302 MB; with hot keys, at 1 GB of input CPU 1267 -> 897 s, shuffle 5.96 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 2.86 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 470 -> 110 MB.

@@ -2,20 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.operators import parse
+from accesslens.operators.dedupe import dealt_out
 from accesslens.operators.visits import GAP_SECONDS, number_sessions, slot_summaries
 from accesslens.session import stored
 
 
 def visit_pages(lines: DataFrame) -> DataFrame:
-    """host, session and endpoint: every endpoint of a visit once. Copies of a line change nothing."""
+    """host, session and endpoint: every endpoint once of each visit that has two or more. Copies of a line change nothing.
+
+    Lines are parsed once and requests moved once, to the task of their host's
+    slot. There they wait on disk, as they are needed twice: to find the
+    sessions, and for the pages of those with several.
+    """
     reqs = parse.timed_requests(lines).withColumn("at", F.unix_seconds("requested_at"))
-    numbered = number_sessions(slot_summaries(reqs, "host"), "host").select("host", "slot", "session")
-    slots = reqs.select("host", F.floor(F.col("at") / GAP_SECONDS).alias("slot"), "endpoint").distinct()
-    return slots.join(numbered, ["host", "slot"]).select("host", "session", "endpoint").distinct()
+    reqs = reqs.select(F.floor(F.col("at") / GAP_SECONDS).alias("slot"), "host", "at", "endpoint")
+    placed = dealt_out(reqs, "slot", "host").persist(StorageLevel.DISK_ONLY)
+    try:
+        ends = F.min("endpoint").alias("least"), F.max("endpoint").alias("greatest")
+        numbered = number_sessions(slot_summaries(placed, "host", details=(), more=ends), "host")
+        visit = Window.partitionBy("host", "session")
+        several = numbered.withColumn("several", F.min("least").over(visit) < F.max("greatest").over(visit)).where("several")
+        pages = placed.select("slot", "host", "endpoint").join(several.select("slot", "host", "session"), ["slot", "host"])
+        return stored(pages.select("host", "session", "endpoint").distinct(), "visit-pages")
+    finally:
+        placed.unpersist()
 
 
 def pages_visited_together(lines: DataFrame, per_mille: int = 1) -> DataFrame:
@@ -31,12 +46,9 @@ def pages_visited_together(lines: DataFrame, per_mille: int = 1) -> DataFrame:
     an average visit has pages, however large the log. Visits with the same
     frequent pages are paired once, with their number.
     """
-    pages = stored(visit_pages(lines), "visit-pages")
+    pages = visit_pages(lines)
     visit = ["host", "session"]
-    several = pages.groupBy(*visit).agg(F.min("endpoint").alias("least"), F.max("endpoint").alias("greatest")).where("least < greatest")
-    several = stored(several.select(*visit), "visits-of-pages")
-    pages = pages.join(several, visit, "left_semi")
-    total = several.count()
+    total = pages.select(*visit).distinct().count()
     often = F.col("visits") * 1000 >= per_mille * total
     single = stored(pages.groupBy("endpoint").agg(F.count(F.lit(1)).alias("visits")).where(often), "frequent-pages")
 

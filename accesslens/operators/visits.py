@@ -40,14 +40,17 @@ def _slot(seconds: int) -> Column:
     return F.floor(F.col("at") / seconds).alias("slot")
 
 
-def slot_summaries(requests: DataFrame, *keys: str, gap: int = GAP_SECONDS, details: Sequence[str] = ("line_id", "endpoint")) -> DataFrame:
+def slot_summaries(
+    requests: DataFrame, *keys: str, gap: int = GAP_SECONDS, details: Sequence[str] = ("line_id", "endpoint"), more: Sequence[Column] = ()
+) -> DataFrame:
     """The keys, ``slot``, ``first`` and ``last`` request and number of ``requests`` of each slot of ``gap`` seconds.
 
-    The first and last request hold their time and ``details``. Requests may know their ``slot`` already.
+    The first and last request hold their time and ``details``; ``more`` are
+    further aggregates of a slot. Requests may know their ``slot`` already.
     """
     request = F.struct("at", *details)
     return requests.groupBy("slot" if "slot" in requests.columns else _slot(gap), *keys).agg(
-        F.min(request).alias("first"), F.max(request).alias("last"), F.count(F.lit(1)).alias("requests")
+        F.min(request).alias("first"), F.max(request).alias("last"), F.count(F.lit(1)).alias("requests"), *more
     )
 
 

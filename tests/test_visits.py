@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from accesslens.operators import visits
+from accesslens.operators import related_pages, visits
 from accesslens.plans import recovery, reports
 from accesslens.sources.tables import ACCESS_LINES_SCHEMA
 
@@ -89,6 +89,27 @@ def test_requests_move_once_to_find_steps(spark):
     assert _rows(steps) == [("/a", "/b")]
 
 
+def test_pages_of_visits_are_found_in_one_pass(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        read.add(1)
+        return value
+
+    # A visit over two half hours, one with an empty endpoint, two of a single page, and a line without a text.
+    lines = _table(spark, [
+        _request("a", 0, "/x"), _request("a", 1790, "/y"), _request("a", 1801, "/x"), _request("b", 0, "/x"), _request("b", 9, ""),
+        _request("c", 0, "/x"), _request("c", 5, "/x"), _request("c", 4000, "/y"), None,
+    ])
+    pages = related_pages.visit_pages(lines.withColumn("value", counted("value")))
+    assert _rows(pages) == [("a", 1, "/x"), ("a", 1, "/y"), ("b", 1, ""), ("b", 1, "/x")]
+    assert read.value == lines.count()
+    assert _rows(related_pages.pages_visited_together(lines)) == [
+        ("", "/x", 1, 1.0, 1.0), ("/x", "", 1, 0.5, 1.0), ("/x", "/y", 1, 0.5, 1.0), ("/y", "/x", 1, 1.0, 1.0),
+    ]
+
+
 def test_hosts_that_come_back(spark):
     day = 86400
     lines = _table(spark, [_request(h, s, "/") for h, s in [("a", 0), ("a", 1), ("a", 2 * day), ("b", 0), ("c", day)]])
